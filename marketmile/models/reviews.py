@@ -1,0 +1,122 @@
+"""What the text of reviews says: whether the customer is unhappy, and about what."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmile.functions.text import words
+from marketmile.functions.times import day_of
+from marketmile.models import TRAINING_END
+from marketmile.sources.exports import read_exports
+from marketmile.sources.scratch import checkpoint
+
+TITLE, MESSAGE = "review_comment_title", "review_comment_message"
+NEGATIVE_SCORES, POSITIVE_SCORES = (1, 2), (4, 5)
+
+# Models know this many of the commonest words, which bounds their size. All text is read.
+VOCABULARY_SIZE = 1 << 17
+
+TOPICS = 8
+TOPIC_WORDS = 8
+TOPIC_PASSES = 20
+# A word in more than this share of the reviews belongs to no topic in particular.
+COMMON_WORD_SHARE = 0.15
+
+
+def review_words(reviews: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct review with the chosen columns and the ``words`` of its title and message."""
+    distinct = reviews.select("review_id", "order_id", *columns, TITLE, MESSAGE).distinct()
+    text = F.concat_ws(" ", TITLE, MESSAGE)
+    return checkpoint(distinct.withColumn("words", words(text)).drop(TITLE, MESSAGE))
+
+
+def score_sentiment(reviews: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
+    """The chance that a held-out review is negative, by naive Bayes on the words that it uses."""
+    score = F.col("review_score")
+    decided = reviews.where(F.isnotnull(MESSAGE) & score.isin(*NEGATIVE_SCORES, *POSITIVE_SCORES))
+    flags = {
+        "is_negative": score.isin(*NEGATIVE_SCORES),
+        "is_training": day_of("review_creation_date") < F.lit(training_end),
+    }
+    texts = review_words(decided.withColumns(flags), *flags)
+    training = texts.where("is_training").withColumn("label", F.col("is_negative").cast("double"))
+    scored = texts.where(~F.col("is_training"))
+
+    base_rate, word_count = training.agg(F.avg("label"), F.sum(F.size("words"))).first()
+    if word_count and 0 < base_rate < 1:
+        counter = _word_counter(binary=True).fit(training)
+        model = NaiveBayes().fit(counter.transform(training))
+        scored = model.transform(counter.transform(scored))
+        risk = vector_to_array("probability")[1]
+    else:
+        risk = F.lit(0.5 if base_rate is None else base_rate)
+    return scored.select("review_id", "order_id", "is_negative", risk.alias("negative_risk"))
+
+
+def assign_topics(reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    """Each review that has words, with its main topic, that topic's weight and its leading words.
+
+    Topics are found by latent Dirichlet allocation. A review none of whose words belongs to any
+    topic has nulls.
+    """
+    texts = review_words(reviews.where(F.isnotnull(TITLE) | F.isnotnull(MESSAGE)))
+    texts = texts.where(F.size("words") > 0)
+    text_count = texts.count()
+    counter = None
+    if text_count >= 2:
+        most_reviews = max(COMMON_WORD_SHARE * text_count, 2)
+        counter = _word_counter(minDF=2, maxDF=most_reviews).fit(texts)
+    if counter is None or not counter.vocabulary:
+        return _topic_columns(texts, F.lit([0.0]), [""])
+
+    counts = counter.transform(texts)
+    model = LDA(
+        k=topics,
+        maxIter=TOPIC_PASSES,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=seed,
+    ).fit(counts)
+    vocabulary = counter.vocabulary
+    leading_words = [
+        " ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in sorted(model.describeTopics(TOPIC_WORDS).collect())
+    ]
+    weights = vector_to_array("topicDistribution")
+    return _topic_columns(model.transform(counts), weights, leading_words)
+
+
+def _topic_columns(texts: DataFrame, weights: Column, leading_words: list[str]) -> DataFrame:
+    heaviest = F.nullif(F.array_max("weights"), F.lit(0.0))
+    topic = F.array_position("weights", heaviest).cast("int")
+    return texts.withColumn("weights", weights).select(
+        "review_id",
+        "order_id",
+        topic.alias("topic"),
+        heaviest.alias("topic_weight"),
+        F.element_at(F.lit(leading_words), topic).alias("topic_words"),
+    )
+
+
+def _word_counter(**settings) -> CountVectorizer:
+    return CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, **settings
+    )
+
+
+def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each recent review is to be negative, going by its text alone."""
+    return score_sentiment(read_exports(spark, data_dir).order_reviews)
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main topic of each review, with the words that lead that topic."""
+    return assign_topics(read_exports(spark, data_dir).order_reviews)
