@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from marketmile.functions.numbers import ColumnOrName, as_column
 from marketmile.functions.text import matches_whole
 
+BYTE_ORDER_MARK = "\ufeff"
+
 INTEGER_PATTERN = r"[+-]?\d+"
 MONEY_PATTERN = r"-?\d{1,10}(?:\.\d{1,2})?"
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -23,18 +25,31 @@ _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 def strip_line_marks(line: ColumnOrName) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
+    line = as_column(line)
+    leading = line.startswith(BYTE_ORDER_MARK).cast("int")
+    trailing = line.endswith("\r").cast("int")
+    return line.substr(leading + 1, F.length(line) - leading - trailing)
+
+
+def is_record(line: ColumnOrName, first_column: str) -> Column:
+    """Whether the line is neither empty nor a header, once its marks are disregarded."""
+    line = as_column(line)
+    leads = ("", BYTE_ORDER_MARK)
+    is_empty = line.isin([lead + end for lead in leads for end in ("", "\r")])
+    plain, marked = (line.startswith(f"{lead}{first_column},") for lead in leads)
+    return ~(is_empty | plain | marked)
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The line's fields, cut at commas outside double quotes. Each still has its quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """The line's fields, cut at commas outside double quotes and without their enclosing quotes."""
+    line = as_column(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def field_text(fields: ColumnOrName, index: int) -> Column:
-    """One field, counted from 0, without enclosing quotes; null if it is empty or absent."""
-    unquoted = F.regexp_replace(F.get(fields, index), r'(?s)\A"(.*)"\z', "$1")
-    return F.nullif(unquoted, F.lit(""))
+    """One field, counted from 0; null if it is empty or absent."""
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def parse_int(text: ColumnOrName) -> Column:
@@ -57,5 +72,10 @@ def parse_zip(text: ColumnOrName) -> Column:
     return _parse(text, ZIP_PATTERN, "int")
 
 
+def _unquote(field: Column) -> Column:
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(enclosed, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+
+
 def _parse(text: ColumnOrName, pattern: str, data_type: str) -> Column:
     return F.when(matches_whole(text, pattern), as_column(text).try_cast(data_type))

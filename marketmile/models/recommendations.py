@@ -23,7 +23,7 @@ from marketmile.sources.scratch import checkpoint
 LIST_LENGTH = 10
 # The model: how many later purchases a purchase links to, and the neighbours a product keeps.
 CONTEXT_PURCHASES = 3
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 # A longer history is dealt into strands of about this length, so that no task holds all of it.
 STRAND_PURCHASES = 10_000
 
@@ -57,7 +57,7 @@ def recommend(purchases: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         )
     )
 
-    related = ranked.join(lookup_table(_neighbours(ranked)), "rank")
+    related = splittable_join(ranked, _neighbours(ranked), "rank")
     strand_starts = histories.withColumn("start", F.explode(F.sequence(F.lit(1), "strands")))
     popular = F.explode(F.sequence("start", F.col("owned") + length, "strands"))
     offers = stack(
@@ -83,24 +83,23 @@ def _popularity_ranks(purchases: DataFrame) -> DataFrame:
 
 
 def _neighbours(ranked: DataFrame) -> DataFrame:
-    """Each product's most linked products, scored by their share of its links.
+    """Each product's most linked products, scored by their share of those links.
 
     Scores are whole billionths, so that their sums and ties do not depend on the order of adding.
     """
     timeline = Window.partitionBy(BUYER, "strand").orderBy("bought_at", "rank")
     steps = [step for step in range(-CONTEXT_PURCHASES, CONTEXT_PURCHASES + 1) if step != 0]
     around = F.array(*(F.lead("rank", step).over(timeline) for step in steps))
-    links = checkpoint(
+    links = (
         ranked.withColumn("around", around)
         .select("rank", F.explode("around").alias("neighbour"))
         .where(F.isnotnull("neighbour"))
         .groupBy("rank", "neighbour")
         .count()
     )
-    link_totals = links.groupBy("rank").agg(F.sum("count").alias("links"))
     closest = top_per_group(links, ["rank"], [F.desc("count"), "neighbour"], NEIGHBOURS, "place")
-    score = F.ceil(1e9 * F.col("count") / F.col("links"))
-    return closest.join(link_totals, "rank").select("rank", "neighbour", score.alias("score"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("rank"))
+    return closest.select("rank", "neighbour", F.ceil(1e9 * share).alias("score"))
 
 
 def product_recommendations(

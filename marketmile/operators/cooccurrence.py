@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmile.operators.joins import splittable_join
+from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.sources.scratch import checkpoint
 
 MEMBERS_PER_BLOCK = 256
@@ -14,25 +14,26 @@ MEMBERS_PER_BLOCK = 256
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """Exactly the pairs of members that share two or more groups, for groups of any size.
 
-    ``memberships`` has distinct rows of a group and a member, in that order, and is read several
-    times. The result has ``a`` less than ``b``, ``shared_groups``, ``groups_a`` and ``groups_b``.
+    ``memberships`` has two columns, a group and a member, and repeated rows count once. The result
+    has ``a`` less than ``b``, and the numbers ``shared_groups``, ``groups_a``, ``groups_b`` and
+    ``all_groups``.
 
     Pairing all members of each group would be quadratic in the largest one. But two members that
     share two groups share one that is the largest group of neither. So each member first leaves
     its largest group (a prefix filter), and a huge group keeps only the members that it has in
     common with a still larger one. One lookup per pair then restores the exact count.
     """
-    memberships = memberships.toDF("group", "member")
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    members = (
-        splittable_join(memberships, sizes, "group")
-        .groupBy("member")
-        .agg(F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
+    distinct = memberships.toDF("group", "member").dropna().distinct()
+    sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
+    sized = checkpoint(splittable_join(distinct, sizes, "group"))
+    in_company = sized.where(F.col("size") > 1)
+    members = sized.groupBy("member").agg(
+        F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")
     )
     remaining = checkpoint(
-        splittable_join(memberships, members, "member")
+        splittable_join(in_company, members, "member")
         .where(F.col("group") != F.col("largest.group"))
-        .select("group", F.struct("largest", "member", "groups").alias("entry"))
+        .select("group", "size", F.struct("largest", "member", "groups").alias("entry"))
     )
 
     candidates = _meetings(remaining).groupBy("first", "second").agg(F.count("*").alias("met"))
@@ -40,30 +41,28 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     # no larger one, so this is the only shared group that can have gone uncounted.
     lookups = candidates.withColumns(
         {"group": F.col("first.largest.group"), "member": F.col("second.member")}
-    ).join(memberships.withColumn("also", F.lit(1)), ["group", "member"], "left")
+    ).join(in_company, ["group", "member"], "left")
 
+    all_groups = sized.groupBy("size").count().agg(F.expr("sum(count div size)"))
     ends = [F.struct(f"{end}.member", f"{end}.groups") for end in ("first", "second")]
     a, b = F.least(*ends), F.greatest(*ends)
     return lookups.select(
         a["member"].alias("a"),
         b["member"].alias("b"),
-        (F.col("met") + F.coalesce("also", F.lit(0))).alias("shared_groups"),
+        (F.col("met") + F.isnotnull("size").cast("int")).alias("shared_groups"),
         a["groups"].alias("groups_a"),
         b["groups"].alias("groups_b"),
+        all_groups.scalar().alias("all_groups"),
     ).where(F.col("shared_groups") >= 2)
 
 
 def _meetings(remaining: DataFrame) -> DataFrame:
     """Entries that remain in the same group, a large group being cut into blocks for many tasks."""
-    blocks = (
-        remaining.groupBy("group")
-        .count()
-        .where(F.col("count") > 1)
-        .select("group", F.ceil(F.col("count") / MEMBERS_PER_BLOCK).alias("blocks"))
-    )
-    entries = splittable_join(remaining, blocks, "group")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("entry.member"), F.col("blocks"))
+    large_groups = remaining.where(F.col("size") > MEMBERS_PER_BLOCK).groupBy("group").count()
+    entries = remaining.join(lookup_table(large_groups), "group", "left")
+    blocks = F.coalesce(F.ceil(F.col("count") / MEMBERS_PER_BLOCK), F.lit(1))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    own_block = F.pmod(F.xxhash64("entry.member"), blocks)
     firsts = entries.select("group", F.col("entry").alias("first"), every_block.alias("block"))
     seconds = entries.select("group", F.col("entry").alias("second"), own_block.alias("block"))
     return firsts.join(seconds, ["group", "block"]).where(F.col("first") < F.col("second"))

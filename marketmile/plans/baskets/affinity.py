@@ -22,19 +22,17 @@ MIN_SET_SUPPORT = Fraction(1, 10_000)
 
 
 def basket_products(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct known products of each kept order, computed once for repeated reading."""
-    sold = of_kept_orders(items.where(F.isnotnull("product_id")), orders)
-    return checkpoint(sold.select("order_id", "product_id").distinct())
+    """Order and product of each item of a kept order."""
+    return of_kept_orders(items, orders).select("order_id", "product_id")
 
 
 def pair_affinity(baskets: DataFrame) -> DataFrame:
     """Product pairs that share at least two baskets, with their lift over independence."""
-    basket_count = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
     pairs = repeated_pairs(baskets).toDF(
-        "product_a", "product_b", "pair_orders", "orders_a", "orders_b"
+        "product_a", "product_b", "pair_orders", "orders_a", "orders_b", "baskets"
     )
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.withColumn("lift", F.col("pair_orders") * basket_count / by_chance)
+    by_chance = F.col("orders_a") / F.col("baskets") * F.col("orders_b")
+    return pairs.withColumn("lift", F.col("pair_orders") / by_chance).drop("baskets")
 
 
 def bundle_groups(baskets: DataFrame) -> DataFrame:

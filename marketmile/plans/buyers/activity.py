@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketmile.functions.numbers import percent, ratio, total
 from marketmile.functions.times import calendar_days_between, month_of
 from marketmile.operators.reshape import money_as_double
+from marketmile.plans.cleaning.amounts import paid_per_order
 from marketmile.plans.cleaning.orders import kept_orders, last_purchase_date
-from marketmile.plans.reports.revenue import paid_per_order
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import BUYER, PURCHASED_AT
 from marketmile.sources.stores import TableStore, publish

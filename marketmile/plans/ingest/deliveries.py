@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.csv_fields import (
     field_text,
+    is_record,
     parse_int,
     parse_money,
     parse_time,
@@ -31,10 +32,10 @@ _PARSERS = {INT: parse_int, MONEY: parse_money, TIME: parse_time}
 
 def record_lines(lines: DataFrame, table: str) -> DataFrame:
     """The table's lines that are neither empty nor a header, with their ``fields``."""
-    text = strip_line_marks("line_text")
-    is_header = text.startswith(f"{SCHEMAS[table].names[0]},")
-    records = lines.where((F.col("source_table") == table) & (text != "") & ~is_header)
-    return records.withColumn("fields", split_fields(text))
+    records = lines.where(F.col("source_table") == table)
+    records = records.where(is_record("line_text", SCHEMAS[table].names[0]))
+    stripped = records.withColumn("fields", strip_line_marks("line_text"))
+    return stripped.withColumn("fields", split_fields("fields"))
 
 
 def parse_item_lines(lines: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from marketmile.functions.times import month_of
 from marketmile.operators.joins import lookup_table
 from marketmile.operators.ordering import latest_per_key
 from marketmile.operators.reshape import money_as_double
+from marketmile.plans.cleaning.amounts import paid_per_order
 from marketmile.plans.cleaning.orders import kept_orders
 from marketmile.plans.ingest.updates import VERSION
-from marketmile.plans.reports.revenue import paid_per_order
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import ORDER_COLUMNS, PURCHASED_AT, TIME
 from marketmile.sources.scratch import checkpoint, scratch_folder

@@ -9,6 +9,7 @@ from marketmile.functions.numbers import or_zero, total
 from marketmile.functions.times import seconds_between
 from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.operators.reshape import money_as_double, stack
+from marketmile.plans.cleaning.amounts import charged_items, distinct_payments
 from marketmile.plans.cleaning.orders import is_kept
 from marketmile.plans.cleaning.products import kept_products
 from marketmile.sources.exports import Exports, read_exports
@@ -84,21 +85,10 @@ def steps_out_of_sequence(orders: DataFrame) -> DataFrame:
     )
 
 
-def charged_items(items: DataFrame, *columns: str) -> DataFrame:
-    """Each item once, with the chosen columns and ``charge``, its price plus its freight."""
-    charge = (or_zero("price") + or_zero("freight_value")).alias("charge")
-    return items.select("order_id", "order_item_id", *columns, charge).distinct()
-
-
-def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Each payment's value once, however often it was exported."""
-    return payments.select("order_id", "payment_sequential", "payment_value").distinct()
-
-
 def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders that lack items or payments, or whose two sums differ by a cent or more."""
-    billings = charged_items(items).select("order_id", F.col("charge").alias("billed"))
-    receipts = distinct_payments(payments).select("order_id", or_zero("payment_value").alias("paid"))
+    billings = charged_items(items).withColumnRenamed("charge", "billed")
+    receipts = distinct_payments(payments).withColumn("paid", or_zero("payment_value"))
     sums = (
         stack([billings, receipts])
         .groupBy("order_id")

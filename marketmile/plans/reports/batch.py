@@ -37,7 +37,7 @@ from marketmile.plans.reports.revenue import (
     revenue_cross_tab,
     share_cross_tab,
 )
-from marketmile.plans.reports.staged import PAYMENTS, PRODUCTS, SOURCE_OF, cleaned
+from marketmile.plans.reports.staged import PRODUCTS, SOURCE_OF, cleaned
 from marketmile.sources.csv_files import read_csv_exports
 from marketmile.sources.exports import Exports
 from marketmile.sources.scratch import cached, checkpoint
@@ -115,12 +115,12 @@ def write_reports(
     The located items are joined once for all reports. ``distinct_units`` counts the units of a
     product from one seller once per order; ``item_report=False`` skips the one large table.
     """
-    located = locate_items(store.read, distinct_units)
-    with cached(located.select(*ITEM_DISTANCE_COLUMNS, "seller_state")) as fact:
+    located = locate_items(store.read, distinct_units, with_payments=True)
+    with cached(located.select(*ITEM_DISTANCE_COLUMNS, "seller_state", "paid")) as fact:
         if item_report:
             _write_all(store, {ITEM_DISTANCE_TABLE: fact.select(*ITEM_DISTANCE_COLUMNS)})
         distances = mean_distance_by_state(state_distance_sums(fact), anchor)
-        cells = checkpoint(revenue_cells(fact, store.read(PAYMENTS), store.read(PRODUCTS)))
+        cells = checkpoint(revenue_cells(fact, store.read(PRODUCTS)))
     reports = {
         STATE_DISTANCE_TABLE: distances,
         REVENUE_TABLE: revenue_cross_tab(cells).wide,

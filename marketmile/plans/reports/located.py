@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from marketmile.functions.geo import great_circle_km
 from marketmile.functions.numbers import is_finite
 from marketmile.operators.joins import lookup_table, splittable_join
+from marketmile.plans.cleaning.amounts import paid_per_order
 from marketmile.plans.reports.staged import (
     CENTROIDS,
     CUSTOMERS,
     ITEMS,
     ORDERS,
+    PAYMENTS,
     SELLERS,
     StagedTables,
     read_cleaned,
@@ -39,14 +41,18 @@ class Locator:
 
     An item drops out if any of those is unknown. A zip without coordinates still locates it, at a
     null ``distance_km``. The centroids are computed once, for any number of item batches.
+    ``with_payments`` adds ``paid``, the order's summed payments, which is null if it has none.
 
-    Spark prunes the columns that a caller does not use. Customers meet orders before the rows
-    multiply into items, and coordinates are attached last, so the shuffles carry only zips.
+    Spark prunes the columns that a caller does not use. Customers and payments meet orders before
+    the rows multiply into items, and coordinates are attached last, so shuffles carry only zips.
     """
 
-    def __init__(self, staged: StagedTables):
+    def __init__(self, staged: StagedTables, with_payments: bool = False):
+        orders = staged(ORDERS)
+        if with_payments:
+            orders = orders.join(paid_per_order(staged(PAYMENTS)), "order_id", "left")
         self._centroids = lookup_table(staged(CENTROIDS).select(SAMPLE_ZIP, SAMPLE_LAT, SAMPLE_LNG))
-        self._destinations = staged(ORDERS).join(staged(CUSTOMERS), "customer_id")
+        self._destinations = orders.join(staged(CUSTOMERS), "customer_id")
         # A table staged by another tool may hold zips as text; a malformed one matches nothing.
         self._sellers = staged(SELLERS).withColumn(SELLER_ZIP, F.col(SELLER_ZIP).try_cast("int"))
 
@@ -58,7 +64,9 @@ class Locator:
         return located.withColumn("distance_km", great_circle_km(*CUSTOMER_POINT, *SELLER_POINT))
 
 
-def locate_items(staged: StagedTables, distinct_units: bool = False) -> DataFrame:
+def locate_items(
+    staged: StagedTables, distinct_units: bool = False, with_payments: bool = False
+) -> DataFrame:
     """All staged items, located.
 
     With ``distinct_units``, the units of a product from one seller are one row per order, and of
@@ -67,7 +75,7 @@ def locate_items(staged: StagedTables, distinct_units: bool = False) -> DataFram
     items = staged(ITEMS)
     if distinct_units:
         items = items.select("order_id", "product_id", "seller_id").distinct()
-    return Locator(staged)(items)
+    return Locator(staged, with_payments)(items)
 
 
 def with_known_distance(located: DataFrame) -> DataFrame:

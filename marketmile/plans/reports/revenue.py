@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmile.functions.numbers import percent, total
-from marketmile.operators.joins import splittable_join
+from marketmile.functions.numbers import percent
 from marketmile.operators.reshape import CrossTab, cross_tab, money_as_double
 from marketmile.plans.reports.located import locate_items
-from marketmile.plans.reports.staged import PAYMENTS, PRODUCTS, read_cleaned
+from marketmile.plans.reports.staged import PRODUCTS, read_cleaned
 from marketmile.sources.schemas import CATEGORY
 from marketmile.sources.scratch import checkpoint
 from marketmile.sources.stores import TableStore, publish
@@ -28,19 +27,17 @@ LISTED_STATES = ("SP", "BV", "CQ", "DL", "EM", "ZZ")
 CELL = ("seller_state", CATEGORY)
 
 
-def paid_per_order(payments: DataFrame) -> DataFrame:
-    """``paid`` for each order that has payment rows; 0 if all their values are null."""
-    return payments.groupBy("order_id").agg(total("payment_value").alias("paid"))
-
-
-def revenue_cells(located: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_cells(located: DataFrame, products: DataFrame) -> DataFrame:
     """Exact ``total_revenue`` per state and category, over items with a kept product and a payment.
 
-    Payments are summed per order first, so items and payments never multiply.
+    The items must have been located with their payments.
     """
-    categorised = located.join(products.select("product_id", CATEGORY), "product_id")
-    paid = splittable_join(categorised, paid_per_order(payments), "order_id")
-    return paid.groupBy(*CELL).agg(F.sum("paid").alias("total_revenue"))
+    return (
+        located.where(F.isnotnull("paid"))
+        .join(products.select("product_id", CATEGORY), "product_id")
+        .groupBy(*CELL)
+        .agg(F.sum("paid").alias("total_revenue"))
+    )
 
 
 def with_state_share(cells: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def share_cross_tab(cells: DataFrame, categories: Sequence[str] | None = None) -
 
 def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_cleaned(spark, data_dir)
-    return revenue_cells(locate_items(staged), staged(PAYMENTS), staged(PRODUCTS))
+    return revenue_cells(locate_items(staged, with_payments=True), staged(PRODUCTS))
 
 
 def revenue_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import or_zero, percent, ratio, total
 from marketmile.operators.reshape import money_as_double
+from marketmile.plans.cleaning.amounts import charged_items, distinct_payments, paid_per_order
 from marketmile.plans.cleaning.orders import kept_orders
 from marketmile.plans.cleaning.products import translate_products
 from marketmile.plans.cleaning.sellers import tidy_sellers
-from marketmile.plans.quality.orders import charged_items, distinct_payments
-from marketmile.plans.reports.revenue import CELL, paid_per_order
+from marketmile.plans.reports.revenue import CELL
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import CATEGORY
 

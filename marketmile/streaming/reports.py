@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketmile.functions.numbers import total
 from marketmile.operators.joins import lookup_table
 from marketmile.operators.reshape import money_as_double, stack
+from marketmile.plans.cleaning.amounts import paid_per_order
 from marketmile.plans.reports.distance import (
     ANCHOR_STATE,
     STATE_DISTANCE_TABLE,
@@ -15,7 +16,7 @@ from marketmile.plans.reports.distance import (
     state_distance_sums,
 )
 from marketmile.plans.reports.located import Locator
-from marketmile.plans.reports.revenue import CELL, paid_per_order
+from marketmile.plans.reports.revenue import CELL
 from marketmile.plans.reports.staged import CENTROIDS, PRODUCTS, StagedTables, read_cleaned
 from marketmile.sources.schemas import CATEGORY, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP
 from marketmile.streaming.runtime import StreamRun, accumulate
