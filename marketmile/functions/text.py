@@ -42,5 +42,5 @@ def normalise_name(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """All words of the text, in order, made independent of case, accents and Unicode form."""
     # Going through upper case also folds letters such as the sharp s, which lower case keeps.
-    folded = F.lower(F.upper(strip_accents(text, compatibility=True)))
+    folded = F.lower(strip_accents(F.upper(text), compatibility=True))
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -26,7 +26,7 @@ _LEAST_VARIANCE = 1e-4
 
 
 def suggest_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Every product's known category and the one predicted by a model trained on the other folds."""
+    """Every product's known category, and the one that a model of the other folds predicts."""
     features = {name: F.when(is_finite(name), log_size(name)) for name in FEATURES}
     examples = with_english_name(products, translation).withColumns(
         {

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmile.functions.geo import great_circle_km
-from marketmile.functions.numbers import log_size, or_zero
+from marketmile.functions.numbers import log_size, or_zero, total
 from marketmile.functions.times import day_of, days_between
 from marketmile.models import TRAINING_END
 from marketmile.operators.joins import lookup_table, splittable_join
+from marketmile.operators.reshape import stack
 from marketmile.plans.cleaning.geolocation import zip_positions
 from marketmile.plans.logistics.punctuality import delay_days, delivered_orders
 from marketmile.sources.exports import Exports, read_exports
@@ -53,10 +54,13 @@ def order_features(raw: Exports, training_end: date = TRAINING_END) -> DataFrame
         "promised_days": days_between(PURCHASED_AT, deadline),
     }
     handling = F.when(is_training, log_size(days_between(PURCHASED_AT, HANDED_OVER_AT)))
-    orders = delivered_orders(raw.market_orders).join(raw.customers, "customer_id", "left")
+    orders = delivered_orders(raw.market_orders).withColumns({**per_order, "handling": handling})
+    # Each order gets a row without a seller, so that an inner join keeps those that have no items.
+    # An outer join would too, but could not split an order that has very many.
+    senders = raw.order_items.select("order_id", "seller_id").distinct()
     shipments = checkpoint(
-        orders.withColumns({**per_order, "handling": handling})
-        .join(raw.order_items.select("order_id", "seller_id").distinct(), "order_id", "left")
+        orders.join(raw.customers, "customer_id", "left")
+        .join(stack([senders, orders.select("order_id")]), "order_id")
         .join(raw.sellers, "seller_id", "left")
         .join(positions.toDF(CUSTOMER_ZIP, "lat", "lng"), CUSTOMER_ZIP, "left")
         .join(positions.toDF(SELLER_ZIP, "seller_lat", "seller_lng"), SELLER_ZIP, "left")
@@ -96,11 +100,11 @@ def _with_seller_slowness(shipments: DataFrame) -> DataFrame:
     average = shipments.agg(F.avg("handling")).scalar()
     shipments = shipments.withColumn("excess", F.col("handling") - average)
     records = shipments.groupBy("seller_id").agg(
-        F.sum("excess").alias("excess_sum"), F.count("excess").alias("orders")
+        total("excess").alias("excess_sum"), F.count("excess").alias("orders")
     )
     others_excess = F.col("excess_sum") - or_zero("excess")
     others = F.col("orders") - F.isnotnull("excess").cast("int")
-    slowness = or_zero(others_excess / (others + SELLER_PRIOR_ORDERS))
+    slowness = others_excess / (others + SELLER_PRIOR_ORDERS)
     return splittable_join(shipments, records, "seller_id", "left").withColumn("slowness", slowness)
 
 

@@ -1,6 +1,6 @@
 -- uses: item_routes, zip_distances
 WITH items AS (
-    SELECT product_id, seller_id, customer_zip_code_prefix AS zip, seller_zip_code_prefix, distance_km
+    SELECT *, customer_zip_code_prefix AS zip
     FROM item_routes
     WHERE isfinite(distance_km)
 ),

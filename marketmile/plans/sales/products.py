@@ -15,7 +15,8 @@ def dominant_products(
     items: DataFrame, min_share: float = DOMINANT_SHARE, error: float = COUNT_ERROR_SHARE
 ) -> DataFrame:
     """All products with at least ``min_share`` of the items, and possibly some just below it."""
-    return frequent_values(items, "product_id", min_share, error).toDF("product_id", "item_estimate")
+    frequent = frequent_values(items, "product_id", min_share, error)
+    return frequent.withColumnRenamed("estimate", "item_estimate")
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,27 @@
-"""Session settings that suit the jobs. They are right under any settings; these make them fast."""
+"""Session settings that suit the jobs. Results do not depend on them."""
 
 from __future__ import annotations
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
+    # Hot join keys are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions all prove this small hashes them instead of sorting long ids.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark compresses its checkpoints, and removes those that nothing uses any more.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "marketmile", **overrides: str) -> SparkSession:
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, except where ``overrides`` says otherwise."""
-    settings = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *overrides.items()])
-    return SparkSession.builder.config(conf=settings).appName(app_name).getOrCreate()
+    settings = {"spark.app.name": "marketmile", **RECOMMENDED_SETTINGS, **(overrides or {})}
+    return SparkSession.builder.config(map=settings).getOrCreate()
