@@ -46,11 +46,11 @@ TEXTS = [
     None,
 ]
 ITEM_LINES = [
-    "﻿order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\r",
+    "\ufefforder_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\r",
     "",
     "\r",
     "o,1,p,s,2023-01-31 10:00:00,12.5,0\r",
-    '﻿"o,1","-2","",,"2024-02-29 23:59:59","9999999999.99",-0.01',
+    '\ufeff"o,1","-2","",,"2024-02-29 23:59:59","9999999999.99",-0.01',
     "o,1,,,,,",
     " o ,2147483647, p , s ,,,",
     "o,2147483648,p,s,,,",
@@ -109,7 +109,8 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     ]
     samples += [(2000, -20.5, -44.25), (2004, -20.5, -44.25), (1000, 0.0, 0.0), (1001, 95.0, 200.0)]
     samples += [(2010, None, -40.0), (2011, NAN, -40.0), (2012, -20.0, INFINITY), (None, 1.0, 2.0)]
-    samples += [(1002, None, -46.6), (1002, -23.5, None), (-5, -10.0, -50.0), (1234567, -9.0, -51.0)]
+    samples += [(1002, None, -46.6), (1002, -23.5, None)]
+    samples += [(-5, -10.0, -50.0), (1234567, -9.0, -51.0)]
     zips = sorted({sample[0] for sample in samples} - {None}) + [2002, 99999, None]
 
     customer_ids, seller_ids = ids("c", 150), ids("s", 40)
@@ -120,7 +121,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
     exported = [datetime(2024, 1, day) for day in (1, 2, 3)]
     lines = [("order_items", line) for line in ITEM_LINES]
     lines += [("sellers", f"{seller},{text},town") for seller in ("s", '""') for text in ZIP_TEXTS]
-    lines += [("sellers", line) for line in ("﻿seller_id,zip", "s", "s,1001\r")]
+    lines += [("sellers", line) for line in ("\ufeffseller_id,zip", "s", "s,1001\r")]
     orders = [order_row(order_id) for order_id in order_ids[:300]]
     bought_at = {order[0]: order[3] for order in orders}
 

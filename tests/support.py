@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketmile.sources.schemas import MONEY, SCHEMAS, TIME
+from marketmile.sources.csv_files import write_csv_tables
+from marketmile.sources.exports import read_exports
+from marketmile.sources.folders import Folder
+from marketmile.sources.schemas import EXPORTED_TABLES, MONEY, SCHEMAS, TIME
 
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -28,6 +36,14 @@ SPARK_TYPE_OF = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+# Makes Spark plan kilobytes as it would terabytes: no broadcasts, and hot keys split.
+SMALL_SCALE_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample exports of one size, such as ``sf0.01``."""
@@ -50,6 +66,11 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, schema=to_arrow_schema(schema))
 
 
+def rows_of(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Such rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
 def write_exports(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a full set of Parquet exports, in which the tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -58,6 +79,13 @@ def write_exports(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_csv_exports(spark: SparkSession, data_dir: str, folder: Path) -> str:
+    """Write CSV copies of the nine tables of a full export."""
+    raw = read_exports(spark, data_dir)
+    write_csv_tables(spark, {name: raw[name] for name in EXPORTED_TABLES}, str(folder))
+    return str(folder)
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each exported table."""
     connection = duckdb.connect()
@@ -92,6 +120,51 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
+def km_between(first: Sequence, second: Sequence) -> np.ndarray:
+    """All distances between two lists of (lat, lng), by a formula that the library does not use."""
+
+    def vectors(points: Sequence) -> np.ndarray:
+        lat, lng = np.radians(np.array(points, dtype=float).reshape(-1, 2)).T
+        return np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+    a, b = vectors(first), vectors(second)
+    return 6371 * np.arctan2(np.linalg.norm(np.cross(a[:, None], b[None]), axis=2), a @ b.T)
+
+
+def failing_rows(spark: SparkSession) -> DataFrame:
+    """Rows whose last one stops the job that computes them."""
+    stop = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped"))
+    return spark.range(100, numPartitions=1).select(stop.alias("id"))
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, committed: bool = False) -> Iterator[None]:
+    """Stop just before the n-th publication of a table snapshot, or just after it."""
+    create_text, numbers = Folder.create_text, count(1)
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        is_fatal = next(numbers) == number
+        if committed or not is_fatal:
+            create_text(folder, name, text)
+        if is_fatal:
+            raise Stopped
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the plan, and return it as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold inside the block."""
