@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The starting centres come from a grid summary that never has more rows than this.
-SUMMARY_CELLS = 16_384
+SUMMARY_CELLS = 262_144
 RESTARTS = 12
 MAX_PASSES = 300
 

@@ -15,18 +15,24 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a join side once, measure it, and mark it for broadcast if it is small.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a join side that is cheap to read again, and mark it for broadcast if it is small.
 
-    Spark cannot tell in advance that an aggregate of a huge table is small, and would shuffle the
-    other side before finding out. Above the limit the side is left to a shuffle join, whose hot
-    keys adaptive execution splits.
+    Above the limit it is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    rows = checkpoint(rows)
     size = rows.agg(total(_row_bytes(rows))).first()[0]
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute a join side once, and broadcast it if it turns out small.
+
+    Spark cannot tell in advance that an aggregate of a huge table is small, and would shuffle the
+    other side before finding out.
+    """
+    return broadcast_if_small(checkpoint(rows))
+
+
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

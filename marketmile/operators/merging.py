@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmile.operators.joins import lookup_table
+from marketmile.operators.joins import broadcast_if_small
 from marketmile.sources.scratch import checkpoint
 from marketmile.sources.snapshots import SnapshotTable
 
@@ -26,15 +26,16 @@ def upsert(table: SnapshotTable, changes: DataFrame, key: str, version: Sequence
     changes = checkpoint(changes)
     stored = (
         table.read()
-        .join(lookup_table(changes.select(key)), key, "semi")
+        .join(broadcast_if_small(changes.select(key)), key, "semi")
         .select(key, F.struct(*version).alias("_stored"), table.partition.alias("_leaves"))
     )
     is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
     fresh = checkpoint(changes.join(stored, key, "left").where(is_newer))
 
     moves = fresh.select(F.explode(F.array_compact(F.array("_leaves", table.partition))))
+    # One value per partition.
     touched = {row[0] for row in moves.distinct().collect()}
     if touched:
-        unchanged = table.read(touched).join(lookup_table(fresh.select(key)), key, "anti")
+        unchanged = table.read(touched).join(broadcast_if_small(fresh.select(key)), key, "anti")
         table.replace_partitions(unchanged.unionByName(fresh.drop("_stored", "_leaves")), touched)
     return touched

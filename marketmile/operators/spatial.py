@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmile.functions.geo import chord_to_km, great_circle_km, km_to_chord, unit_vector
-from marketmile.operators.joins import lookup_table, splittable_join
+from marketmile.operators.joins import broadcast_if_small, lookup_table, splittable_join
 from marketmile.sources.scratch import checkpoint
 
 _POINT_AXES = ("_x", "_y", "_z")
@@ -131,7 +131,7 @@ def _descend(points: DataFrame, places: DataFrame, keys: Sequence[str], depth: i
             .where(F.col("_gap") - F.col("_radius") <= F.col("_bound") + _SLACK)
             .select(*points.columns, *_POINT_AXES, F.col("_child").alias("_cell"))
         )
-    leaves = lookup_table(places.withColumn("_cell", _tree_cell(_SITE_AXES, depth)))
+    leaves = broadcast_if_small(places.withColumn("_cell", _tree_cell(_SITE_AXES, depth)))
     return frontier.join(leaves, [*keys, "_cell"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import total
 from marketmile.functions.times import month_of
-from marketmile.operators.joins import lookup_table
+from marketmile.operators.joins import broadcast_if_small
 from marketmile.operators.ordering import latest_per_key
 from marketmile.operators.reshape import money_as_double
 from marketmile.plans.cleaning.amounts import paid_per_order
@@ -48,7 +48,7 @@ class MonthlyRevenue:
         as well, because an order that an earlier update moved there may have moved on.
         """
         latest = checkpoint(latest_per_key(updates, "order_id", VERSION).select(*ORDER_COLUMNS))
-        updated = lookup_table(latest.select("order_id"))
+        updated = broadcast_if_small(latest.select("order_id"))
         moved = orders.join(updated, "order_id", "semi").unionByName(latest)
         touched = _months(moved.select(month_of(PURCHASED_AT)))
         earlier = _months(self.table.read().where("refreshed").select("purchase_month"))

@@ -20,6 +20,7 @@ from marketmile.plans.reports.staged import (
     read_cleaned,
 )
 from marketmile.sources.schemas import CUSTOMER_ZIP, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP, SELLER_ZIP
+from marketmile.sources.scratch import checkpoint
 
 CUSTOMER_POINT = ("geolocation_lat_cust", "geolocation_lng_cust")
 SELLER_POINT = ("geolocation_lat_sell", "geolocation_lng_sell")
@@ -56,6 +57,11 @@ class Locator:
         # A table staged by another tool may hold zips as text; a malformed one matches nothing.
         self._sellers = staged(SELLERS).withColumn(SELLER_ZIP, F.col(SELLER_ZIP).try_cast("int"))
 
+    def prepare_for_batches(self) -> Locator:
+        """Join orders to customers once rather than per batch, keeping only each order's zip."""
+        self._destinations = checkpoint(self._destinations.select("order_id", CUSTOMER_ZIP))
+        return self
+
     def __call__(self, items: DataFrame) -> DataFrame:
         located = splittable_join(items, self._destinations, "order_id")
         located = splittable_join(located, self._sellers, "seller_id")

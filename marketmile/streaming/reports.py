@@ -35,7 +35,7 @@ def maintain_state_distance(
 ) -> DataFrame:
     """Keep the state distance report stored, beside the running sums that it is made from."""
     sums, report = run.table("distance_sums"), run.table(STATE_DISTANCE_TABLE)
-    locate = Locator(staged)
+    locate = Locator(staged).prepare_for_batches()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         accumulate(sums, batch_id, state_distance_sums(locate(batch)), ["seller_state"])
@@ -55,7 +55,7 @@ def maintain_revenue(
     """
     report = run.table("revenue")
     ledger_path = f"{run.work_dir}/ledger"
-    locate = Locator(staged)
+    locate = Locator(staged).prepare_for_batches()
     categories = staged(PRODUCTS).select("product_id", CATEGORY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

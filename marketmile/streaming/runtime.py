@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ _LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamRun:
@@ -81,7 +83,7 @@ class StreamRun:
     def _run(self, writer: DataStreamWriter) -> None:
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.work_dir}/progress").trigger(**pace)
-        with _defaults(self.spark, _LARGE_STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, _LARGE_STATE_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()
