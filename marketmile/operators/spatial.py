@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.geo import chord_to_km, great_circle_km, km_to_chord, unit_vector
 from marketmile.operators.joins import broadcast_if_small, lookup_table, splittable_join
+from marketmile.session import shuffle_partitions
 from marketmile.sources.scratch import checkpoint
 
 _POINT_AXES = ("_x", "_y", "_z")
@@ -43,14 +44,14 @@ def pairs_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataF
     """Each point with every site at most ``radius_km`` away, and that ``distance_km``.
 
     Cells are one radius wide, so a point meets only the sites of the 27 cells around it. Points
-    are spread over tasks by their own position, which also divides the work of a dense city.
+    are dealt to tasks one by one rather than by cell, which divides the work of a dense city.
     """
     reach = km_to_chord(radius_km)
     edge = max(reach + _SLACK, _FINEST_EDGE)
     around = F.lit([_pack(*step) for step in product((-1, 0, 1), repeat=3)])
 
     index = _site_axes(sites).withColumn("_cell", _cell(_SITE_AXES, edge))
-    probes = _point_axes(_spread(points, "lat", "lng")).withColumn("_step", F.explode(around))
+    probes = _point_axes(_spread(points)).withColumn("_step", F.explode(around))
     chord = _chord()
     return (
         probes.withColumn("_cell", _cell(_POINT_AXES, edge) + F.col("_step"))
@@ -119,9 +120,8 @@ def _descend(points: DataFrame, places: DataFrame, keys: Sequence[str], depth: i
     farther from the point than the far side of some other cell's ball.
     """
     tree = lookup_table(_cell_tree(places, keys, depth))
-    same_point = Window.partitionBy(*points.columns)
-    frontier = _point_axes(_spread(points, *points.columns))
-    frontier = frontier.withColumn("_cell", _tree_cell(_POINT_AXES, 0))
+    same_point = Window.partitionBy("_point", *points.columns)
+    frontier = _point_axes(_spread(points)).withColumn("_cell", _tree_cell(_POINT_AXES, 0))
     for level in range(1, depth + 1):
         children = tree.where(F.col("_level") == level)
         frontier = (
@@ -129,7 +129,7 @@ def _descend(points: DataFrame, places: DataFrame, keys: Sequence[str], depth: i
             .withColumn("_gap", _chord())
             .withColumn("_bound", F.min(F.col("_gap") + F.col("_radius")).over(same_point))
             .where(F.col("_gap") - F.col("_radius") <= F.col("_bound") + _SLACK)
-            .select(*points.columns, *_POINT_AXES, F.col("_child").alias("_cell"))
+            .select("_point", *points.columns, *_POINT_AXES, F.col("_child").alias("_cell"))
         )
     leaves = broadcast_if_small(places.withColumn("_cell", _tree_cell(_SITE_AXES, depth)))
     return frontier.join(leaves, [*keys, "_cell"])
@@ -156,10 +156,11 @@ def _cell_tree(places: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     )
 
 
-def _spread(points: DataFrame, *columns: str) -> DataFrame:
+def _spread(points: DataFrame) -> DataFrame:
     """Points fan out in the join, so they get all tasks even while their own size is small."""
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return points.repartition(tasks, *columns)
+    return points.withColumn("_point", F.hash(*points.columns)).repartition(
+        shuffle_partitions(points.sparkSession), "_point"
+    )
 
 
 def _point_axes(points: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from marketmile.operators.cooccurrence import repeated_pairs
 from marketmile.operators.graph import connected_components, describe_components
 from marketmile.plans.cleaning.orders import of_kept_orders
 from marketmile.plans.cleaning.products import kept_products
+from marketmile.session import shuffle_partitions
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import CATEGORY
 from marketmile.sources.scratch import checkpoint
@@ -63,7 +64,7 @@ def category_sets(
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
     else:
         # FP-growth takes a share and raises it to whole baskets; aiming half a basket low is exact.
-        tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(baskets.sparkSession)
         miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=tasks)
         found = miner.fit(baskets).freqItemsets
     return found.select(

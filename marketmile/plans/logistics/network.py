@@ -53,9 +53,11 @@ def chain_zones(positions: DataFrame, neighbour_km: float = NEIGHBOUR_KM) -> Dat
     few dozen edges per cell however dense a city is.
     """
     zips = checkpoint(positions.withColumn("cell", close_cell("lat", "lng", neighbour_km)))
-    others = as_sites(zips.select("lat", "lng", F.col("cell").alias("other_cell")))
+    places = zips.groupBy("lat", "lng", F.col("cell").alias("other_cell")).count()
     contacts = checkpoint(
-        pairs_within(zips, others, neighbour_km).groupBy("zip", "cell", "other_cell").count()
+        pairs_within(zips, as_sites(places), neighbour_km)
+        .groupBy("zip", "cell", "other_cell")
+        .agg(F.sum("count").alias("count"))
     )
     # Every zip meets itself, which puts every cell into the graph.
     edges = contacts.where(F.col("cell") <= F.col("other_cell")).select("cell", "other_cell")

@@ -52,8 +52,9 @@ def local_supply(
     """Per zip with customers, the number of sellers within the radius and their mean distance."""
     positions = checkpoint(positions)
     seller_zips = sellers.groupBy(F.col(SELLER_ZIP).alias("zip")).count().join(positions, "zip")
+    seller_places = seller_zips.groupBy("lat", "lng").agg(F.sum("count").alias("count"))
     nearby = (
-        pairs_within(positions, as_sites(seller_zips.drop("zip")), radius_km)
+        pairs_within(positions, as_sites(seller_places), radius_km)
         .groupBy("zip")
         .agg(
             F.sum("count").alias("seller_count"),

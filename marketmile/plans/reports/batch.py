@@ -41,7 +41,7 @@ from marketmile.plans.reports.staged import PRODUCTS, SOURCE_OF, cleaned
 from marketmile.sources.csv_files import read_csv_exports
 from marketmile.sources.exports import Exports
 from marketmile.sources.scratch import cached, checkpoint
-from marketmile.sources.stores import TableStore
+from marketmile.sources.stores import TableStore, scratch_store
 
 log = logging.getLogger(__name__)
 
@@ -78,12 +78,11 @@ def run_staging(
 ) -> DataFrame:
     """Stage the CSV exports without reporting, and say how many rows each table took in and kept.
 
-    If given, ``diagnostics`` receives tables that show what the cleaning met.
+    What the cleaning met is logged and kept in ``diagnostics``, by default a new scratch store.
     """
     raw = read_csv_exports(spark, csv_dir, paths)
     stage_tables(raw, store, trim)
-    if diagnostics is not None:
-        _write_all(diagnostics, cleaning_diagnostics(raw))
+    report_on_cleaning(raw, diagnostics or scratch_store(spark, "diagnostics"))
     return account_for_staging(raw, store)
 
 
@@ -93,14 +92,18 @@ def stage_tables(raw: Exports, store: TableStore, trim: bool = False) -> None:
     _write_all(store, {name: staged(name) for name in SOURCE_OF})
 
 
-def cleaning_diagnostics(raw: Exports) -> dict[str, DataFrame]:
-    """Product counts and missing values around the product filters, and the samples per zip."""
+def report_on_cleaning(raw: Exports, diagnostics: TableStore) -> None:
+    """Store product counts and missing values around the product filters, and samples per zip."""
     translated = translate_products(raw.products, raw.category_translation)
-    return {
+    per_step = {
         "product_cleaning_counts": count_cleaning_steps(translated),
         "product_missing_profile": count_missing_values(translated),
-        "zip_sample_counts": count_samples(raw.geolocation),
     }
+    _write_all(diagnostics, {**per_step, "zip_sample_counts": count_samples(raw.geolocation)})
+    if log.isEnabledFor(logging.INFO):
+        for name in per_step:
+            for step in diagnostics.read(name).collect():
+                log.info("%s: %s", name, step.asDict())
 
 
 def write_reports(
@@ -176,4 +179,4 @@ def account_for_tables(store: TableStore) -> DataFrame:
 def _write_all(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
     writes = {name: partial(store.write, name, rows) for name, rows in tables.items()}
     run_concurrently(store.spark, writes)
-    log.info("replaced %s", ", ".join(tables))
+    log.info("replaced %s in %s", ", ".join(tables), store)

@@ -25,3 +25,8 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, except where ``overrides`` says otherwise."""
     settings = {"spark.app.name": "marketmile", **RECOMMENDED_SETTINGS, **(overrides or {})}
     return SparkSession.builder.config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

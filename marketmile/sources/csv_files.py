@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from marketmile.concurrency import run_concurrently
 from marketmile.sources.exports import Exports
@@ -27,14 +27,7 @@ log = logging.getLogger(__name__)
 OPTIONAL_TABLES = ("order_reviews",)
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "enforceSchema": False,
-    "positiveInf": "Infinity",
-    "negativeInf": "-Infinity",
-}
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -42,6 +35,10 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# The CSV reader takes 19,90 for 1990 and knows one spelling of NaN and infinity. A cast refuses
+# the former and knows all of the latter, so these types are read as text and then cast.
+_CAST_AFTER_READING = (DecimalType, DoubleType)
+
 
 class InputError(ValueError):
     """A CSV input or one of its columns is missing."""
@@ -90,10 +87,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     missing = [name for name in schema.names if name.lower() not in found]
     if missing:
         raise InputError(f"{path} lacks the columns {', '.join(missing)}")
-    declared = {field.name.lower(): field for field in schema}
-    layout = StructType([declared.get(name.lower(), StructField(name, TEXT)) for name in header])
+    late = [field for field in schema if isinstance(field.dataType, _CAST_AFTER_READING)]
+    typed = {field.name.lower(): field for field in schema if field not in late}
+    layout = StructType([typed.get(name.lower(), StructField(name, TEXT)) for name in header])
     reader = spark.read.options(**{**_READ_OPTIONS, **options}).schema(layout)
-    return reader.csv(path).select(*schema.names)
+    casts = {field.name: _cast_or_fail(field) for field in late}
+    return reader.csv(path).withColumns(casts).select(*schema.names)
 
 
 def read_csv_exports(
@@ -124,3 +123,11 @@ def read_csv_exports(
     if problems:
         raise InputError("; ".join(problems))
     return Exports(tables.__getitem__)
+
+
+def _cast_or_fail(field: StructField) -> Column:
+    text = F.col(field.name)
+    complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)
+    return F.coalesce(
+        text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint))
+    )

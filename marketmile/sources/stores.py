@@ -35,6 +35,9 @@ class ParquetStore:
         self.root = root.rstrip("/")
         self._written_schemas: dict[str, StructType] = {}
 
+    def __str__(self) -> str:
+        return self.root
+
     def path(self, name: str) -> str:
         """The table's folder."""
         return f"{self.root}/{name}"

@@ -56,6 +56,18 @@ def test_a_value_of_the_wrong_type_fails_instead_of_becoming_null(spark, tmp_pat
         read_csv(spark, str(tmp_path / "bad.csv"), SELLER).collect()
 
 
+def test_a_decimal_comma_is_refused_rather_than_read_as_a_hundredfold(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text('price\n"19,90"\n')
+    with pytest.raises(Exception, match="price is no decimal.*19,90"):
+        read_csv(spark, str(tmp_path / "bad.csv"), schema_of(price=MONEY)).collect()
+
+
+def test_other_tools_spellings_of_nan_and_infinity_are_understood(spark, tmp_path):
+    (tmp_path / "sides.csv").write_text("Side\nnan\ninf\n-Inf\n")
+    sides = read_csv(spark, str(tmp_path / "sides.csv"), schema_of(side=DOUBLE))
+    assert_rows(sides, [(math.nan,), (math.inf,), (-math.inf,)])
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("seller_id,seller_zip_code_prefix\n1,2\n")
     (tmp_path / "two.csv").write_text("seller_zip_code_prefix,seller_id\n2,1\n")

@@ -185,7 +185,7 @@ def _sort_key(row: tuple) -> tuple:
     inexact = (float, Decimal)
     exact = [repr(value) for value in row if not isinstance(value, inexact)]
     numbers = [float(value) for value in row if isinstance(value, inexact)]
-    return exact, [math.inf if math.isnan(value) else value for value in numbers]
+    return exact, [(1, 0) if math.isnan(value) else (0, value) for value in numbers]
 
 
 def _same(left, right) -> bool:
