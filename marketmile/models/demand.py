@@ -61,6 +61,7 @@ def forecast_orders(
 
 
 def _weight(age_in_days):
+    """Works alike on a number, a numpy array and a column."""
     return 0.5 ** (age_in_days / HALF_LIFE_DAYS)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.geo import chord_to_km, great_circle_km, km_to_chord, unit_vector
 from marketmile.operators.joins import broadcast_if_small, lookup_table, splittable_join
+from marketmile.operators.reshape import stack
 from marketmile.session import shuffle_partitions
 from marketmile.sources.scratch import checkpoint
 
@@ -77,26 +78,18 @@ def nearest_sites(
     With ``keys``, a point sees only the sites that have its key values, and is left out if there
     are none. Ties go to the smallest id. A point is compared directly with a few sites only; among
     more, it descends through ever finer cells and keeps just those that may hold the nearest.
+    With ``keys``, ``sites`` is read several times.
     """
-    places = sites.groupBy(*keys, "site_lat", "site_lng").agg(F.min(site_id).alias(site_id))
-    places = checkpoint(_site_axes(places))
-    depth = _search_depth(places, keys)
-
-    if not keys:
-        candidates = _descend(points, places, keys, max(depth, 1))
-    elif depth == 0:
-        candidates = splittable_join(points, places, keys)
-    else:
-        sizes = places.groupBy(*keys).count()
+    if keys:
+        keys = list(keys)
+        sizes = sites.groupBy(*keys).count()
         crowded = lookup_table(sizes.where(F.col("count") > SITES_PER_LEAF).select(*keys))
-        direct = splittable_join(points, places.join(crowded, list(keys), "anti"), keys)
-        searched = _descend(
-            points.join(crowded, list(keys), "semi"),
-            places.join(crowded, list(keys), "semi"),
-            keys,
-            depth,
-        )
-        candidates = direct.unionByName(searched.select(*direct.columns))
+        candidates = splittable_join(points, sites.join(crowded, keys, "anti"), keys)
+        if not crowded.isEmpty():
+            in_crowd = (rows.join(crowded, keys, "semi") for rows in (points, sites))
+            candidates = stack([candidates, _descend(*in_crowd, site_id, keys)])
+    else:
+        candidates = _descend(points, sites, site_id, keys)
 
     distance = great_circle_km("lat", "lng", "site_lat", "site_lng").alias("distance_km")
     best = F.min(F.struct(distance, site_id)).alias("_best")
@@ -105,20 +98,23 @@ def nearest_sites(
 
 
 def _search_depth(places: DataFrame, keys: Sequence[str]) -> int:
-    """The first level at which no cell is crowded; level 0 is the whole sphere."""
+    """The first level below the whole sphere, which is level 0, at which no cell is crowded."""
     cells = F.array(*(_tree_cell(_SITE_AXES, level) for level in range(_MAX_DEPTH)))
     members = places.select(*keys, F.posexplode(cells).alias("_level", "_cell"))
     sizes = members.groupBy(*keys, "_level", "_cell").count()
     deepest = sizes.where(F.col("count") > SITES_PER_LEAF).agg(F.max("_level")).first()[0]
-    return 0 if deepest is None else deepest + 1
+    return (deepest or 0) + 1
 
 
-def _descend(points: DataFrame, places: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
+def _descend(points: DataFrame, sites: DataFrame, site_id: str, keys: Sequence[str]) -> DataFrame:
     """Pair each point with the sites of those deepest cells that may hold its nearest.
 
     A cell's sites lie within a ball. The cell is dropped once the near side of its ball is
     farther from the point than the far side of some other cell's ball.
     """
+    places = sites.groupBy(*keys, "site_lat", "site_lng").agg(F.min(site_id).alias(site_id))
+    places = checkpoint(_site_axes(places))
+    depth = _search_depth(places, keys)
     tree = lookup_table(_cell_tree(places, keys, depth))
     same_point = Window.partitionBy("_point", *points.columns)
     frontier = _point_axes(_spread(points)).withColumn("_cell", _tree_cell(_POINT_AXES, 0))
@@ -184,5 +180,5 @@ def _tree_cell(axes: Sequence[str], level: int) -> Column:
     return _cell(axes, (2 + _SLACK) / _CUTS_PER_AXIS**level)
 
 
-def _pack(x, y, z):
+def _pack(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
     return (x * 2**_AXIS_BITS + y) * 2**_AXIS_BITS + z

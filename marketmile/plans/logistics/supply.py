@@ -79,7 +79,7 @@ def sourcing_savings(located: DataFrame) -> DataFrame:
         .toDF("product_id", "seller_id", "lat", "lng", "site_lat", "site_lng", "items", "km")
     )
     offers = checkpoint(routes.select("product_id", "seller_id", "site_lat", "site_lng").distinct())
-    contested = lookup_table(
+    contested = (
         offers.groupBy("product_id")
         .agg(F.count("*").alias("seller_count"))
         .where(F.col("seller_count") >= 2)

@@ -3,4 +3,7 @@
 None of them has a watermark: rows come weeks late, and each must still count. A job keeps its
 table and its progress in one ``work_dir``. Started again on that folder, it goes on where it
 stopped, and neither loses nor doubles a row.
+
+Tables that a job does not stream are read as they are when it starts. A streamed row is matched
+against them once, on arrival.
 """

@@ -14,6 +14,9 @@ from marketmile.sources.schemas import SCHEMAS
 from marketmile.sources.scratch import scratch_folder
 from marketmile.sources.snapshots import SnapshotTable
 
+# A backlog is taken in steps of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1000
+
 # State that grows with the input belongs on disk, with only its changes uploaded per batch.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,14 +43,13 @@ class StreamRun:
     ):
         self.spark = spark
         self.work_dir = work_dir or scratch_folder(spark, "stream")
-        self.files_per_batch = files_per_batch
+        self.files_per_batch = files_per_batch or FILES_PER_BATCH
         self.every = every
 
     def arrivals(self, data_dir: str, table: str) -> DataFrame:
         """The Parquet files of an exported table as a stream."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         # As a pattern, the path may be a single file as well as a folder.
