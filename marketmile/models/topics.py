@@ -23,7 +23,7 @@ TOPICS = 6
 LEADING_WORDS = 8
 REFITS = 3
 # The start comes from the correlations among this many of the commonest words.
-SEED_WORDS = 400
+SEED_WORDS = 256
 
 
 def assign_topics(reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
