@@ -8,11 +8,12 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmile.catalog import jobs
-from marketmile.plans.reports.batch import run_batch, run_staging, write_reports
+from marketmile.plans.reports.batch import CLEANINGS, run_batch, run_staging, write_reports
 from marketmile.plans.reports.distance import ANCHOR_STATE
 from marketmile.session import build_session
 from marketmile.sources.csv_files import InputError
@@ -31,6 +32,14 @@ _PARAMETERS_FOR_OPTION = {
     "files_per_batch": {"run"},
 }
 
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -42,6 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "run":
         _reject_unused_options(parser, options)
+        options.set = _typed_parameters(parser, options)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmile").setLevel(logging.INFO)
@@ -60,7 +70,7 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.csv_dir,
         _store(spark, options),
         paths=dict(options.path),
-        trim=options.trim,
+        cleaning=options.cleaning,
         distinct_units=options.distinct_units,
         anchor=options.anchor,
     )
@@ -72,7 +82,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.csv_dir,
         _store(spark, options),
         paths=dict(options.path),
-        trim=options.trim,
+        cleaning=options.cleaning,
         diagnostics=ParquetStore(spark, options.diagnostics) if options.diagnostics else None,
     )
 
@@ -87,7 +97,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, extras = jobs()[options.job], {}
+    job, extras = jobs()[options.job], dict(options.set)
     if "run" in inspect.signature(job).parameters:
         extras["run"] = StreamRun(spark, options.work_dir, options.files_per_batch, options.every)
     elif options.work_dir:
@@ -115,6 +125,21 @@ def _reject_unused_options(parser: argparse.ArgumentParser, options: argparse.Na
             parser.error(f"{options.job} has no use for --{option.replace('_', '-')}")
 
 
+def _typed_parameters(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict:
+    """The ``--set`` values, each read as the type of the job's default for it."""
+    known = {
+        name: _READERS[type(parameter.default)]
+        for name, parameter in inspect.signature(jobs()[options.job]).parameters.items()
+        if type(parameter.default) in _READERS
+    }
+    try:
+        return {name: known[name](text) for name, text in options.set}
+    except KeyError as error:
+        parser.error(f"{options.job} has no parameter {error}; it has {sorted(known)}")
+    except ValueError as error:
+        parser.error(str(error))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketmile", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -128,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (batch, stage):
         command.add_argument("csv_dir", help="the folder that holds <table>.csv")
         _add_pairs(command, "--path", "TABLE=PATH", "an input that lies elsewhere")
-        command.add_argument("--trim", action="store_true", help="trim the sellers' text")
+        command.add_argument("--cleaning", choices=CLEANINGS, default="standard")
     for command in (batch, stage, report):
         command.add_argument("store", help=store_help)
     for command in (batch, report):
@@ -141,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="see the jobs command")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    _add_pairs(run, "--set", "NAME=VALUE", "a parameter of the job, such as radius_km=20")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
     run.add_argument("--store", help=f"where the job keeps its tables: {store_help}")
     run.add_argument("--work-dir", help="where the job keeps its files from run to run")

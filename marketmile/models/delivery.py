@@ -142,11 +142,15 @@ def _fit_linear(
     return sum((term * weight for term, weight in zip(terms, weights)), F.lit(model.intercept))
 
 
-def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_days_model(
+    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+) -> DataFrame:
     """Predicted against actual delivery days, for the orders bought after the training period."""
-    return predict_days(order_features(read_exports(spark, data_dir)))
+    return predict_days(order_features(read_exports(spark, data_dir), training_end))
 
 
-def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_model(
+    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+) -> DataFrame:
     """The risk of missing the estimated date, for the orders bought after the training period."""
-    return predict_lateness(order_features(read_exports(spark, data_dir)))
+    return predict_lateness(order_features(read_exports(spark, data_dir), training_end))

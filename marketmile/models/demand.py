@@ -87,7 +87,9 @@ def _marketplace_curve(totals: dict[int, int], days: int) -> np.ndarray:
     return expected(_weight(-past) * ~is_sale, np.arange(days))
 
 
-def state_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer state's daily orders for four weeks, beside what really came."""
+def state_demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, days: int = FORECAST_DAYS
+) -> DataFrame:
+    """Each customer state's daily orders for the coming weeks, beside what really came."""
     raw = read_exports(spark, data_dir)
-    return forecast_orders(raw.market_orders, raw.customers)
+    return forecast_orders(raw.market_orders, raw.customers, start, days)

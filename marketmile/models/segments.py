@@ -32,8 +32,8 @@ def segment_buyers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return buyers.select(*columns, nearest_centre(axes, centres).alias("segment"))
 
 
-def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer in one of five segments by recency, frequency and spend."""
+def buyer_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+    """Every buyer's segment by recency, frequency and spend; there are five by default."""
     raw = read_exports(spark, data_dir)
     profiles = profile_buyers(raw.market_orders, raw.order_payments, raw.customers)
-    return money_as_double(segment_buyers(profiles))
+    return money_as_double(segment_buyers(profiles, segments))

@@ -40,6 +40,8 @@ def score_sentiment(reviews: DataFrame, training_end: date = TRAINING_END) -> Da
     return scored.select("review_id", "order_id", "is_negative", risk.alias("negative_risk"))
 
 
-def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sentiment_model(
+    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+) -> DataFrame:
     """How likely each recent review is to be negative, going by its text alone."""
-    return score_sentiment(read_exports(spark, data_dir).order_reviews)
+    return score_sentiment(read_exports(spark, data_dir).order_reviews, training_end)

@@ -98,6 +98,6 @@ def _with_main_topic(texts: DataFrame, chances: Column, leading_words: list[str]
     )
 
 
-def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
     """The main topic of each review, with the words that lead that topic."""
-    return assign_topics(read_exports(spark, data_dir).order_reviews)
+    return assign_topics(read_exports(spark, data_dir).order_reviews, topics)

@@ -10,6 +10,7 @@ from marketmile.functions.numbers import is_finite
 from marketmile.functions.text import normalise_name
 from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.operators.ordering import exact_medians, scan_slices, sort_into_slices
+from marketmile.operators.reshape import stack_labelled
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import CUSTOMER_ZIP, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP, SELLER_ZIP
 from marketmile.sources.scratch import checkpoint
@@ -74,12 +75,18 @@ def commonest_cities(samples: DataFrame) -> DataFrame:
     )
 
 
+def zips_in_use(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The ``zip`` of every customer and seller that has one, and which ``role`` that is."""
+    roles = {"customer": customers.select(CUSTOMER_ZIP), "seller": sellers.select(SELLER_ZIP)}
+    return stack_labelled("role", {role: zips.toDF("zip") for role, zips in roles.items()}).dropna()
+
+
 def borrow_positions(zips: DataFrame, positions: DataFrame) -> DataFrame:
     """Each distinct ``zip`` with the position of the closest-numbered zip that has one.
 
     Zips with close numbers lie close together. A tie goes to the lower number.
     """
-    wanted = zips.where(F.col("zip").isNotNull()).select("zip", F.lit(True).alias("wanted"))
+    wanted = zips.select("zip", F.lit(True).alias("wanted"))
     sources = positions.select("zip", F.struct("zip", "lat", "lng").alias("own"))
     in_order = sort_into_slices(wanted.distinct().join(sources, "zip", "full"), "zip")
     between = scan_slices(
@@ -120,5 +127,4 @@ def zip_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position for every customer and seller zip, borrowed where it has none of its own."""
     raw = read_exports(spark, data_dir)
-    zips = raw.customers.select(CUSTOMER_ZIP).union(raw.sellers.select(SELLER_ZIP)).toDF("zip")
-    return borrow_positions(zips, zip_positions(raw.geolocation))
+    return borrow_positions(zips_in_use(raw.customers, raw.sellers), zip_positions(raw.geolocation))

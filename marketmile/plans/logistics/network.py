@@ -77,12 +77,14 @@ def state_hub_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_hubs(raw.customers, zip_positions(raw.geolocation))
 
 
-def warehouse_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight warehouse sites near the customers, and the one that serves each zip."""
+def warehouse_placement(spark: SparkSession, data_dir: str, count: int = WAREHOUSES) -> DataFrame:
+    """Warehouse sites near the customers, eight by default, and the one that serves each zip."""
     raw = read_exports(spark, data_dir)
-    return place_warehouses(raw.customers, zip_positions(raw.geolocation))
+    return place_warehouses(raw.customers, zip_positions(raw.geolocation), count)
 
 
-def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contiguous zones of zips, in which no hop is longer than 5 km."""
-    return chain_zones(zip_positions(read_exports(spark, data_dir).geolocation))
+def delivery_zones(
+    spark: SparkSession, data_dir: str, neighbour_km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """Contiguous zones of zips, joined by hops of 5 km at most by default."""
+    return chain_zones(zip_positions(read_exports(spark, data_dir).geolocation), neighbour_km)

@@ -108,10 +108,12 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_nearest_sellers(raw.customers, raw.sellers, zip_positions(raw.geolocation))
 
 
-def sellers_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sellers are within 50 km of each zip that has customers."""
+def sellers_within_radius(
+    spark: SparkSession, data_dir: str, radius_km: float = LOCAL_RADIUS_KM
+) -> DataFrame:
+    """How many sellers are near each zip that has customers, within 50 km by default."""
     raw = read_exports(spark, data_dir)
-    return local_supply(raw.customers, raw.sellers, zip_positions(raw.geolocation))
+    return local_supply(raw.customers, raw.sellers, zip_positions(raw.geolocation), radius_km)
 
 
 def nearer_seller_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from marketmile.functions.geo import great_circle_km
 from marketmile.functions.numbers import is_finite, total
 from marketmile.functions.text import collapse_whitespace
-from marketmile.operators.reshape import money_as_double, stack
-from marketmile.plans.cleaning.geolocation import mean_points, median_points, zip_positions
+from marketmile.operators.reshape import money_as_double
+from marketmile.plans.cleaning.geolocation import (
+    mean_points,
+    median_points,
+    zip_positions,
+    zips_in_use,
+)
 from marketmile.plans.cleaning.orders import of_kept_orders
 from marketmile.plans.cleaning.products import ENGLISH_NAME, with_english_name
 from marketmile.sources.exports import read_exports
-from marketmile.sources.schemas import CATEGORY, CUSTOMER_ZIP, SELLER_ZIP
+from marketmile.sources.schemas import CATEGORY
 
 MAX_DRIFT_KM = 10.0
 
@@ -22,19 +27,16 @@ def zips_without_position(
     customers: DataFrame, sellers: DataFrame, samples: DataFrame
 ) -> DataFrame:
     """Zips in use that have ``no_samples`` or ``no_coordinates``, with who lives or ships there."""
-    uses = stack(
-        [
-            customers.select(F.col(CUSTOMER_ZIP).alias("zip"), F.lit(1).alias("customer")),
-            sellers.select(F.col(SELLER_ZIP).alias("zip"), F.lit(1).alias("seller")),
-        ]
-    )
     centroids = mean_points(samples).toDF("zip", "lat", "lng")
     usable = F.coalesce(is_finite("lat") & is_finite("lng"), F.lit(False))
     problem = F.when(F.isnull("usable"), "no_samples").when(~F.col("usable"), "no_coordinates")
     return (
-        uses.where(F.isnotnull("zip"))
+        zips_in_use(customers, sellers)
         .groupBy("zip")
-        .agg(F.count("customer").alias("customer_count"), F.count("seller").alias("seller_count"))
+        .agg(
+            F.count_if(F.col("role") == "customer").alias("customer_count"),
+            F.count_if(F.col("role") == "seller").alias("seller_count"),
+        )
         .join(centroids.select("zip", usable.alias("usable")), "zip", "left")
         .select("zip", problem.alias("problem"), "customer_count", "seller_count")
         .where(F.isnotnull("problem"))

@@ -30,6 +30,7 @@ from marketmile.plans.reports.distance import (
     state_distance_sums,
 )
 from marketmile.plans.reports.located import locate_items
+from marketmile.plans.reports.repaired import repaired
 from marketmile.plans.reports.revenue import (
     REVENUE_TABLE,
     SHARE_TABLE,
@@ -45,6 +46,7 @@ from marketmile.sources.stores import TableStore, scratch_store
 
 log = logging.getLogger(__name__)
 
+CLEANINGS = {"standard": cleaned, "trimmed": partial(cleaned, trim=True), "repaired": repaired}
 REPORT_TABLES = (ITEM_DISTANCE_TABLE, STATE_DISTANCE_TABLE, REVENUE_TABLE, SHARE_TABLE)
 
 
@@ -54,7 +56,7 @@ def run_batch(
     store: TableStore,
     *,
     paths: Mapping[str, str] | None = None,
-    trim: bool = False,
+    cleaning: str = "standard",
     distinct_units: bool = False,
     anchor: str = ANCHOR_STATE,
 ) -> DataFrame:
@@ -62,7 +64,7 @@ def run_batch(
 
     A missing input or column stops the run before anything is written.
     """
-    stage_tables(read_csv_exports(spark, csv_dir, paths), store, trim)
+    stage_tables(read_csv_exports(spark, csv_dir, paths), store, cleaning)
     write_reports(store, distinct_units=distinct_units, anchor=anchor)
     return account_for_tables(store)
 
@@ -73,7 +75,7 @@ def run_staging(
     store: TableStore,
     *,
     paths: Mapping[str, str] | None = None,
-    trim: bool = False,
+    cleaning: str = "standard",
     diagnostics: TableStore | None = None,
 ) -> DataFrame:
     """Stage the CSV exports without reporting, and say how many rows each table took in and kept.
@@ -81,14 +83,14 @@ def run_staging(
     What the cleaning met is logged and kept in ``diagnostics``, by default a new scratch store.
     """
     raw = read_csv_exports(spark, csv_dir, paths)
-    stage_tables(raw, store, trim)
+    stage_tables(raw, store, cleaning)
     report_on_cleaning(raw, diagnostics or scratch_store(spark, "diagnostics"))
     return account_for_staging(raw, store)
 
 
-def stage_tables(raw: Exports, store: TableStore, trim: bool = False) -> None:
-    """Clean the exports and replace the seven staged tables."""
-    staged = cleaned(raw, trim)
+def stage_tables(raw: Exports, store: TableStore, cleaning: str = "standard") -> None:
+    """Clean the exports in one of the ``CLEANINGS`` ways and replace the seven staged tables."""
+    staged = CLEANINGS[cleaning](raw)
     _write_all(store, {name: staged(name) for name in SOURCE_OF})
 
 

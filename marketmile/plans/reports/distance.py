@@ -69,18 +69,20 @@ def seller_customer_distance(
 
 
 def seller_state_distance(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, anchor: str = ANCHOR_STATE
 ) -> DataFrame:
     """Mean delivery distance and item count per seller state, as a stored report."""
     sums = state_distance_sums(locate_items(read_cleaned(spark, data_dir)))
-    return publish(STATE_DISTANCE_TABLE, mean_distance_by_state(sums), store)
+    return publish(STATE_DISTANCE_TABLE, mean_distance_by_state(sums, anchor), store)
 
 
-def anchor_mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_mean_distance(
+    spark: SparkSession, data_dir: str, anchor: str = ANCHOR_STATE
+) -> DataFrame:
     """The distance that the state report falls back on, and how many items it rests on."""
-    return anchor_mean(locate_items(read_cleaned(spark, data_dir)))
+    return anchor_mean(locate_items(read_cleaned(spark, data_dir)), anchor)
 
 
-def longest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty longest deliveries, which is where bad coordinates show first."""
-    return longest_items(locate_items(read_cleaned(spark, data_dir)))
+def longest_deliveries(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The longest deliveries, twenty by default, which is where bad coordinates show first."""
+    return longest_items(locate_items(read_cleaned(spark, data_dir)), count)

@@ -128,8 +128,10 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(monthly_trend(raw.order_items, raw.market_orders, products))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products that sell most in each category."""
+def top_products_per_category(
+    spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS
+) -> DataFrame:
+    """The products that sell most in each category, ten by default."""
     raw = read_exports(spark, data_dir)
     products = kept_products(raw.products, raw.category_translation)
-    return money_as_double(best_sellers(raw.order_items, raw.market_orders, products))
+    return money_as_double(best_sellers(raw.order_items, raw.market_orders, products, count))
