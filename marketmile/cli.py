@@ -70,6 +70,7 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.csv_dir,
         _store(spark, options),
         paths=dict(options.path),
+        csv_options=dict(options.csv_option),
         cleaning=options.cleaning,
         distinct_units=options.distinct_units,
         anchor=options.anchor,
@@ -82,6 +83,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.csv_dir,
         _store(spark, options),
         paths=dict(options.path),
+        csv_options=dict(options.csv_option),
         cleaning=options.cleaning,
         diagnostics=ParquetStore(spark, options.diagnostics) if options.diagnostics else None,
     )
@@ -153,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (batch, stage):
         command.add_argument("csv_dir", help="the folder that holds <table>.csv")
         _add_pairs(command, "--path", "TABLE=PATH", "an input that lies elsewhere")
+        _add_pairs(command, "--csv-option", "KEY=VALUE", "an option of Spark's CSV source")
         command.add_argument("--cleaning", choices=CLEANINGS, default="standard")
     for command in (batch, stage, report):
         command.add_argument("store", help=store_help)

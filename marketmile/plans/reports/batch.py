@@ -56,6 +56,7 @@ def run_batch(
     store: TableStore,
     *,
     paths: Mapping[str, str] | None = None,
+    csv_options: Mapping[str, str] | None = None,
     cleaning: str = "standard",
     distinct_units: bool = False,
     anchor: str = ANCHOR_STATE,
@@ -64,7 +65,8 @@ def run_batch(
 
     A missing input or column stops the run before anything is written.
     """
-    stage_tables(read_csv_exports(spark, csv_dir, paths), store, cleaning)
+    raw = read_csv_exports(spark, csv_dir, paths, **(csv_options or {}))
+    stage_tables(raw, store, cleaning)
     write_reports(store, distinct_units=distinct_units, anchor=anchor)
     return account_for_tables(store)
 
@@ -75,6 +77,7 @@ def run_staging(
     store: TableStore,
     *,
     paths: Mapping[str, str] | None = None,
+    csv_options: Mapping[str, str] | None = None,
     cleaning: str = "standard",
     diagnostics: TableStore | None = None,
 ) -> DataFrame:
@@ -82,7 +85,7 @@ def run_staging(
 
     What the cleaning met is logged and kept in ``diagnostics``, by default a new scratch store.
     """
-    raw = read_csv_exports(spark, csv_dir, paths)
+    raw = read_csv_exports(spark, csv_dir, paths, **(csv_options or {}))
     stage_tables(raw, store, cleaning)
     report_on_cleaning(raw, diagnostics or scratch_store(spark, "diagnostics"))
     return account_for_staging(raw, store)
