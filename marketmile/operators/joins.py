@@ -43,6 +43,8 @@ def splittable_join(
     matches the same rows, but on a partitioning that no neighbouring step can share.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

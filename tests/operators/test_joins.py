@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from marketmile.operators import joins
@@ -29,6 +30,11 @@ def test_splittable_join_treats_null_keys_like_a_plain_join(spark):
         assert_rows(splittable_join(left, right, "key", how), expected)
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="same types"):
+        splittable_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_lookup_is_broadcast_only_while_its_bytes_fit(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
 
