@@ -17,10 +17,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_STEPS = 2000
 _HEAVY_STARTS = 16
-_GLOBAL_STARTS = 512
 _DESCENTS = 24
+# No point on the sphere is more than this many radians from one of that many even starts.
+_COVER_GAP, _GLOBAL_STARTS = 0.125, 512
 # In radians: closer than a few millimetres counts as the same point.
 _SAME_POINT = 1e-9
+# At this slope the mean distance is within about as small a share of its least value.
+_FLAT = 1e-6
 
 
 def geometric_medians(places: DataFrame, key: str, weight: str) -> DataFrame:
@@ -56,12 +59,15 @@ def _solve_group(group: pd.DataFrame) -> pd.DataFrame:
     centre = shares @ places
     if np.linalg.norm(centre) > _SAME_POINT:
         starts.append(centre / np.linalg.norm(centre))
-    # Within an eighth of a turn of some point, the mean distance has a single valley.
-    one_valley = _arcs(places, starts[-1])[0].max() < np.pi / 4
-    if not one_valley:
-        starts.extend(_even_cover(_GLOBAL_STARTS))
-    promising = sorted(starts, key=mean_arc)[: 1 if one_valley else _DESCENTS]
-    best = min((_descend(places, shares, start) for start in promising), key=mean_arc)
+    best = _descend(places, shares, min(starts, key=mean_arc))
+
+    # Within an eighth of a turn of some point the mean distance has one valley. Beyond that it
+    # may have more, but only near starts that are almost as good: its slope never exceeds 1.
+    if _arcs(places, best)[0].max() >= np.pi / 4:
+        for start in sorted([*starts, *_even_cover(_GLOBAL_STARTS)], key=mean_arc)[:_DESCENTS]:
+            is_elsewhere = np.linalg.norm(start - best) > _COVER_GAP / 2
+            if is_elsewhere and mean_arc(start) < mean_arc(best) + _COVER_GAP:
+                best = min(best, _descend(places, shares, start), key=mean_arc)
     return pd.DataFrame([(group["key"].iloc[0], group["weight"].sum(), *best, mean_arc(best))])
 
 
@@ -72,7 +78,7 @@ def _descend(places: np.ndarray, shares: np.ndarray, point: np.ndarray) -> np.nd
         away = arcs > _SAME_POINT
         pull = shares[away] @ headings[away]
         slope = np.linalg.norm(pull) - shares[~away].sum()
-        if slope <= 1e-7:
+        if slope <= _FLAT:
             break
         heading = pull / np.linalg.norm(pull)
         step = slope / (shares[away] / arcs[away]).sum()

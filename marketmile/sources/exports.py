@@ -15,6 +15,18 @@ class Exports:
     A table is opened on first use, so a job needs only the files that it reads.
     """
 
+    customers: DataFrame
+    sellers: DataFrame
+    products: DataFrame
+    category_translation: DataFrame
+    geolocation: DataFrame
+    market_orders: DataFrame
+    order_items: DataFrame
+    order_payments: DataFrame
+    order_reviews: DataFrame
+    order_updates: DataFrame
+    csv_lines: DataFrame
+
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}

@@ -12,15 +12,17 @@ from tests.worked_example import TABLES
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Runs in a zone with daylight saving time, which must not affect any result."""
+    """Refuses any plan with a cartesian product, and runs in a zone with daylight saving time."""
     return build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
+            # Many short jobs finish sooner with more cached code and less optimising of it.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from itertools import product
 
 import pytest
 
@@ -58,3 +59,20 @@ def test_expression_gives_the_expected_values_and_keeps_null(spark, case):
     expected = {**expected, None: None}
     frame = spark.createDataFrame([(value,) for value in expected], "value string")
     assert dict(frame.select("value", expression("value")).collect()) == expected
+
+
+def test_every_short_line_splits_as_a_walk_through_its_characters_does(spark):
+    def walk(line):
+        fields, in_quotes = [""], False
+        for character in line:
+            in_quotes ^= character == '"'
+            if character == "," and not in_quotes:
+                fields.append("")
+            else:
+                fields[-1] += character
+        return [f[1:-1] if len(f) > 1 and f[0] == f[-1] == '"' else f for f in fields]
+
+    lines = ["".join(line) for length in range(7) for line in product('📦,"\n', repeat=length)]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = dict(frame.select("line", csv_fields.split_fields("line")).collect())
+    assert found == {line: walk(line) for line in lines}
