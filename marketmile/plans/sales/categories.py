@@ -30,6 +30,7 @@ def cube_sales(
     """
 
     def once_per(*columns: str) -> Column:
+        # All marks divide by the order alone, so that they share one shuffle.
         in_order = Window.partitionBy("order_id").orderBy(*columns or ["order_id"])
         key = F.struct("order_id", *columns)
         return ~F.lag(key).over(in_order).eqNullSafe(key)

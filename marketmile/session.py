@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose partitions all prove this small hashes them instead of sorting long ids.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches per state and month stay in a hash table rather than forcing a sort of all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Spark compresses its checkpoints, and removes those that nothing uses any more.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
