@@ -16,7 +16,7 @@ from marketmile.catalog import jobs
 from marketmile.plans.reports.batch import CLEANINGS, run_batch, run_staging, write_reports
 from marketmile.plans.reports.distance import ANCHOR_STATE
 from marketmile.session import build_session
-from marketmile.sources.csv_files import InputError
+from marketmile.sources.csv_files import InputError, find_csv_exports
 from marketmile.sources.jdbc import JdbcStore
 from marketmile.sources.stores import MissingTableError, ParquetStore, TableStore
 from marketmile.streaming.runtime import StreamRun
@@ -69,7 +69,7 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         spark,
         options.csv_dir,
         _store(spark, options),
-        paths=dict(options.path),
+        paths=_paths(spark, options),
         csv_options=dict(options.csv_option),
         cleaning=options.cleaning,
         distinct_units=options.distinct_units,
@@ -82,7 +82,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         spark,
         options.csv_dir,
         _store(spark, options),
-        paths=dict(options.path),
+        paths=_paths(spark, options),
         csv_options=dict(options.csv_option),
         cleaning=options.cleaning,
         diagnostics=ParquetStore(spark, options.diagnostics) if options.diagnostics else None,
@@ -113,6 +113,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.output)
 
 
+def _paths(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
+    if not options.find_by_header:
+        return dict(options.path)
+    return find_csv_exports(spark, options.csv_dir, **dict(options.csv_option)) | dict(options.path)
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
     if not options.store.startswith("jdbc:"):
         return ParquetStore(spark, options.store)
@@ -155,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (batch, stage):
         command.add_argument("csv_dir", help="the folder that holds <table>.csv")
         _add_pairs(command, "--path", "TABLE=PATH", "an input that lies elsewhere")
+        command.add_argument(
+            "--find-by-header", action="store_true", help="know the inputs by columns, not names"
+        )
         _add_pairs(command, "--csv-option", "KEY=VALUE", "an option of Spark's CSV source")
         command.add_argument("--cleaning", choices=CLEANINGS, default="standard")
     for command in (batch, stage, report):

@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from marketmile.concurrency import run_concurrently
 from marketmile.sources.exports import Exports
+from marketmile.sources.folders import Folder
 from marketmile.sources.schemas import (
     CUSTOMER_ZIP,
     EXPORTED_TABLES,
@@ -95,6 +96,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     return reader.csv(path).withColumns(casts).select(*schema.names)
 
 
+def find_csv_exports(spark: SparkSession, folder: str, **options) -> dict[str, str]:
+    """The paths of the exported tables among a folder's ``*.csv``, recognised by their headers."""
+    table_with = {frozenset(SCHEMAS[name].names): name for name in EXPORTED_TABLES}
+    paths: dict[str, str] = {}
+    for entry in Folder(spark, folder).names():
+        if not entry.endswith(".csv"):
+            continue
+        path = f"{folder}/{entry}"
+        header = read_csv_as_text(spark, path, **options).columns
+        table = table_with.get(frozenset(name.lower() for name in header))
+        if table in paths:
+            raise InputError(f"both {paths[table]} and {path} have the columns of {table}")
+        if table:
+            paths[table] = path
+    return paths
+
+
 def read_csv_exports(
     spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None, **options
 ) -> Exports:
@@ -103,9 +121,12 @@ def read_csv_exports(
     ``paths`` names tables that do not lie at their default place. One ``InputError`` lists every
     missing input and column. No report needs the reviews, so trouble with them is only logged.
     """
+    paths = dict(paths or {})
+    if unknown := sorted(paths.keys() - EXPORTED_TABLES):
+        raise InputError(f"no exported table is called {', '.join(unknown)}")
 
     def try_open(name: str) -> DataFrame | InputError:
-        path = (paths or {}).get(name, csv_path(folder, name))
+        path = paths.get(name, csv_path(folder, name))
         try:
             return read_csv(spark, path, SCHEMAS[name], **options)
         except InputError as error:
