@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
@@ -26,6 +26,8 @@ from marketmile.sources.schemas import (
 log = logging.getLogger(__name__)
 
 OPTIONAL_TABLES = ("order_reviews",)
+# A file up to this size is simply read by one task.
+LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
@@ -68,8 +70,13 @@ def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folde
 
 def read_csv_as_text(spark: SparkSession, path: str, **options) -> DataFrame:
     """The files' own columns, all as text unless ``inferSchema=True`` is among the options."""
+    return _reader(spark, path, options).csv(path)
+
+
+def read_csv_header(spark: SparkSession, path: str, **options) -> list[str]:
+    """The column names in the first file."""
     try:
-        return spark.read.options(**{**_READ_OPTIONS, **options}).csv(path)
+        return spark.read.options(**{**_READ_OPTIONS, **options}).csv(path).columns
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -80,10 +87,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     """The declared columns, found by their header names in any order and letter case.
 
     Empty text reads as null. A value of the wrong type, or a file whose header differs from the
-    first one's, fails the job instead of becoming null. One task reads each file, because a line
-    break may lie inside a value; where none does, ``multiLine=False`` lets Spark split the files.
+    first one's, fails the job instead of becoming null.
     """
-    header = read_csv_as_text(spark, path, **options).columns
+    header = read_csv_header(spark, path, **options)
     found = {name.lower() for name in header}
     missing = [name for name in schema.names if name.lower() not in found]
     if missing:
@@ -91,7 +97,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     late = [field for field in schema if isinstance(field.dataType, _CAST_AFTER_READING)]
     typed = {field.name.lower(): field for field in schema if field not in late}
     layout = StructType([typed.get(name.lower(), StructField(name, TEXT)) for name in header])
-    reader = spark.read.options(**{**_READ_OPTIONS, **options}).schema(layout)
+    reader = _reader(spark, path, options).schema(layout)
     casts = {field.name: _cast_or_fail(field) for field in late}
     return reader.csv(path).withColumns(casts).select(*schema.names)
 
@@ -104,7 +110,7 @@ def find_csv_exports(spark: SparkSession, folder: str, **options) -> dict[str, s
         if not entry.endswith(".csv"):
             continue
         path = f"{folder}/{entry}"
-        header = read_csv_as_text(spark, path, **options).columns
+        header = read_csv_header(spark, path, **options)
         table = table_with.get(frozenset(name.lower() for name in header))
         if table in paths:
             raise InputError(f"both {paths[table]} and {path} have the columns of {table}")
@@ -146,6 +152,21 @@ def read_csv_exports(
     return Exports(tables.__getitem__)
 
 
+def _reader(spark: SparkSession, path: str, options: Mapping) -> DataFrameReader:
+    """A reader that spreads large files over many tasks wherever that cannot cut a record.
+
+    Spark can either split a file or allow line breaks inside values. The first line of a record
+    with such a break has an odd number of quotes, so a plain scan of the lines tells which to do.
+    """
+    settings = {**_READ_OPTIONS, **options}
+    if {"multiLine", "quote", "escape", "encoding"}.isdisjoint(options):
+        files = spark.read.format("binaryFile").load(path)
+        if not files.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+            quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+            settings["multiLine"] = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.options(**settings)
+
+
 def _cast_or_fail(field: StructField) -> Column:
     text = F.col(field.name)
     complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)

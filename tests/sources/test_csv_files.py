@@ -5,10 +5,12 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketmile.sources import csv_files
 from marketmile.sources.csv_files import InputError, read_csv, read_csv_as_text, write_csv
 from marketmile.sources.schemas import DOUBLE, INT, MONEY, TEXT, TIME, schema_of
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 SELLER = schema_of(seller_id=TEXT, seller_zip_code_prefix=INT)
 
@@ -42,6 +44,19 @@ def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path, opti
     assert_rows(read_csv(spark, str(path), SELLER, **options), [("s1", 1037)])
 
 
+@pytest.mark.parametrize("odd_one, is_split", [('a,"b"', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, monkeypatch, odd_one, is_split
+):
+    rows = [(odd_one if number == 700 else "s", number) for number in range(1000)]
+    write_csv(spark.createDataFrame(rows, SELLER).coalesce(1), str(tmp_path / "out"))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_csv(spark, str(tmp_path / "out"), SELLER)
+        assert_rows(read, rows)
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_missing_files_and_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="no CSV file"):
         read_csv(spark, str(tmp_path / "absent.csv"), SELLER)
