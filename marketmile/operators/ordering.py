@@ -90,6 +90,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory. Here the
     values are sorted into slices, and the slices' counts say at which positions the middle lies.
+    Equal values are spread over slices by the rest of their rows, so keep an id among the columns.
+    Nulls are skipped, and a group that has nothing else is left out.
     """
     values = rows.select(
         *keys,

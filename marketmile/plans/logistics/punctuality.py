@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import percent
-from marketmile.functions.times import calendar_days_between, day_of, days_between, month_of
-from marketmile.operators.ordering import latest_per_key
+from marketmile.functions.times import (
+    calendar_days_between,
+    day_of,
+    days_between,
+    month_of,
+    seconds_between,
+)
+from marketmile.operators.ordering import exact_medians, latest_per_key
 from marketmile.plans.cleaning.orders import kept_orders, last_purchase_date
 from marketmile.sources.exports import read_exports
-from marketmile.sources.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
+from marketmile.sources.schemas import (
+    APPROVED_AT,
+    DELIVERED_AT,
+    ESTIMATED_AT,
+    HANDED_OVER_AT,
+    PURCHASED_AT,
+)
 
 LOW_SCORE = 2
 
@@ -41,6 +53,25 @@ def monthly_punctuality(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def median_step_hours(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state, the exact median hours that delivered orders spent in each step.
+
+    A step counts for an order if both its times are known and in sequence.
+    """
+
+    def hours(start: str, end: str) -> Column:
+        return F.when(F.col(end) >= F.col(start), seconds_between(start, end) / 3600)
+
+    steps = {
+        "approval_hours": hours(PURCHASED_AT, APPROVED_AT),
+        "handling_hours": hours(APPROVED_AT, HANDED_OVER_AT),
+        "transit_hours": hours(HANDED_OVER_AT, DELIVERED_AT),
+    }
+    timed = delivered_orders(orders).withColumns(steps).join(customers, "customer_id")
+    timed = timed.select("order_id", "customer_state", *steps)
+    return exact_medians(timed, ["customer_state"], list(steps))
+
+
 def daily_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Open orders per customer state and day, up to the last day on which anything was bought.
 
@@ -99,6 +130,12 @@ def late_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_punctuality(raw.market_orders, raw.customers)
 
 
+def order_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each state's delivery time goes: into approval, the seller's handling or transit."""
+    raw = read_exports(spark, data_dir)
+    return median_step_hours(raw.market_orders, raw.customers)
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each state's customers were waiting for at the end of each day."""
     raw = read_exports(spark, data_dir)

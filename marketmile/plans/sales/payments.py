@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import or_zero, percent, ratio, total
-from marketmile.operators.reshape import money_as_double
+from marketmile.operators.reshape import money_as_double, stack
 from marketmile.plans.cleaning.amounts import charged_items, distinct_payments, paid_per_order
 from marketmile.plans.cleaning.orders import kept_orders
 from marketmile.plans.cleaning.products import translate_products
 from marketmile.plans.cleaning.sellers import tidy_sellers
-from marketmile.plans.reports.revenue import CELL
+from marketmile.plans.reports.revenue import CELL, revenue_by_state_category
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import CATEGORY
 
@@ -47,6 +47,19 @@ def allocate_payments(
     )
 
 
+def compare_revenue(reported: DataFrame, allocated: DataFrame) -> DataFrame:
+    """Per seller state, the revenue of the reports, the allocated revenue, and their ratio."""
+    sums = (
+        stack([reported, allocated])
+        .groupBy("seller_state")
+        .agg(
+            total("total_revenue").alias("reported_revenue"),
+            total("allocated_revenue").alias("allocated_revenue"),
+        )
+    )
+    return sums.withColumn("factor", ratio("reported_revenue", "allocated_revenue"))
+
+
 def payment_mix(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Count, amount, share of the state and mean installments, per state and payment type."""
     states = kept_orders(orders).join(customers, "customer_id").select("order_id", "customer_state")
@@ -76,6 +89,12 @@ def allocated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor the revenue reports overstate what each state's sellers were paid."""
+    reported = revenue_by_state_category(spark, data_dir)
+    return compare_revenue(reported, allocated_revenue(spark, data_dir))
+
+
 def payment_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the customers of each state pay."""
     raw = read_exports(spark, data_dir)
