@@ -15,17 +15,23 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages whose parameters start ``spark, data_dir``."""
-    found = {}
-    for package in (plans, models, streaming):
-        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(member) and member.__module__ == entry.name:
-                    parameters = list(inspect.signature(member).parameters)
-                    if parameters[:2] == ["spark", "data_dir"] and _returns_rows(member):
-                        found[name] = member
-    return {name: job for name, job in found.items() if not name.startswith("_")}
-
-
-def _returns_rows(function: Callable) -> bool:
-    return function.__annotations__.get("return") == DataFrame.__name__
+    """Every public function ``(spark, data_dir, ...) -> DataFrame`` of the job packages."""
+    modules = [
+        importlib.import_module(entry.name)
+        for package in (plans, models, streaming)
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(member) and member.__module__ == module.__name__
+    }
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    returns_rows = signature.return_annotation in (DataFrame, DataFrame.__name__)
+    return returns_rows and list(signature.parameters)[:2] == ["spark", "data_dir"]
