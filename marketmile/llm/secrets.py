@@ -1,0 +1,207 @@
+"""Secrets in source code, configuration and the prose around them.
+
+A lexer reads the assignments of a text as pairs of a name and the literals and other names that
+make up its value. Constants are followed from name to name, and each literal is scored by the most
+sensitive name that it reaches. That finds ``k = "..."; db_password = k``, where no pattern around
+the literal could. Three plain patterns add the secrets that stand in no well-formed assignment.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmile.functions.numbers import ColumnOrName
+from marketmile.llm.corpus import read_table
+from marketmile.llm.spans import Span, masked_column, span_column, span_report
+
+BASE_KINDS = ("assign", "access", "hex")
+KINDS = (*BASE_KINDS, "literal", "propagated")
+MIN_SCORE = 0.5
+
+_KEYWORD_ASSIGNMENT = re.compile(
+    r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE,
+)
+_SHAPES = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
+
+# How sure a name that holds these words is to hold a secret.
+_SENSITIVE_WORDS = {
+    1.0: "password|passwd|passphrase|secret|(api|access|private|signing|encryption)_?key",
+    0.8: "token|pwd|credentials?|authorization|bearer",
+    0.5: "key|auth|pass|salt",
+}
+# Names that end like this describe a secret without holding it.
+_DESCRIPTION = re.compile("_(file|path|dir|url|uri|name|type|id|length|count|field|label|hint)_$")
+_PLACEHOLDER = re.compile(
+    r"(.)\1*$|[<\[{].*[>\]}]$|(none|null|nil|true|false|undefined|required|string)$"
+    r"|.*(example|change.?me|placeholder|redacted|your[_ -]|xxxx)",
+    re.IGNORECASE,
+)
+# A value longer than this is as plausible as it can get, so folding constants stops there.
+_TELLING_LENGTH = 200
+
+_NAME = r"[A-Za-z_][\w.-]*"
+_TARGET = re.compile(
+    rf"""(?<![\w.])(?<![\w.-]-)-{{0,2}}(?P<name>{_NAME})["']?\]?[ \t]*
+         (?: :[ \t]*(?:str|[Ss]tring|bytes)[ \t]*= | := | => | =(?!=) | :(?![:/]) )[ \t]*
+      | <(?P<tag>{_NAME})>(?=[^<\s]+</)""",
+    re.VERBOSE,
+)
+_TERM = re.compile(
+    r"""(?:\(\s*)?
+        (?: [bfru]{0,2}(?:\"{3}(?P<long>[\s\S]*?)\"{3}
+                        | "(?P<double>(?:[^"\\\n]|\\.)*)"
+                        | '(?P<single>(?:[^'\\\n]|\\.)*)'
+                        | `(?P<template>[^`]*)`)
+          | (?:(?:Bearer|Basic)[ ])?(?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])+)(?P<call>[(\[])?)
+    """,
+    re.VERBOSE,
+)
+_CONCATENATION = re.compile(r"""[ \t]*(?:\+|\.(?=[ \t]*["'$])|\\\n)\s*|[ \t]*(?=["'])""")
+_INTERPOLATION = re.compile(r"\$?\{([A-Za-z_]\w*)\}|(?<!\w)\$([A-Za-z_]\w*)")
+
+
+@dataclass
+class Assignment:
+    """A name, the bounds of the literals in its value, and the earlier assignments that it uses."""
+
+    name: str
+    value: str = ""
+    literals: list[tuple[int, int]] = field(default_factory=list)
+    sources: list[Assignment] = field(default_factory=list)
+    quoted: bool = False
+    inherited_score: float = 0.0
+
+    def add_literal(self, text: str, start: int, end: int) -> None:
+        """Append ``text[start:end]`` to the value."""
+        if end > start:
+            self.literals.append((start, end))
+            self.value = (self.value + text[start:end])[:_TELLING_LENGTH]
+
+    def add_constant(self, source: Assignment) -> None:
+        """Append the value of an earlier assignment."""
+        self.sources.append(source)
+        self.value = (self.value + source.value)[:_TELLING_LENGTH]
+        self.quoted |= source.quoted
+
+    def score(self) -> float:
+        """From 0 to 1: how sensitive the name is, times how much the value looks like a secret."""
+        name = re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d]+", "_", f"_{self.name}_").lower()
+        levels = [level for level, cue in _SENSITIVE_WORDS.items() if re.search(f"_({cue})_", name)]
+        if not levels or _DESCRIPTION.search(name):
+            return 0.0
+        if len(self.value) < 4 or _PLACEHOLDER.match(self.value):
+            return 0.0
+        mixed = bool(re.search(r"\d|[a-z][A-Z]|\w[!#%*@^~]+\w", self.value))
+        plausibility = 0.35 * self.quoted + 0.4 * mixed + 0.4 * min(len(self.value) / 16, 1)
+        return max(levels) * min(plausibility, 1.0)
+
+
+def assignments(text: str) -> list[Assignment]:
+    """The assignments of program code, JSON, YAML, INI, XML, shell and URL syntax, in order.
+
+    Those inside a string are read as well, as in ``dsn = "host=db;pwd=..."``.
+    """
+    return list(_read_assignments(text, 0, len(text), {}))
+
+
+def _read_assignments(
+    text: str, at: int, end: int, constants: dict[str, Assignment]
+) -> Iterator[Assignment]:
+    while target := _TARGET.search(text, at, end):
+        assignment, at = Assignment(target["name"] or target["tag"]), target.end()
+        while term := _TERM.match(text, at, end):
+            at = term.end()
+            if term["call"]:
+                break
+            bounds = term.span(term.lastgroup)
+            if term["bare"] in constants:
+                assignment.add_constant(constants[term["bare"]])
+            elif term["bare"] and term["bare"].endswith(":"):
+                at = bounds[0]
+                break
+            else:
+                _read_value(text, *bounds, assignment, constants)
+            if not term["bare"]:
+                assignment.quoted = True
+                yield from _read_assignments(text, *bounds, constants)
+            if not (joint := _CONCATENATION.match(text, at, end)):
+                break
+            at = joint.end()
+        constants[assignment.name] = assignment
+        yield assignment
+
+
+def _read_value(
+    text: str, at: int, end: int, assignment: Assignment, constants: dict[str, Assignment]
+) -> None:
+    for reference in _INTERPOLATION.finditer(text, at, end):
+        assignment.add_literal(text, at, reference.start())
+        if source := constants.get(reference[1] or reference[2]):
+            assignment.add_constant(source)
+        at = reference.end()
+    assignment.add_literal(text, at, end)
+
+
+def _scored_literals(text: str, min_score: float) -> Iterator[Span]:
+    # Sources come before their users, so one backward pass carries scores through any chain.
+    for assignment in reversed(assignments(text)):
+        own = assignment.score()
+        score = max(own, assignment.inherited_score)
+        for source in assignment.sources:
+            source.inherited_score = max(source.inherited_score, score)
+        if score >= min_score:
+            kind = "literal" if own >= min_score else "propagated"
+            yield from (Span(kind, *bounds) for bounds in assignment.literals)
+
+
+def find_secrets(text: str, min_score: float = MIN_SCORE, values_only: bool = False) -> list[Span]:
+    """The secrets of a text, by start and then by kind.
+
+    An ``assign`` span runs from its keyword to the end of its value, unless ``values_only``. A
+    literal that is exactly such a value is not listed a second time.
+    """
+    spans = [
+        Span(kind, *found.span()) for kind, shape in _SHAPES.items() for found in shape.finditer(text)
+    ]
+    if "=" in text or ":" in text or "</" in text:
+        keyed = [found for found in _KEYWORD_ASSIGNMENT.finditer(text) if len(found[1]) >= 8]
+        spans += [Span("assign", *found.span(1 if values_only else 0)) for found in keyed]
+        listed = {found.span(1) for found in keyed}
+        spans += [s for s in _scored_literals(text, min_score) if (s.start, s.end) not in listed]
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+
+
+def secret_spans(text: ColumnOrName, min_score: float = MIN_SCORE) -> Column:
+    """The ``(kind, start, end)`` of all secrets in a text; none if it is null or empty."""
+    return span_column(partial(find_secrets, min_score=min_score), text)
+
+
+def mask_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Every row, with ``[SECRET]`` for each secret value in its ``text``.
+
+    Null and clean texts stay as they are. ``n_chars``, if there is such a column, follows the text.
+    """
+
+    def values(text: str) -> list[Span]:
+        return [span._replace(kind="secret") for span in find_secrets(text, min_score, True)]
+
+    masked = masked_column(values, "text")
+    changes = {"text": masked}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.when(masked != docs["text"], F.length(masked)).otherwise(docs.n_chars)
+    return docs.withColumns(changes)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: counts of the three plain patterns, and all spans.
+
+    Every input row gives one row, whatever its id and however long its text.
+    """
+    return span_report(read_table(spark, data_dir, "documents"), secret_spans("text"), BASE_KINDS)
