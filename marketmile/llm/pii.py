@@ -52,10 +52,9 @@ def _around(left: str, right: str, least_left: int = 0) -> Parser:
     rest = re.compile(right)
 
     def parse(text: str, start: int, end: int, floor: int) -> Bounds | None:
-        if not (found := rest.match(text, end)):
-            return None
         first = _run_start(text, start, floor, left)
-        return (first, found.end()) if start - first >= least_left else None
+        found = rest.match(text, end) if start - first >= least_left else None
+        return found and (first, found.end())
 
     return parse
 
