@@ -32,14 +32,14 @@ _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f
 
 # How sure a name that holds these words is to hold a secret.
 _SENSITIVE_WORDS = {
-    1.0: "password|passwd|passphrase|secret|(api|access|private|signing|encryption)_?key",
-    0.8: "token|pwd|credentials?|authorization|bearer",
+    1.0: "password|passwd|pwd|passphrase|secret|(api|access|private|signing|encryption)_?key",
+    0.8: "token|credentials?|authorization|bearer",
     0.5: "key|auth|pass|salt",
 }
 # Names that end like this describe a secret without holding it.
 _DESCRIPTION = re.compile("_(file|path|dir|url|uri|name|type|id|length|count|field|label|hint)_$")
 _PLACEHOLDER = re.compile(
-    r"(.)\1*$|[<\[{].*[>\]}]$|(none|null|nil|true|false|undefined|required|string)$"
+    r"(.)\1*$|[<\[{].*[>\]}]$|[~.]?/[a-z]+/|(none|null|nil|true|false|undefined|required|string)$"
     r"|.*(example|change.?me|placeholder|redacted|your[_ -]|xxxx)",
     re.IGNORECASE,
 )
@@ -114,28 +114,34 @@ def assignments(text: str) -> list[Assignment]:
 def _read_assignments(
     text: str, at: int, end: int, constants: dict[str, Assignment]
 ) -> Iterator[Assignment]:
+    reread_until = at
     while target := _TARGET.search(text, at, end):
         assignment, at = Assignment(target["name"] or target["tag"]), target.end()
-        while term := _TERM.match(text, at, end):
-            at = term.end()
-            if term["call"]:
-                break
-            bounds = term.span(term.lastgroup)
+        terms = list(_terms(text, at, end))
+        for term in terms:
+            bounds, at = term.span(term.lastgroup), term.end()
             if term["bare"] in constants:
                 assignment.add_constant(constants[term["bare"]])
-            elif term["bare"] and term["bare"].endswith(":"):
-                at = bounds[0]
-                break
-            else:
+            elif not term["call"]:
                 _read_value(text, *bounds, assignment, constants)
             if not term["bare"]:
                 assignment.quoted = True
                 yield from _read_assignments(text, *bounds, constants)
-            if not (joint := _CONCATENATION.match(text, at, end)):
-                break
-            at = joint.end()
         constants[assignment.name] = assignment
         yield assignment
+        # An unquoted value may begin an assignment itself, as in "note: pwd = ...". It is read once
+        # more, and only once, which keeps the time linear.
+        if terms and terms[-1]["bare"] and at > reread_until:
+            at, reread_until = terms[-1].start(), at
+
+
+def _terms(text: str, at: int, end: int) -> Iterator[re.Match]:
+    """The literals and names that are joined into one value. A function call ends it."""
+    while term := _TERM.match(text, at, end):
+        yield term
+        if term["call"] or not (joint := _CONCATENATION.match(text, term.end(), end)):
+            return
+        at = joint.end()
 
 
 def _read_value(

@@ -1,0 +1,104 @@
+"""Secret scans. Every password, key and token here is made up for the test."""
+
+import random
+import re
+from hashlib import sha256
+
+import pytest
+
+from marketmile.llm.secrets import BASE_KINDS, find_secrets, mask_secrets, secret_report
+from tests.llm.samples import ODD_ROWS, documents, numbered, prose, sample_rows, write_corpus
+from tests.support import assert_rows
+
+
+def by_patterns(text):
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
+    patterns = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    spans = [
+        (kind, *found.span())
+        for kind, pattern, group, least in patterns
+        for found in re.finditer(pattern, text or "")
+        if len(found[group]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def added(text):
+    spans = [span for span in find_secrets(text) if span.kind not in BASE_KINDS]
+    return [(kind, text[start:end]) for kind, start, end in spans]
+
+
+def test_base_spans_are_those_of_the_patterns():
+    chance = random.Random(1)
+    pieces = [*"==::\"' \n+é(${}<>", "Token", "api_key", "\u017fecret", "AKIA", "A1B2C3", "0f" * 8]
+    for _ in range(20_000):
+        text = "".join(chance.choices(pieces, k=chance.randint(0, 20)))
+        spans = find_secrets(text)
+        assert [span for span in spans if span.kind in BASE_KINDS] == by_patterns(text), text
+        assert all(0 <= start < end <= len(text) for _, start, end in spans)
+
+
+@pytest.mark.parametrize(
+    "text, value",
+    [
+        ('db_password: str = "blue horse! 7"', "blue horse! 7"),
+        ('{"clientSecret": "a#b#c#d#e#"}', "a#b#c#d#e#"),
+        ("db:\n  pwd: Zx81!kq0\n", "Zx81!kq0"),
+        ("export SIGNING_KEY=k3yk3yk3y", "k3yk3yk3y"),
+        ("config['passphrase'] => 'open sesame'", "open sesame"),
+        ("<password>tr0ub4dor</password>", "tr0ub4dor"),
+        ('dsn = "host=db;Pwd=s3cr3t-x;port=1"', "s3cr3t-x"),
+        ("run --access-key=Ab12Cd34 --verbose", "Ab12Cd34"),
+        ("Authorization: Bearer abc123def456", "abc123def456"),
+        ('private_key = """line 1\nline 2"""', "line 1\nline 2"),
+        ("url = https://example.org/a?pwd=Qw12Er34&x=1", "Qw12Er34"),
+        ("Note: pwd = Qw12Er34", "Qw12Er34"),
+    ],
+)
+def test_literals_of_sensitive_names(text, value):
+    assert added(text) == [("literal", value)]
+
+
+def test_constants_are_followed_through_names_sums_and_templates():
+    text = 'a = "Zq81"\nother = "Pp77Qq88"\nb = a + "kT04"\nc = f"{b}-9x"\ndb_password = c'
+    assert added(text) == [("propagated", "Zq81"), ("propagated", "kT04"), ("propagated", "-9x")]
+    assert added("K=old1old1\nK=new2new2\nDB_PWD=${K}") == [("propagated", "new2new2")]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'password_file = "/run/db.1"; monkey = "Ab12Cd34Ef56Gh78"; pwd = "<yours>"',
+        'pwd = os.environ["DB_PWD1"]; auth = read_key2(); passphrase = "${UNSET}"; pwd == "a1b2c3d4"',
+        "The secret: never give up. The key: patience.",
+        "a = 'x'\n" + "a = a + a\n" * 3000 + "b" * 50_000 + " x=" * 20_000 + "a:" * 20_000,
+    ],
+    ids=range(4),
+)
+def test_harmless_assignments_are_left_alone(text):
+    assert added(text) == []
+
+
+def test_report_covers_odd_rows_and_whole_texts(spark, sample, tmp_path):
+    last = prose(2, 30_000) + " \U0001f600 AKIA" + "TEST" * 4
+    rows = ODD_ROWS + sample_rows(sample, 300) + numbered([last])
+    expected = []
+    for doc_id, text, _ in rows:
+        spans = by_patterns(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
+        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
+    assert_rows(secret_report(spark, write_corpus(tmp_path, rows)), expected)
+
+
+def test_no_documents(spark, tmp_path):
+    assert secret_report(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+def test_masking_changes_only_the_secret_values(spark):
+    leaking, masked = f'é token = "{"ab12" * 10}" ok', 'é token = "[SECRET]" ok'
+    expected = documents(spark, ODD_ROWS + numbered([masked]))
+    actual = mask_secrets(documents(spark, ODD_ROWS + numbered([leaking])))
+    assert actual.dtypes == expected.dtypes
+    assert_rows(actual, expected.collect())
+    assert find_secrets(masked) == []
