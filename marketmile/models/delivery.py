@@ -1,8 +1,9 @@
 """At purchase: how long an order will take, and whether it will miss its estimate.
 
 A ridge regression on the logarithm of the days uses the farthest seller's distance, the slowest
-seller's past handling time, the promised days and the customer's state. The risk of being late is
-a logistic curve over how close that prediction comes to the promise.
+seller's past handling time and the promised days. Each customer state adds what that leaves
+unexplained there. The risk of being late is a logistic curve over how close the prediction comes to
+the promise.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from marketmile.functions.numbers import log_size, or_zero, total
 from marketmile.functions.times import day_of, days_between
 from marketmile.models import TRAINING_END
 from marketmile.operators.joins import lookup_table, splittable_join
-from marketmile.operators.reshape import stack
 from marketmile.plans.cleaning.geolocation import zip_positions
 from marketmile.plans.logistics.punctuality import delay_days, delivered_orders
 from marketmile.sources.exports import Exports, read_exports
@@ -36,10 +36,9 @@ from marketmile.sources.schemas import (
 from marketmile.sources.scratch import checkpoint
 
 RIDGE_PENALTY = 0.001
-# The states with the most orders get a term of their own; any others share the intercept.
-STATE_TERMS = 64
-# A seller's record is diluted with this many average orders, so that a short one says little.
-SELLER_PRIOR_ORDERS = 5
+# A seller's or a state's record is diluted with this many average orders, so that a short one says
+# little.
+PRIOR_ORDERS = 5
 
 
 def order_features(raw: Exports, training_end: date = TRAINING_END) -> DataFrame:
@@ -55,36 +54,38 @@ def order_features(raw: Exports, training_end: date = TRAINING_END) -> DataFrame
     }
     handling = F.when(is_training, log_size(days_between(PURCHASED_AT, HANDED_OVER_AT)))
     orders = delivered_orders(raw.market_orders).withColumns({**per_order, "handling": handling})
-    # Each order gets a row without a seller, so that an inner join keeps those that have no items.
-    # An outer join would too, but could not split an order that has very many.
-    senders = raw.order_items.select("order_id", "seller_id").distinct()
-    shipments = checkpoint(
+    orders = checkpoint(
         orders.join(raw.customers, "customer_id", "left")
-        .join(stack([senders, orders.select("order_id")]), "order_id")
-        .join(raw.sellers, "seller_id", "left")
         .join(positions.toDF(CUSTOMER_ZIP, "lat", "lng"), CUSTOMER_ZIP, "left")
+        .select("order_id", "customer_state", *per_order, "handling", "lat", "lng")
+    )
+    senders = raw.order_items.select("order_id", "seller_id").dropna().distinct()
+    shipments = checkpoint(
+        splittable_join(senders, orders, "order_id")
+        .join(raw.sellers, "seller_id", "left")
         .join(positions.toDF(SELLER_ZIP, "seller_lat", "seller_lng"), SELLER_ZIP, "left")
         .withColumn("km", great_circle_km("lat", "lng", "seller_lat", "seller_lng"))
-        .select("order_id", "customer_state", *per_order, "seller_id", "handling", "km")
+        .select("order_id", "seller_id", "handling", "km")
     )
-    return checkpoint(
+    slowest = (
         _with_seller_slowness(shipments)
-        .groupBy("order_id", "customer_state", *per_order)
+        .groupBy("order_id")
         .agg(F.max("km").alias("km"), F.max("slowness").alias("slowness"))
     )
+    return checkpoint(orders.drop("handling", "lat", "lng").join(slowest, "order_id", "left"))
 
 
 def predict_days(features: DataFrame) -> DataFrame:
     """Actual and predicted days of the orders that were held out of training."""
-    days = F.greatest(F.expm1(_fit_log_days(features)), F.lit(0.0))
-    scored = features.where(~F.col("is_training"))
+    days = F.greatest(F.expm1("log_days"), F.lit(0.0))
+    scored = _with_log_days(features).where(~F.col("is_training"))
     return scored.select("order_id", "actual_days", days.alias("predicted_days"))
 
 
 def predict_lateness(features: DataFrame) -> DataFrame:
     """Outcome and risk of the held-out orders that have an estimated date."""
-    promised = features.where(F.isnotnull("is_late"))
-    overrun = _fit_log_days(promised) - log_size("promised_days")
+    promised = _with_log_days(features.where(F.isnotnull("is_late")))
+    overrun = F.col("log_days") - log_size("promised_days")
     training = promised.where("is_training")
     log_odds = overrun
     if training.select("is_late").distinct().count() == 2:
@@ -104,17 +105,15 @@ def _with_seller_slowness(shipments: DataFrame) -> DataFrame:
     )
     others_excess = F.col("excess_sum") - or_zero("excess")
     others = F.col("orders") - F.isnotnull("excess").cast("int")
-    slowness = others_excess / (others + SELLER_PRIOR_ORDERS)
+    slowness = others_excess / (others + PRIOR_ORDERS)
     return splittable_join(shipments, records, "seller_id", "left").withColumn("slowness", slowness)
 
 
-def _fit_log_days(features: DataFrame) -> Column:
-    """The fitted ln(1 + days) as an expression; with nothing to learn from, the promise."""
-    training = features.where("is_training")
-    by_size = training.groupBy("customer_state").count().orderBy(F.desc("count"), "customer_state")
-    states = [row.customer_state for row in by_size.take(STATE_TERMS)]
-    if not states:
-        return or_zero(log_size("promised_days"))
+def _with_log_days(features: DataFrame) -> DataFrame:
+    """Add ``log_days``, the fitted ln(1 + days); with nothing to learn from, the promise."""
+    training, actual = features.where("is_training"), log_size("actual_days")
+    if training.isEmpty():
+        return features.withColumn("log_days", or_zero(log_size("promised_days")))
     terms = [
         F.sqrt("km"),
         log_size("km"),
@@ -122,10 +121,16 @@ def _fit_log_days(features: DataFrame) -> Column:
         log_size("promised_days"),
         F.isnull("promised_days"),
         F.col("slowness"),
-        *(F.col("customer_state").eqNullSafe(state) for state in states),
     ]
     ridge = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
-    return _fit_linear(ridge, training, terms, log_size("actual_days"))
+    general = _fit_linear(ridge, training, terms, actual)
+
+    # Inside a struct, the null state joins like any other.
+    state = F.struct("customer_state").alias("state")
+    effect = F.sum(actual - general) / (F.count("*") + PRIOR_ORDERS)
+    effects = lookup_table(training.groupBy(state).agg(effect.alias("effect")))
+    placed = splittable_join(features.select("*", state), effects, "state", "left")
+    return placed.withColumn("log_days", general + or_zero("effect"))
 
 
 def _fit_linear(

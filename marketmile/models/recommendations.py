@@ -1,14 +1,15 @@
 """Products to offer each buyer next, by item-to-item collaborative filtering.
 
-Two products are related when buyers buy one shortly after the other. That takes a few links per
-purchase, where relating all products of a buyer would take their square, and it predicts as well.
+The model is a Markov chain over products, which runs both ways: every step from one of a buyer's
+purchases to the next is counted. That is one link per purchase, where relating all products of a
+buyer would take their square. A product scores by the likeliest step to it from anything owned.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmile.functions.times import day_of
@@ -21,11 +22,9 @@ from marketmile.sources.schemas import BUYER, PURCHASED_AT
 from marketmile.sources.scratch import checkpoint
 
 LIST_LENGTH = 10
-# The model: how many later purchases a purchase links to, and the neighbours a product keeps.
-CONTEXT_PURCHASES = 3
-NEIGHBOURS = 10
-# A longer history is dealt into strands of about this length, so that no task holds all of it.
-STRAND_PURCHASES = 10_000
+# A product's steps are diluted with this many more, so that a rarely bought one says little.
+PRIOR_STEPS = 10
+_NUMBERS_PER_ARRAY = 10_000
 
 
 def first_purchases(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,34 +41,31 @@ def first_purchases(items: DataFrame, orders: DataFrame, customers: DataFrame) -
 def recommend(purchases: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The best products that each buyer does not have: related ones first, then popular ones.
 
-    A buyer of n products is offered the n + ``length`` most popular besides the related ones, so
-    a list is short only if the buyer has bought nearly everything.
+    A buyer of n products can own at most n entries of a ranking. Its first n + ``length`` therefore
+    hold all that it can add to the list, and no later entry needs to be looked at.
     """
     purchases = checkpoint(purchases)
-    histories = purchases.groupBy(BUYER).agg(
-        F.count("*").alias("owned"), F.ceil(F.count("*") / STRAND_PURCHASES).alias("strands")
-    )
+    histories = purchases.groupBy(BUYER).agg((F.count("*") + length).alias("depth"))
     popularity = lookup_table(_popularity_ranks(purchases))
     # From here on a product goes by its rank, which is compact and settles ties.
-    ranked = checkpoint(
-        splittable_join(purchases.join(popularity, "product_id"), histories, BUYER).select(
-            BUYER, "rank", "bought_at", (F.col("rank") % F.col("strands")).alias("strand")
-        )
-    )
+    ranked = checkpoint(purchases.join(popularity, "product_id").drop("product_id"))
 
-    related = splittable_join(ranked, _neighbours(ranked), "rank")
-    strand_starts = histories.withColumn("start", F.explode(F.sequence(F.lit(1), "strands")))
-    popular = F.explode(F.sequence("start", F.col("owned") + length, "strands"))
+    steps = _steps(ranked)
+    widths = steps.groupBy("rank").agg(F.count("*").alias("width"))
+    origins = splittable_join(splittable_join(ranked, histories, BUYER), widths, "rank")
+    related = splittable_join(
+        _numbered_to(origins, F.least("depth", "width"), "place"), steps, ["rank", "place"]
+    )
     offers = stack(
         [
             related.select(BUYER, F.col("neighbour").alias("rank"), "score"),
-            strand_starts.select(BUYER, popular.alias("rank"), F.lit(0).alias("score")),
+            _numbered_to(histories, F.col("depth"), "rank").select(BUYER, "rank"),
             ranked.select(BUYER, "rank", F.lit(True).alias("is_owned")),
         ]
     )
     candidates = (
         offers.groupBy(BUYER, "rank")
-        .agg(F.sum("score").alias("score"), F.count("is_owned").alias("owned"))
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     best = top_per_group(candidates, [BUYER], [F.desc("score"), "rank"], length, "position")
@@ -82,24 +78,28 @@ def _popularity_ranks(purchases: DataFrame) -> DataFrame:
     return scan_slices(in_order, running_sums={"rank": F.lit(1)}).select("product_id", "rank")
 
 
-def _neighbours(ranked: DataFrame) -> DataFrame:
-    """Each product's most linked products, scored by their share of those links.
-
-    Scores are whole billionths, so that their sums and ties do not depend on the order of adding.
-    """
-    timeline = Window.partitionBy(BUYER, "strand").orderBy("bought_at", "rank")
-    steps = [step for step in range(-CONTEXT_PURCHASES, CONTEXT_PURCHASES + 1) if step != 0]
-    around = F.array(*(F.lead("rank", step).over(timeline) for step in steps))
-    links = (
-        ranked.withColumn("around", around)
-        .select("rank", F.explode("around").alias("neighbour"))
-        .where(F.isnotnull("neighbour"))
-        .groupBy("rank", "neighbour")
-        .count()
-    )
-    closest = top_per_group(links, ["rank"], [F.desc("count"), "neighbour"], NEIGHBOURS, "place")
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("rank"))
-    return closest.select("rank", "neighbour", F.ceil(1e9 * share).alias("score"))
+def _steps(ranked: DataFrame) -> DataFrame:
+    """Every ``neighbour`` that a product leads to, with the step's ``score`` and its ``place``."""
+    # Products bought together are shuffled anew for each buyer, so any two of them can be linked.
+    timeline = sort_into_slices(ranked, BUYER, "bought_at", F.xxhash64(BUYER, "rank"), "rank")
+    taken = scan_slices(timeline, [BUYER], previous={"neighbour": F.col("rank")})
+    both_ways = F.stack(F.lit(2), "rank", "neighbour", "neighbour", "rank")
+    links = taken.where(F.isnotnull("neighbour")).select(both_ways).toDF("rank", "neighbour")
+
+    counts = links.groupBy("rank", "neighbour").count()
+    in_order = sort_into_slices(counts, "rank", F.desc("count"), "neighbour")
+    placed = scan_slices(in_order, ["rank"], running_sums={"place": F.lit(1)})
+    totals = in_order.groupBy("rank").agg(F.sum("count").alias("all_steps"))
+    score = (F.col("count") / (F.col("all_steps") + PRIOR_STEPS)).alias("score")
+    scored = splittable_join(placed, totals, "rank")
+    return checkpoint(scored.select("rank", "neighbour", "place", score))
+
+
+def _numbered_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Each row once for every number from 1 to ``last``, without building a long array."""
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(_NUMBERS_PER_ARRAY)))
+    numbers = F.explode(F.sequence(name, F.least(F.col(name) + _NUMBERS_PER_ARRAY - 1, last)))
+    return rows.withColumn(name, firsts).withColumn(name, numbers)
 
 
 def product_recommendations(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +10,9 @@ from marketmile.sources.scratch import checkpoint
 
 TITLE, MESSAGE = "review_comment_title", "review_comment_message"
 
-# Models know this many of the commonest words, which bounds their size. All text is read.
-VOCABULARY_SIZE = 1 << 17
-
 
 def review_words(reviews: DataFrame, *columns: str) -> DataFrame:
     """Each distinct review with the chosen columns and the distinct ``words`` of its two texts."""
     distinct = reviews.select("review_id", "order_id", *columns, TITLE, MESSAGE).distinct()
     used = F.array_distinct(words(F.concat_ws(" ", TITLE, MESSAGE)))
     return checkpoint(distinct.withColumn("words", used).drop(TITLE, MESSAGE))
-
-
-def fit_vocabulary(texts: DataFrame, min_reviews: int = 1) -> CountVectorizerModel:
-    """A model that turns ``words`` into ``features``. Its vocabulary has the commonest first."""
-    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min_reviews)
-    return counter.setInputCol("words").setOutputCol("features").fit(texts)

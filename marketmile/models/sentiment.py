@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmile.functions.numbers import total
 from marketmile.functions.times import day_of
 from marketmile.models import TRAINING_END
-from marketmile.models.review_text import MESSAGE, fit_vocabulary, review_words
+from marketmile.models.review_text import MESSAGE, review_words
+from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.sources.exports import read_exports
 
 NEGATIVE_SCORES, POSITIVE_SCORES = (1, 2), (4, 5)
@@ -26,18 +27,34 @@ def score_sentiment(reviews: DataFrame, training_end: date = TRAINING_END) -> Da
         "is_training": day_of("review_creation_date") < F.lit(training_end),
     }
     texts = review_words(decided.withColumns(flags), *flags)
-    training = texts.where("is_training").withColumn("label", F.col("is_negative").cast("double"))
-    scored = texts.where(~F.col("is_training"))
-
-    base_rate, word_count = training.agg(F.avg("label"), F.sum(F.size("words"))).first()
-    if word_count and 0 < base_rate < 1:
-        counter = fit_vocabulary(training)
-        model = NaiveBayes().fit(counter.transform(training))
-        scored = model.transform(counter.transform(scored))
-        risk = vector_to_array("probability")[1]
-    else:
+    training, scored = texts.where("is_training"), texts.where(~F.col("is_training"))
+    review = ("review_id", "order_id", "is_negative")
+
+    base_rate = training.agg(F.avg(F.col("is_negative").cast("int"))).first()[0]
+    if base_rate in (None, 0, 1):
         risk = F.lit(0.5 if base_rate is None else base_rate)
-    return scored.select("review_id", "order_id", "is_negative", risk.alias("negative_risk"))
+        return scored.select(*review, risk.alias("negative_risk"))
+    used = scored.select(*review, F.explode_outer("words").alias("word"))
+    log_odds = math.log(base_rate / (1 - base_rate)) + total("evidence")
+    return (
+        splittable_join(used, _word_evidence(training), "word", "left")
+        .groupBy(*review)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("negative_risk"))
+    )
+
+
+def _word_evidence(training: DataFrame) -> DataFrame:
+    """For every word, the log of how much likelier negative reviews are to use it."""
+    used = training.select("is_negative", F.explode("words").alias("word"))
+    counts = lookup_table(
+        used.groupBy("word").agg(
+            (F.count_if("is_negative") + 1).alias("negative"),
+            (F.count_if(~F.col("is_negative")) + 1).alias("positive"),
+        )
+    )
+    balance = counts.agg(F.sum("positive") / F.sum("negative")).scalar()
+    evidence = F.log(F.col("negative") / F.col("positive") * balance)
+    return counts.select("word", evidence.alias("evidence"))
 
 
 def review_sentiment_model(

@@ -2,67 +2,88 @@
 
 Reviews are short, so each is taken to have one topic: the model is a mixture of word
 distributions. Fitting it from a random start takes dozens of passes and often ends badly. Here
-groups of correlated words give the start, and a few passes of assigning and refitting finish it.
+groups of correlated words give the start, and passes of assigning and refitting finish it. Words
+are hashed, so the model has a fixed size and yet every word counts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import Normalizer, VectorSlicer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmile.models.review_text import MESSAGE, TITLE, fit_vocabulary, review_words
+from marketmile.models.review_text import MESSAGE, TITLE, review_words
+from marketmile.operators.joins import lookup_table
+from marketmile.operators.ordering import top_per_group
 from marketmile.sources.exports import read_exports
+from marketmile.sources.scratch import checkpoint
 
 TOPICS = 6
 LEADING_WORDS = 8
-REFITS = 3
-# The start comes from the correlations among this many of the commonest words.
-SEED_WORDS = 256
+WORD_HASHES = 1 << 18
+# The start comes from the correlations among this many coarser hashes.
+SEED_HASHES = 512
+# The fit has converged when a pass moves no more than this share of the reviews to another topic.
+SETTLED_SHARE = 0.01
+# Most hashes stand for no word, so each gets only a small count in advance.
+_SMOOTHING = 0.001
 
 
 def assign_topics(reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each review that has words, with its main topic, its chance, and that topic's leading words.
 
     Topics are numbered from 1, and there are fewer than asked if some attract no review. All three
-    values are null if the reviews share too few words to have topics.
+    values are null if no two reviews share a word.
     """
     texts = review_words(reviews.where(F.isnotnull(TITLE) | F.isnotnull(MESSAGE)))
     texts = texts.where(F.size("words") > 0)
-    counter = fit_vocabulary(texts, min_reviews=2) if len(texts.take(2)) == 2 else None
-    vocabulary = counter.vocabulary if counter else []
-    if len(vocabulary) < 2:
-        return _with_main_topic(texts, F.lit(None).cast("array<double>"), [""])
-
-    bags = counter.transform(texts)
-    model = NaiveBayes().fit(_seed_documents(bags, len(vocabulary), topics, seed))
-    for _ in range(REFITS):
+    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    if uses.where(F.col("count") > 1).isEmpty():
+        untold = _with_main_topic(texts, F.lit(None).cast("array<double>"))
+        return untold.drop("words").withColumn("topic_words", F.lit(None).cast("string"))
+
+    bags = texts
+    for name, size in (("coarse", SEED_HASHES), ("features", WORD_HASHES)):
+        bags = HashingTF(numFeatures=size, inputCol="words", outputCol=name).transform(bags)
+    model = NaiveBayes(featuresCol="coarse").fit(_seed_documents(bags, topics, seed))
+    # Each pass raises the likelihood of the assignment, so this ends.
+    moved = 1.0
+    while moved > SETTLED_SHARE:
         assigned = model.transform(bags).select("features", F.col("prediction").alias("label"))
-        model = NaiveBayes().fit(assigned)
-    chances = vector_to_array("probability")
-    return _with_main_topic(model.transform(bags), chances, _leading_words(model, vocabulary))
+        assigned, kept = _without_empty_topics(checkpoint(assigned))
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(assigned)
+        has_moved = (F.col("prediction") != F.col("label")).cast("int")
+        moved = model.transform(assigned).agg(F.avg(has_moved)).first()[0] if kept > 1 else 0
 
+    told = checkpoint(_with_main_topic(model.transform(bags), vector_to_array("probability")))
+    described = told.join(lookup_table(_leading_words(told)), "topic")
+    return described.select("review_id", "order_id", "topic", "topic_probability", "topic_words")
 
-def _seed_documents(bags: DataFrame, vocabulary_size: int, topics: int, seed: int) -> DataFrame:
+
+def _without_empty_topics(assigned: DataFrame) -> tuple[DataFrame, int]:
+    """The labels numbered without gaps, as a fitted model numbers them, and how many there are."""
+    labels = sorted(row.label for row in assigned.select("label").distinct().collect())
+    number = F.array_position(F.lit(labels), F.col("label")) - 1
+    return assigned.withColumn("label", number.cast("double")), len(labels)
+
+
+def _seed_documents(bags: DataFrame, topics: int, seed: int) -> DataFrame:
     """One made-up document per topic, heavy in a group of words that tend to occur together."""
-    common = min(SEED_WORDS, vocabulary_size)
-    slicer = VectorSlicer(inputCol="features", outputCol="common", indices=list(range(common)))
     # At unit length, a very long review does not make all words look related.
-    scaled = Normalizer(inputCol="common", outputCol="scaled").transform(slicer.transform(bags))
+    scaled = Normalizer(inputCol="coarse", outputCol="scaled").transform(bags)
     affinity = np.nan_to_num(Correlation.corr(scaled, "scaled").first()[0].toArray()).clip(0)
     np.fill_diagonal(affinity, 0)
 
     groups = _word_groups(affinity, topics, np.random.default_rng(seed)).T + 1e-12
-    counts = np.zeros((topics, vocabulary_size))
-    counts[:, :common] = common * groups / groups.sum(axis=1, keepdims=True)
+    counts = SEED_HASHES * groups / groups.sum(axis=1, keepdims=True)
     seeds = pa.table({"label": np.arange(topics, dtype=float), "counts": list(counts)})
     rows = bags.sparkSession.createDataFrame(seeds)
-    return rows.select("label", array_to_vector("counts").alias("features"))
+    return rows.select("label", array_to_vector("counts").alias("coarse"))
 
 
 def _word_groups(affinity: np.ndarray, topics: int, random: np.random.Generator) -> np.ndarray:
@@ -79,22 +100,27 @@ def _word_groups(affinity: np.ndarray, topics: int, random: np.random.Generator)
     return min(trials, key=lambda weights: np.linalg.norm(affinity - weights @ weights.T))
 
 
-def _leading_words(model: NaiveBayesModel, vocabulary: list[str]) -> list[str]:
+def _leading_words(told: DataFrame) -> DataFrame:
     """Per topic, the words that are both frequent in it and more frequent than elsewhere."""
-    in_topic = np.exp(model.theta.toArray())
-    overall = np.exp(model.pi.toArray()) @ in_topic
-    best = np.argsort(-in_topic * np.log(in_topic / overall), kind="stable")[:, :LEADING_WORDS]
-    return [" ".join(vocabulary[index] for index in indices) for indices in best]
+    sizes = told.groupBy("topic").agg(F.sum(F.size("words")).alias("size"))
+    counts = told.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    in_topic = F.col("count") / F.col("size")
+    overall = F.sum("count").over(Window.partitionBy("word")) / sizes.agg(F.sum("size")).scalar()
+    merits = counts.join(lookup_table(sizes), "topic").withColumn(
+        "merit", in_topic * F.log(in_topic / overall)
+    )
+    best = top_per_group(merits, ["topic"], [F.desc("merit"), "word"], LEADING_WORDS, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
 
 
-def _with_main_topic(texts: DataFrame, chances: Column, leading_words: list[str]) -> DataFrame:
-    topic = F.array_position("chances", F.array_max("chances")).cast("int")
+def _with_main_topic(texts: DataFrame, chances: Column) -> DataFrame:
     return texts.withColumn("chances", chances).select(
         "review_id",
         "order_id",
-        topic.alias("topic"),
+        "words",
+        F.array_position("chances", F.array_max("chances")).cast("int").alias("topic"),
         F.array_max("chances").alias("topic_probability"),
-        F.element_at(F.lit(leading_words), topic).alias("topic_words"),
     )
 
 

@@ -15,9 +15,9 @@ from marketmile.functions.geo import EARTH_RADIUS_KM, unit_vector
 # Tasks receive this module's helpers with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_STEPS = 2000
+# A descent that has not converged after this many steps fails the job.
+MAX_STEPS = 100_000
 _HEAVY_STARTS = 16
-_DESCENTS = 24
 # No point on the sphere is more than this many radians from one of that many even starts.
 _COVER_GAP, _GLOBAL_STARTS = 0.125, 512
 # In radians: closer than a few millimetres counts as the same point.
@@ -64,9 +64,8 @@ def _solve_group(group: pd.DataFrame) -> pd.DataFrame:
     # Within an eighth of a turn of some point the mean distance has one valley. Beyond that it
     # may have more, but only near starts that are almost as good: its slope never exceeds 1.
     if _arcs(places, best)[0].max() >= np.pi / 4:
-        for start in sorted([*starts, *_even_cover(_GLOBAL_STARTS)], key=mean_arc)[:_DESCENTS]:
-            is_elsewhere = np.linalg.norm(start - best) > _COVER_GAP / 2
-            if is_elsewhere and mean_arc(start) < mean_arc(best) + _COVER_GAP:
+        for start in sorted([*starts, *_even_cover(_GLOBAL_STARTS)], key=mean_arc):
+            if mean_arc(start) < mean_arc(best) + _COVER_GAP:
                 best = min(best, _descend(places, shares, start), key=mean_arc)
     return pd.DataFrame([(group["key"].iloc[0], group["weight"].sum(), *best, mean_arc(best))])
 
@@ -79,7 +78,7 @@ def _descend(places: np.ndarray, shares: np.ndarray, point: np.ndarray) -> np.nd
         pull = shares[away] @ headings[away]
         slope = np.linalg.norm(pull) - shares[~away].sum()
         if slope <= _FLAT:
-            break
+            return point
         heading = pull / np.linalg.norm(pull)
         step = slope / (shares[away] / arcs[away]).sum()
         # Near a place the step is far too short, so it is doubled for as long as that helps.
@@ -92,8 +91,8 @@ def _descend(places: np.ndarray, shares: np.ndarray, point: np.ndarray) -> np.nd
                 break
             point, lowest, step = trial, cost, 2 * step
         if point is origin:
-            break
-    return point
+            return point
+    raise RuntimeError(f"the search for a hub did not converge in {MAX_STEPS} steps")
 
 
 def _arcs(places: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -67,3 +67,16 @@ def test_no_or_one_training_order_is_enough_to_score(spark, tmp_path, years):
     features = order_features(read_exports(spark, write_exports(tmp_path, market_orders=orders)))
     assert_rows(predict_days(features), [("2024", 4.0, 4.0)])
     assert_rows(predict_lateness(features), [("2024", True, 0.5)])
+
+
+def test_the_smallest_of_many_states_gets_its_effect(spark, tmp_path):
+    states = [f"s{number}" for number in range(70)] + [None]
+    customers, orders = [(str(state), "b", None, None, state) for state in states], []
+    for state in states:
+        count, day = (20, 21) if state in ("s69", None) else (21, 3)
+        for number, year in enumerate([2024] + [2022] * count):
+            times = f"{year}-01-01", None, None, f"{year}-01-{day:02d}"
+            orders.append((f"{state} {number}", str(state), "delivered", *times))
+    raw = read_exports(spark, write_exports(tmp_path, market_orders=orders, customers=customers))
+    days = dict(predict_days(order_features(raw)).drop("actual_days").collect())
+    assert days["s68 0"] < 3 and days["s69 0"] > 12 and days["None 0"] > 12

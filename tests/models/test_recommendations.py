@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 from marketmile.models import recommendations
 from marketmile.models.recommendations import product_recommendations, recommend
-from tests.support import sql_rows
+from tests.support import settings, sql_rows
 
 PURCHASES = """
     SELECT customer_unique_id, product_id, min(order_purchase_timestamp) < '2023-09-01'
@@ -56,7 +56,7 @@ def test_lists_foresee_more_purchases_than_best_sellers_do(spark, sample):
 
 
 def test_a_buyer_of_nearly_everything_is_offered_exactly_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_PURCHASES", 7)
+    monkeypatch.setattr(recommendations, "_NUMBERS_PER_ARRAY", 7)
     owned = {"all": set(range(100)), "most": set(range(96)), "half": set(range(50)), "one": {0}}
     assert sorted(lists_for(spark, owned)["most"]) == [96, 97, 98, 99]
 
@@ -64,3 +64,18 @@ def test_a_buyer_of_nearly_everything_is_offered_exactly_the_rest(spark, monkeyp
 def test_related_products_come_before_more_popular_ones(spark):
     owned = {"asks": {1}, "links": {1, 2}, "a": {9}, "b": {9}, "c": {9}, "d": {8}, "e": {8}}
     assert lists_for(spark, owned)["asks"] == [2, 9, 8]
+
+
+def test_lists_are_the_same_however_a_long_history_is_split(spark, many_tasks):
+    owned = {"all": set(range(10_001)), "one": {5000}, "some": set(range(100, 10_000, 1250))}
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        unsplit = lists_for(spark, owned)
+    assert lists_for(spark, owned) == unsplit
+    assert unsplit["one"][:2] == [4999, 5001]
+
+
+def test_a_weak_link_is_offered_when_all_stronger_ones_are_owned(spark):
+    owned = {f"{copy} {n}": {0, n} for n in range(1, 30) for copy in "ab"}
+    owned |= {f"other {n}": {50} for n in range(5)}
+    owned |= {"weak": {0, 99}, "asks": set(range(30))}
+    assert lists_for(spark, owned)["asks"] == [99, 50]

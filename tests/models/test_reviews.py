@@ -43,6 +43,14 @@ def test_risk_reads_the_whole_text_and_ignores_case_and_unicode_form(spark):
     assert_rows(risks, [(name, 0.5 if name == "blank" else 5 / 6) for name in scored])
 
 
+def test_a_telling_word_counts_among_very_many_commoner_ones(spark):
+    filler = " ".join(f"w{number}" for number in range(140_000))
+    training = [(1, None, filler), (5, None, filler)] * 2
+    training += [(1, None, "awful"), (5, None, "great")] * 3
+    risks = score_sentiment(reviews(spark, training, {"a": "awful", "g": "great"}))
+    assert_rows(risks.select("review_id", "negative_risk"), [("a", 0.8), ("g", 0.2)])
+
+
 @pytest.mark.parametrize(
     "training, risk", [([], 0.5), ([(1, None, "bad")], 1.0), ([(1, None, ""), (5, "!", "")], 0.5)]
 )
