@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,22 +13,24 @@ from pyspark.sql.types import DecimalType
 
 from marketmile.functions.numbers import named
 
+_NUMBERED = re.compile(r"~\d+\Z")
+
 
 @dataclass(frozen=True)
 class CrossTab:
-    """A wide table, with the label that each of its value columns stands for."""
+    """A wide table, with the names that its rows, columns and values have in long form."""
 
     wide: DataFrame
     row: str
     column: str
     value: str
-    labels: Mapping[str, str]
 
     def cells(self, wide: DataFrame | None = None) -> DataFrame:
         """One row per cell of the table, or of a stored copy of it."""
         wide = self.wide if wide is None else wide
-        labels = F.array(*map(F.lit, self.labels.values())).cast("array<string>")
-        values = F.array(*map(named, self.labels)).cast("array<double>")
+        names = wide.columns[1:]
+        labels = F.array(*(F.lit(label_of(name)) for name in names)).cast("array<string>")
+        values = F.array(*map(named, names)).cast("array<double>")
         cells = F.inline(F.arrays_zip(labels, values)).alias(self.column, self.value)
         return wide.select(self.row, cells)
 
@@ -40,7 +43,7 @@ def cross_tab(
     Without ``labels`` an extra pass finds them in the data, so ``rows`` should be cheap to read.
     They then come in ascending order, a null label first and named ``null``, and Spark refuses
     more than ``spark.sql.pivotMaxValues``. Column names ignore case, so a label that differs from
-    an earlier one only in case gets a numbered name.
+    an earlier one only in case gets a numbered name such as ``sp~2``; see ``label_of``.
     """
     if labels is None:
         rows = rows.withColumn(column, F.nullif(column, F.lit("null")))
@@ -48,8 +51,15 @@ def cross_tab(
     listed = None if labels is None else list(labels)
     wide = sums.groupBy(row).pivot(column, listed).sum(value)
     names = _distinct_names(wide.columns)
-    found = dict(zip(names[1:], wide.columns[1:]))
-    return CrossTab(wide.toDF(*names).fillna(0.0), row, column, value, found)
+    return CrossTab(wide.toDF(*names).fillna(0.0), row, column, value)
+
+
+def label_of(name: str) -> str:
+    """The label of a cross-tab's column: its name without a final ``~`` and number.
+
+    A label that itself ends so is always numbered, so a stored table needs nothing but its names.
+    """
+    return _NUMBERED.sub("", name)
 
 
 def aggregate_rows(rows: DataFrame, outputs: Iterable[Mapping[str, Column]]) -> DataFrame:
@@ -82,10 +92,10 @@ def money_as_double(rows: DataFrame) -> DataFrame:
 def _distinct_names(labels: Sequence[str]) -> list[str]:
     names, taken = [], set()
     for label in labels:
-        name, number = label, 1
+        name, number = "" if _NUMBERED.search(label) else label, 1
         while not name or name.lower() in taken:
             number += 1
-            name = f"{label}_{number}"
+            name = f"{label}~{number}"
         taken.add(name.lower())
         names.append(name)
     return names

@@ -1,4 +1,4 @@
-from marketmile.operators.reshape import cross_tab
+from marketmile.operators.reshape import cross_tab, label_of
 from marketmile.sources.stores import publish
 from tests.support import assert_rows
 
@@ -21,8 +21,10 @@ def test_listed_labels_fix_the_columns_but_keep_every_row(spark):
 
 
 def test_awkward_labels_survive_being_stored_as_column_names(spark):
-    labels = ["SP", "sp", "sp_2", "", " ", "a.b", "`", "line"]
+    labels = ["SP", "sp", "sp~2", "x~7", "", " ", "a.b", "`", "line"]
     rows = [("x", label, amount) for amount, label in enumerate(labels)]
     expected = [(line, label, float(amount)) for line, label, amount in rows]
     table = table_of(spark, rows)
-    assert_rows(table.cells(publish("wide", table.wide)), expected)
+    stored = publish("wide", table.wide)
+    assert_rows(table.cells(stored), expected)
+    assert [label_of(name) for name in stored.columns[1:]] == sorted(labels)
