@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from functools import partial
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from marketmile.concurrency import run_concurrently
+from marketmile.functions.numbers import named
+from marketmile.operators.reshape import stack
 from marketmile.sources.exports import Exports
 from marketmile.sources.folders import Folder
 from marketmile.sources.schemas import (
@@ -26,11 +31,11 @@ from marketmile.sources.schemas import (
 log = logging.getLogger(__name__)
 
 OPTIONAL_TABLES = ("order_reviews",)
-# A file up to this size is simply read by one task.
-LARGE_FILE_BYTES = 512 * 1024 * 1024
+# Cleaning builds new rows from these, so columns that no schema declares have nowhere to go.
+_REBUILT_TABLES = ("products", "category_translation", "geolocation")
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -41,6 +46,13 @@ _WRITE_OPTIONS = {
 # The CSV reader takes 19,90 for 1990 and knows one spelling of NaN and infinity. A cast refuses
 # the former and knows all of the latter, so these types are read as text and then cast.
 _CAST_AFTER_READING = (DecimalType, DoubleType)
+_UNPARSED = "_unparsed_record"
+_NOT_BLANK = r"[^\x00-\x20]"
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 class InputError(ValueError):
@@ -70,36 +82,39 @@ def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folde
 
 def read_csv_as_text(spark: SparkSession, path: str, **options) -> DataFrame:
     """The files' own columns, all as text unless ``inferSchema=True`` is among the options."""
-    return _reader(spark, path, options).csv(path)
+    schema = StructType()
+    if options.get("inferSchema"):
+        schema = spark.read.options(**{**_READ_OPTIONS, **options}).csv(path).schema
+    return read_csv(spark, path, schema, keep_undeclared=True, **options)
 
 
 def read_csv_header(spark: SparkSession, path: str, **options) -> list[str]:
     """The column names in the first file."""
-    try:
-        return spark.read.options(**{**_READ_OPTIONS, **options}).csv(path).columns
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        raise InputError(f"{path} holds no CSV file") from error
+    return _first_look(spark, path, options).columns
+
 
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, keep_undeclared: bool = False, **options
+) -> DataFrame:
+    """The declared columns, found in each file by their header names, in any order and case.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    """The declared columns, found by their header names in any order and letter case.
+    With ``keep_undeclared`` all delivered columns stay in their places, the others as text. Every
+    file's header is checked at once. Empty text reads as null and blank lines are skipped, but a
+    malformed record or value fails the job that reads it.
 
-    Empty text reads as null. A value of the wrong type, or a file whose header differs from the
-    first one's, fails the job instead of becoming null.
+    Values may span lines, so each file is read by one task. Pass ``multiLine=False`` to declare
+    that they do not; files are then split over tasks.
     """
-    header = read_csv_header(spark, path, **options)
-    found = {name.lower() for name in header}
-    missing = [name for name in schema.names if name.lower() not in found]
-    if missing:
-        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
-    late = [field for field in schema if isinstance(field.dataType, _CAST_AFTER_READING)]
-    typed = {field.name.lower(): field for field in schema if field not in late}
-    layout = StructType([typed.get(name.lower(), StructField(name, TEXT)) for name in header])
-    reader = _reader(spark, path, options).schema(layout)
-    casts = {field.name: _cast_or_fail(field) for field in late}
-    return reader.csv(path).withColumns(casts).select(*schema.names)
+    groups = _files_by_header(spark, path, options)
+    problems = [
+        f"{paths[0]} lacks the columns {', '.join(missing)}"
+        for header, paths in groups
+        if (missing := [n for n in schema.names if n.lower() not in map(str.lower, header)])
+    ]
+    if problems:
+        raise InputError("; ".join(problems))
+    rows = stack(_read_alike(spark, paths, header, schema, options) for header, paths in groups)
+    return rows if keep_undeclared else rows.select(*map(named, schema.names))
 
 
 def find_csv_exports(spark: SparkSession, folder: str, **options) -> dict[str, str]:
@@ -120,55 +135,100 @@ def find_csv_exports(spark: SparkSession, folder: str, **options) -> dict[str, s
 
 
 def read_csv_exports(
-    spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None, **options
+    spark: SparkSession,
+    folder: str,
+    paths: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
+    schemas: Mapping[str, StructType] | None = None,
+    **options,
 ) -> Exports:
-    """Open the nine tables of an export, checking all of them before anything is computed.
+    """Open the nine tables of an export, checking all their files before anything is computed.
 
-    ``paths`` names tables that do not lie at their default place. One ``InputError`` lists every
-    missing input and column. No report needs the reviews, so trouble with them is only logged.
+    ``paths`` names tables that do not lie at their default place, and ``single_line`` those in
+    which no value spans lines. ``schemas`` declares other tables or columns than the usual ones.
+    One ``InputError`` lists every missing input and column. No report needs the reviews, so trouble
+    with them is only logged, and raised if they are asked for.
     """
     paths = dict(paths or {})
-    if unknown := sorted(paths.keys() - EXPORTED_TABLES):
+    schemas = schemas or {name: SCHEMAS[name] for name in EXPORTED_TABLES}
+    if unknown := sorted({*paths, *single_line} - schemas.keys()):
         raise InputError(f"no exported table is called {', '.join(unknown)}")
 
     def try_open(name: str) -> DataFrame | InputError:
         path = paths.get(name, csv_path(folder, name))
+        settings = {"multiLine": name not in single_line, **options}
         try:
-            return read_csv(spark, path, SCHEMAS[name], **options)
+            return read_csv(spark, path, schemas[name], name not in _REBUILT_TABLES, **settings)
         except InputError as error:
             return error
 
-    opened = run_concurrently(spark, {name: partial(try_open, name) for name in EXPORTED_TABLES})
-    tables, problems = {}, []
-    for name, outcome in opened.items():
-        if isinstance(outcome, DataFrame):
-            tables[name] = outcome
-        elif name in OPTIONAL_TABLES:
-            log.warning("going on without %s: %s", name, outcome)
-        else:
-            problems.append(str(outcome))
-    if problems:
-        raise InputError("; ".join(problems))
-    return Exports(tables.__getitem__)
+    opened = run_concurrently(spark, {name: partial(try_open, name) for name in schemas})
+    errors = {name: error for name, error in opened.items() if isinstance(error, InputError)}
+    if fatal := [str(error) for name, error in errors.items() if name not in OPTIONAL_TABLES]:
+        raise InputError("; ".join(fatal))
+    for name, error in errors.items():
+        log.warning("going on without %s: %s", name, error)
 
+    def table(name: str) -> DataFrame:
+        if name in errors:
+            raise errors[name]
+        return opened[name]
 
-def _reader(spark: SparkSession, path: str, options: Mapping) -> DataFrameReader:
-    """A reader that spreads large files over many tasks wherever that cannot cut a record.
+    return Exports(table)
 
-    Spark can either split a file or allow line breaks inside values. The first line of a record
-    with such a break has an odd number of quotes, so a plain scan of the lines tells which to do.
-    """
-    settings = {**_READ_OPTIONS, **options}
-    if {"multiLine", "quote", "escape", "encoding"}.isdisjoint(options):
-        files = spark.read.format("binaryFile").load(path)
-        if not files.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-            quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-            settings["multiLine"] = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    return spark.read.options(**settings)
+
+def _first_look(spark: SparkSession, path: str, options: Mapping) -> DataFrame:
+    try:
+        return spark.read.options(**{**_READ_OPTIONS, **options, "inferSchema": False}).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise InputError(f"{path} holds no CSV file") from error
+
+
+def _files_by_header(
+    spark: SparkSession, path: str, options: Mapping
+) -> list[tuple[list[str], list[str]]]:
+    """Each header that occurs, with the paths that have it. Tasks read only the first lines."""
+    first = _first_look(spark, path, options)
+    if len(first.inputFiles()) <= 1:
+        return [(first.columns, [path])]
+
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _ONE_TASK_PER_FILE).items():
+        if key.startswith("fs.") or session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    lines = session.read.options(**options).text(path).where(F.col("value").rlike(_NOT_BLANK))
+    lines = lines.select("_metadata.file_path", F.hex("value"))
+    files_with = defaultdict(list)
+    for file, line in sorted(lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()):
+        files_with[line].append(unquote(file))
+    if len(files_with) <= 1:
+        return [(first.columns, [path])]
+    return [(read_csv_header(spark, files[0], **options), files) for files in files_with.values()]
+
+
+def _read_alike(
+    spark: SparkSession, paths: list[str], header: list[str], schema: StructType, options: Mapping
+) -> DataFrame:
+    declared = {field.name.lower(): field for field in schema}
+    fields = [declared.get(name.lower(), StructField(name, TEXT)) for name in header]
+    late = [field for field in fields if isinstance(field.dataType, _CAST_AFTER_READING)]
+    layout = StructType([StructField(f.name, TEXT) if f in late else f for f in fields])
+    reader = spark.read.options(**{**_READ_OPTIONS, **options}, columnNameOfCorruptRecord=_UNPARSED)
+    rows = reader.schema(layout.add(_UNPARSED, TEXT)).csv(paths)
+
+    # Spark's strict mode skips a line of spaces in a split file, yet fails on it in a whole one.
+    # The first column is named because Spark refuses to read the unparsed record alone.
+    unparsed = F.col(_UNPARSED)
+    complaint = F.concat_ws(" ", F.lit("MALFORMED_RECORD"), named(fields[0].name), unparsed)
+    is_refused = F.when(unparsed.rlike(_NOT_BLANK), F.raise_error(complaint).cast("boolean"))
+    parsed = rows.where(unparsed.isNull() | is_refused).drop(_UNPARSED)
+    return parsed.withColumns({field.name: _cast_or_fail(field) for field in late})
 
 
 def _cast_or_fail(field: StructField) -> Column:
-    text = F.col(field.name)
+    text = named(field.name)
     complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)
     return F.coalesce(
         text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint))

@@ -7,7 +7,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marketmile.sources import csv_files
 from marketmile.sources.csv_files import InputError, read_csv, read_csv_as_text, write_csv
 from marketmile.sources.schemas import DOUBLE, INT, MONEY, TEXT, TIME, schema_of
 from tests.support import assert_rows, settings
@@ -44,17 +43,33 @@ def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path, opti
     assert_rows(read_csv(spark, str(path), SELLER, **options), [("s1", 1037)])
 
 
-@pytest.mark.parametrize("odd_one, is_split", [('a,"b"', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(
-    spark, tmp_path, monkeypatch, odd_one, is_split
+@pytest.mark.parametrize("task_bytes", ["1000", "128m"])
+def test_the_same_bytes_give_the_same_rows_whatever_the_size(spark, tmp_path, task_bytes):
+    (tmp_path / "tvs.csv").write_text("a,b,c\n" + '5" tv,"one\ntwo",7" tab\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        rows = read_csv_as_text(spark, str(tmp_path / "tvs.csv"))
+        assert_rows(rows, [('5" tv', "one\ntwo", '7" tab')] * 500)
+
+
+@pytest.mark.parametrize("may_span_lines", [True, False])
+def test_only_a_declaration_splits_a_file_and_blank_lines_never_count(
+    spark, tmp_path, may_span_lines
 ):
-    rows = [(odd_one if number == 700 else "s", number) for number in range(1000)]
-    write_csv(spark.createDataFrame(rows, SELLER).coalesce(1), str(tmp_path / "out"))
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    lines = [f'"s,{number}",{number}\n\n   \n\t\n' for number in range(300)]
+    (tmp_path / "s.csv").write_text(",".join(SELLER.names) + "\n" + "".join(lines) + " ,\n  ")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = read_csv(spark, str(tmp_path / "out"), SELLER)
-        assert_rows(read, rows)
-        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        read = read_csv(spark, str(tmp_path / "s.csv"), SELLER, multiLine=may_span_lines)
+        assert_rows(read, [(f"s,{number}", number) for number in range(300)] + [(" ", None)])
+        assert read.count() == 301
+        assert (read.select(F.spark_partition_id()).distinct().count() == 1) == may_span_lines
+
+
+@pytest.mark.parametrize("may_span_lines", [True, False])
+@pytest.mark.parametrize("record", ["s1", "s1,1,more"])
+def test_a_record_of_the_wrong_length_fails(spark, tmp_path, record, may_span_lines):
+    (tmp_path / "s.csv").write_text(",".join(SELLER.names) + f"\n \n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path / "s.csv"), SELLER, multiLine=may_span_lines).count()
 
 
 def test_missing_files_and_columns_are_named(spark, tmp_path):
@@ -83,8 +98,11 @@ def test_other_tools_spellings_of_nan_and_infinity_are_understood(spark, tmp_pat
     assert_rows(sides, [(math.nan,), (math.inf,), (-math.inf,)])
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("seller_id,seller_zip_code_prefix\n1,2\n")
-    (tmp_path / "two.csv").write_text("seller_zip_code_prefix,seller_id\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), SELLER).collect()
+    (tmp_path / "two 50%.csv").write_text("seller_zip_code_prefix,a.b,Seller_Id\n4, 007,3\n")
+    (tmp_path / "void.csv").write_text("")
+    assert_rows(read_csv(spark, str(tmp_path), SELLER), [("1", 2), ("3", 4)])
+    everything = read_csv(spark, str(tmp_path), SELLER, keep_undeclared=True)
+    assert everything.columns == [*SELLER.names, "a.b"]
+    assert_rows(everything, [("1", 2, None), ("3", 4, " 007")])
