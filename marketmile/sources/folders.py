@@ -36,14 +36,26 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and replaces nothing."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._child(name).toString()} exists already")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet, which may lie in a new subfolder."""
+        target = self._child(new_name)
+        if self.has(new_name):
+            raise FileExistsError(f"{target.toString()} exists already")
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._child(name), target):
+            raise OSError(f"{name} could not be renamed to {target.toString()}")
+
+    def discard(self, name: str) -> None:
+        """Delete a folder. Only for one that the caller has itself made in this run."""
+        self._file_system.delete(self._child(name), True)
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

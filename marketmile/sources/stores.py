@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+from collections.abc import Mapping
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketmile.concurrency import run_concurrently
 from marketmile.sources.folders import Folder
 from marketmile.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
+REPLACED_FOLDER = "_replaced"
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its last write did not finish."""
@@ -28,7 +37,11 @@ class TableStore(Protocol):
 
 
 class ParquetStore:
-    """One Parquet folder per table under ``root``."""
+    """One Parquet folder per table under ``root``.
+
+    A new table is written aside, and takes the old one's place only once it is complete. The old
+    one is kept under ``_replaced/``, so that a bad load can be undone.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,11 +60,17 @@ class ParquetStore:
         if partition_by:
             # Rebalancing gives each subfolder few files, yet spreads a large one over tasks.
             rows = rows.hint("rebalance", partition_by)
-        (
-            rows.write.option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
-        )
+        version, folder = f"{name}-{uuid.uuid4().hex}", Folder(self.spark, self.root)
+        draft = f"_draft-{version}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        try:
+            writer.parquet(self.path(draft), partitionBy=partition_by)
+        except Exception:
+            folder.discard(draft)
+            raise
+        if folder.has(name):
+            folder.rename(name, f"{REPLACED_FOLDER}/{version}")
+        folder.rename(draft, name)
         self._written_schemas[name] = rows.schema
 
     def read(self, name: str) -> DataFrame:
@@ -69,6 +88,13 @@ def scratch_store(spark: SparkSession, label: str) -> ParquetStore:
     return ParquetStore(spark, scratch_folder(spark, label))
 
 
+def write_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
+    """Replace several tables side by side."""
+    writes = {name: partial(store.write, name, rows) for name, rows in tables.items()}
+    run_concurrently(store.spark, writes)
+    log.info("replaced %s in %s", ", ".join(tables), store)
+
+
 def publish(name: str, rows: DataFrame, store: TableStore | None = None) -> DataFrame:
     """Replace a table, by default in a new scratch store, and return it as read back."""
     store = store or scratch_store(rows.sparkSession, "published")

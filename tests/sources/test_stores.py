@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmile.sources.jdbc import JdbcStore, embedded_database
-from marketmile.sources.stores import MissingTableError, ParquetStore
+from marketmile.sources.slicing import ColumnRanges, Conditions
+from marketmile.sources.stores import REPLACED_FOLDER, MissingTableError, ParquetStore
 from tests.support import assert_rows, failing_rows, settings
 
 SCHEMA = "Name string, amount decimal(12,2), at timestamp_ntz"
@@ -38,6 +39,21 @@ def test_an_unfinished_table_cannot_be_read_and_a_rerun_mends_it(spark, store):
     assert_rows(store.read("things"), [(0,), (1,), (2,)])
 
 
+def test_a_failed_write_leaves_the_earlier_table(spark, store):
+    store.write("things", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        store.write("things", failing_rows(spark))
+    assert_rows(store.read("things"), [(0,), (1,)])
+
+
+def test_a_table_can_be_made_from_itself_and_the_old_one_is_kept(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.write("things", spark.range(2))
+    store.write("things", store.read("things").where("id > 0"))
+    assert_rows(store.read("things"), [(1,)])
+    assert_rows(spark.read.parquet(str(*(tmp_path / REPLACED_FOLDER).iterdir())), [(0,), (1,)])
+
+
 def test_old_subfolders_go_even_where_the_session_would_keep_them(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -46,18 +62,30 @@ def test_old_subfolders_go_even_where_the_session_would_keep_them(spark, tmp_pat
     assert_rows(store.read("things"), [(0, "feb")])
 
 
-def test_identical_rows_are_spread_over_all_database_connections(spark):
+def test_the_database_holds_exactly_the_given_columns(spark):
     store = embedded_database(spark)
     store.write("things", spark.createDataFrame(ROWS, SCHEMA))
-    slices = store.read("things").groupBy(F.spark_partition_id()).count().collect()
-    assert len(slices) == store.read_connections
-    assert max(row["count"] for row in slices) < len(ROWS) / 3
-
-
-def test_a_database_table_from_another_writer_is_read_whole(spark):
+    assert spark.read.jdbc(store.url, "things").columns == ["Name", "amount", "at"]
+
+
+@pytest.mark.parametrize(
+    "slicing, sizes",
+    [
+        (None, [4, 3, 3, 3, 3, 3, 3, 3]),
+        (ColumnRanges("amount", 6, 18, 3), [10, 4, 11]),
+        (ColumnRanges("at", datetime(2023, 1, 5), datetime(2023, 1, 9), 2), [7, 18]),
+        (ColumnRanges("amount", 5, 5, 1), [25]),
+        (Conditions(['"amount" < 4', '"amount" < 6', '"amount" = 9']), [3, 2, 20]),
+    ],
+)
+def test_another_writers_table_is_sliced_without_loss_or_doubling(spark, slicing, sizes):
+    rows = [("a", Decimal(day), datetime(2023, 1, day)) for day in range(1, 25)] + [ROWS[-1]]
     store = embedded_database(spark)
-    spark.range(3).write.jdbc(store.url, "foreign_table")
-    assert_rows(store.read("foreign_table"), [(0,), (1,), (2,)])
+    spark.createDataFrame(rows, SCHEMA).write.jdbc(store.url, "foreign_table")
+    store.slicings["foreign_table"] = slicing
+    table = store.read("foreign_table")
+    assert_rows(table, rows)
+    assert_rows(table.groupBy(F.spark_partition_id()).count(), enumerate(sizes))
 
 
 @pytest.mark.parametrize("bad_loads, expected", [(1, [(0,), (1,)]), (99, [(7,)])])
