@@ -20,6 +20,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def week_of(time: ColumnOrName) -> Column:
+    """The Monday of the calendar week."""
+    return F.trunc(day_of(time), "week")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds with their fraction; negative if ``end`` comes first."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")

@@ -33,6 +33,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def matching_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key is wanted. For few keys the table is not shuffled."""
+    return table.join(lookup_table(wanted.select(key).distinct()), key, "semi")
+
+
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmile.operators.joins import broadcast_if_small
@@ -12,12 +12,19 @@ from marketmile.sources.scratch import checkpoint
 from marketmile.sources.snapshots import SnapshotTable
 
 
-def upsert(table: SnapshotTable, changes: DataFrame, key: str, version: Sequence[str]) -> set[str]:
+def upsert(
+    table: SnapshotTable,
+    changes: DataFrame,
+    key: str,
+    version: Sequence[str],
+    stored_in: Collection[str] | None = None,
+) -> set[str]:
     """Insert or replace rows of a partitioned table, and return the partitions rewritten.
 
     ``changes`` has the table's columns and one row per key. A change counts only if its version
     is greater than the stored one, so repeating a merge or merging out of order is harmless. Only
-    partitions that gain or lose a row are rewritten, and they change together.
+    partitions that gain or lose a row are rewritten, and they change together. If the changed
+    keys can only be ``stored_in`` certain partitions, no other is read.
     """
     if not table.exists():
         table.overwrite(changes)
@@ -25,17 +32,20 @@ def upsert(table: SnapshotTable, changes: DataFrame, key: str, version: Sequence
 
     changes = checkpoint(changes)
     stored = (
-        table.read()
+        table.read(stored_in)
         .join(broadcast_if_small(changes.select(key)), key, "semi")
         .select(key, F.struct(*version).alias("_stored"), table.partition.alias("_leaves"))
     )
     is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
     fresh = checkpoint(changes.join(stored, key, "left").where(is_newer))
 
-    moves = fresh.select(F.explode(F.array_compact(F.array("_leaves", table.partition))))
-    # One value per partition.
-    touched = {row[0] for row in moves.distinct().collect()}
+    touched = partitions_of(fresh, F.explode(F.array_compact(F.array("_leaves", table.partition))))
     if touched:
         unchanged = table.read(touched).join(broadcast_if_small(fresh.select(key)), key, "anti")
         table.replace_partitions(unchanged.unionByName(fresh.drop("_stored", "_leaves")), touched)
     return touched
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
+    """The values that a table's partition expression takes on the rows, which are few."""
+    return {str(row[0]) for row in rows.select(partition).distinct().collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import total
 from marketmile.functions.times import month_of
-from marketmile.operators.joins import broadcast_if_small
+from marketmile.operators.joins import broadcast_if_small, matching_rows
 from marketmile.operators.ordering import latest_per_key
 from marketmile.operators.reshape import money_as_double
 from marketmile.plans.cleaning.amounts import paid_per_order
@@ -60,7 +60,7 @@ class MonthlyRevenue:
         since = F.lit(months[0]).cast(TIME)
         in_scope = (F.col(PURCHASED_AT) >= since) & month_of(PURCHASED_AT).isin(months)
         current = orders.join(updated, "order_id", "anti").unionByName(latest).where(in_scope)
-        rows = monthly_totals(current, payments).withColumn(
+        rows = monthly_totals(current, matching_rows(payments, current, "order_id")).withColumn(
             "refreshed", F.col("purchase_month").isin(sorted(touched))
         )
         self.table.replace_partitions(rows, {month.isoformat() for month in months})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmile.functions.geo import great_circle_km
 from marketmile.functions.numbers import is_finite
-from marketmile.operators.joins import lookup_table, splittable_join
+from marketmile.operators.joins import lookup_table, matching_rows, splittable_join
 from marketmile.plans.cleaning.amounts import paid_per_order
 from marketmile.plans.reports.staged import (
     CENTROIDS,
@@ -43,28 +45,46 @@ class Locator:
     An item drops out if any of those is unknown. A zip without coordinates still locates it, at a
     null ``distance_km``. The centroids are computed once, for any number of item batches.
     ``with_payments`` adds ``paid``, the order's summed payments, which is null if it has none.
+    Without ``with_points`` the same items stay, but no coordinate is read or attached.
 
     Spark prunes the columns that a caller does not use. Customers and payments meet orders before
     the rows multiply into items, and coordinates are attached last, so shuffles carry only zips.
     """
 
-    def __init__(self, staged: StagedTables, with_payments: bool = False):
-        orders = staged(ORDERS)
-        if with_payments:
-            orders = orders.join(paid_per_order(staged(PAYMENTS)), "order_id", "left")
-        self._centroids = lookup_table(staged(CENTROIDS).select(SAMPLE_ZIP, SAMPLE_LAT, SAMPLE_LNG))
-        self._destinations = orders.join(staged(CUSTOMERS), "customer_id")
-        # A table staged by another tool may hold zips as text; a malformed one matches nothing.
-        self._sellers = staged(SELLERS).withColumn(SELLER_ZIP, F.col(SELLER_ZIP).try_cast("int"))
-
-    def prepare_for_batches(self) -> Locator:
-        """Join orders to customers once rather than per batch, keeping only each order's zip."""
-        self._destinations = checkpoint(self._destinations.select("order_id", CUSTOMER_ZIP))
-        return self
+    def __init__(self, staged: StagedTables, with_payments: bool = False, with_points: bool = True):
+        self._staged = staged
+        self._with_payments = with_payments
+        self._with_points = with_points
 
     def __call__(self, items: DataFrame) -> DataFrame:
-        located = splittable_join(items, self._destinations, "order_id")
-        located = splittable_join(located, self._sellers, "seller_id")
+        return self._locate(items, *map(self._staged, (ORDERS, CUSTOMERS, SELLERS)))
+
+    def increment(self, items: DataFrame) -> DataFrame:
+        """The same for a batch of new items, which meets only the rows that it refers to."""
+        items = checkpoint(items)
+        orders = checkpoint(matching_rows(self._staged(ORDERS), items, "order_id"))
+        customers = matching_rows(self._staged(CUSTOMERS), orders, "customer_id")
+        sellers = matching_rows(self._staged(SELLERS), items, "seller_id")
+        return self._locate(items, orders, customers, sellers)
+
+    @cached_property
+    def _centroids(self) -> DataFrame:
+        point = (SAMPLE_LAT, SAMPLE_LNG) if self._with_points else ()
+        return lookup_table(self._staged(CENTROIDS).select(SAMPLE_ZIP, *point))
+
+    def _locate(
+        self, items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
+    ) -> DataFrame:
+        if self._with_payments:
+            orders = orders.join(paid_per_order(self._staged(PAYMENTS)), "order_id", "left")
+        # A table staged by another tool may hold zips as text; a malformed one matches nothing.
+        sellers = sellers.withColumn(SELLER_ZIP, F.col(SELLER_ZIP).try_cast("int"))
+        located = splittable_join(items, sellers, "seller_id")
+        located = splittable_join(located, orders.join(customers, "customer_id"), "order_id")
+        if not self._with_points:
+            for zip_column in (CUSTOMER_ZIP, SELLER_ZIP):
+                located = located.join(self._centroids.toDF(zip_column), zip_column, "semi")
+            return located
         for zip_column, point in ((CUSTOMER_ZIP, CUSTOMER_POINT), (SELLER_ZIP, SELLER_POINT)):
             located = located.join(self._centroids.toDF(zip_column, *point), zip_column)
         return located.withColumn("distance_km", great_circle_km(*CUSTOMER_POINT, *SELLER_POINT))
@@ -84,6 +104,12 @@ def locate_items(
     return Locator(staged, with_payments)(items)
 
 
+def paid_items(staged: StagedTables) -> DataFrame:
+    """The located items whose order has a payment, with ``paid`` but without coordinates."""
+    locate = Locator(staged, with_payments=True, with_points=False)
+    return locate(staged(ITEMS)).where(F.isnotnull("paid"))
+
+
 def with_known_distance(located: DataFrame) -> DataFrame:
     """The located items whose distance is a real number."""
     for coordinate in (*CUSTOMER_POINT, *SELLER_POINT):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import percent
 from marketmile.operators.reshape import CrossTab, cross_tab, money_as_double
-from marketmile.plans.reports.located import locate_items
+from marketmile.plans.reports.located import paid_items
 from marketmile.plans.reports.staged import PRODUCTS, read_cleaned
 from marketmile.sources.schemas import CATEGORY
 from marketmile.sources.scratch import checkpoint
@@ -61,7 +61,7 @@ def share_cross_tab(cells: DataFrame, categories: Sequence[str] | None = None) -
 
 def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_cleaned(spark, data_dir)
-    return revenue_cells(locate_items(staged, with_payments=True), staged(PRODUCTS))
+    return revenue_cells(paid_items(staged), staged(PRODUCTS))
 
 
 def revenue_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,10 @@ class SnapshotTable:
         """The partition values that have rows."""
         return set(self._current().folders)
 
+    def folders(self) -> set[str]:
+        """The folders under ``path`` that hold the rows."""
+        return set(self._current().folders.values())
+
     def includes_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is in the table already, so that a replay can skip it."""
         latest = self._current().batch_id
@@ -72,15 +76,17 @@ class SnapshotTable:
         """Replace all rows."""
         self._commit(self._current(), rows, {}, batch_id)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
+    ) -> None:
         """Replace the named partitions by ``rows``. Those that get no rows leave the table."""
         current = self._current()
         kept = {key: folder for key, folder in current.folders.items() if key not in partitions}
-        self._commit(current, rows, kept, current.batch_id)
+        self._commit(current, rows, kept, current.batch_id if batch_id is None else batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while it is idle."""
-        used = {folder.split("/")[1] for folder in self._current().folders.values()}
+        used = {folder.split("/")[1] for folder in self.folders()}
         written = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmile.functions.times import day_of, month_of
+from marketmile.functions.times import day_of, week_of
 from marketmile.operators.copies import first_copies
-from marketmile.operators.merging import upsert
+from marketmile.operators.joins import matching_rows
+from marketmile.operators.merging import partitions_of, upsert
 from marketmile.operators.reshape import money_as_double
 from marketmile.plans.cleaning.orders import kept_orders
 from marketmile.plans.ingest.updates import VERSION
 from marketmile.plans.reports.staged import ORDERS, PAYMENTS
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import DELIVERED_AT, PURCHASED_AT
+from marketmile.sources.scratch import checkpoint
 from marketmile.streaming.runtime import StreamRun, accumulate
 
 _STATE_COLUMNS = ("update_id", "exported_at", "order_status", DELIVERED_AT)
@@ -23,7 +25,7 @@ def daily_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Kept orders per purchase day and customer state, with the first and last purchase time."""
     return (
         kept_orders(orders)
-        .join(customers, "customer_id", "left")
+        .join(matching_rows(customers, orders, "customer_id"), "customer_id", "left")
         .groupBy(day_of(PURCHASED_AT).alias("purchase_date"), "customer_state")
         .agg(
             F.count("*").alias("order_count"),
@@ -48,9 +50,10 @@ def maintain_daily_orders(run: StreamRun, orders: DataFrame, customers: DataFram
 def maintain_order_states(run: StreamRun, updates: DataFrame) -> DataFrame:
     """Keep each order's latest update and its number of distinct updates stored.
 
-    The table is divided by purchase month, so a batch rewrites only the months that it touches.
+    The table is divided by purchase week. An update can move an order, so the stream remembers the
+    weeks that each has had; a batch reads and rewrites only those of its own orders.
     """
-    table = run.table("order_states", month_of(PURCHASED_AT))
+    table = run.table("order_states", week_of(PURCHASED_AT))
     carried = (*_STATE_COLUMNS, PURCHASED_AT)
     states = (
         first_copies(updates.select("order_id", *carried), ["update_id"])
@@ -58,12 +61,15 @@ def maintain_order_states(run: StreamRun, updates: DataFrame) -> DataFrame:
         .agg(
             F.max_by(F.struct(*carried), F.struct(*VERSION)).alias("latest"),
             F.count("*").alias("update_count"),
+            F.collect_set(table.partition).alias("weeks"),
         )
-        .select("order_id", "latest.*", "update_count")
+        .select("order_id", "latest.*", "update_count", "weeks")
     )
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
-        upsert(table, changed, "order_id", ["update_count"])
+        changed = checkpoint(changed)
+        weeks = partitions_of(changed, F.explode("weeks"))
+        upsert(table, changed.drop("weeks"), "order_id", ["update_count"], stored_in=weeks)
 
     stored = run.maintain(table, states, apply, mode="update")
     return stored.select("order_id", *_STATE_COLUMNS, "update_count")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import total
-from marketmile.operators.joins import lookup_table
+from marketmile.functions.times import week_of
+from marketmile.operators.joins import matching_rows
+from marketmile.operators.merging import partitions_of
 from marketmile.operators.reshape import money_as_double, stack
 from marketmile.plans.cleaning.amounts import paid_per_order
 from marketmile.plans.reports.distance import (
@@ -17,9 +19,16 @@ from marketmile.plans.reports.distance import (
 )
 from marketmile.plans.reports.located import Locator
 from marketmile.plans.reports.revenue import CELL
-from marketmile.plans.reports.staged import CENTROIDS, PRODUCTS, StagedTables, read_cleaned
-from marketmile.sources.schemas import CATEGORY, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP
-from marketmile.streaming.runtime import StreamRun, accumulate
+from marketmile.plans.reports.staged import (
+    CENTROIDS,
+    ORDERS,
+    PRODUCTS,
+    StagedTables,
+    read_cleaned,
+)
+from marketmile.sources.schemas import PURCHASED_AT, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP
+from marketmile.sources.scratch import checkpoint
+from marketmile.streaming.runtime import StreamRun, accumulate, combine
 
 
 def maintain_centroids(run: StreamRun, samples: DataFrame) -> DataFrame:
@@ -35,7 +44,7 @@ def maintain_state_distance(
 ) -> DataFrame:
     """Keep the state distance report stored, beside the running sums that it is made from."""
     sums, report = run.table("distance_sums"), run.table(STATE_DISTANCE_TABLE)
-    locate = Locator(staged).prepare_for_batches()
+    locate = Locator(staged).increment
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         accumulate(sums, batch_id, state_distance_sums(locate(batch)), ["seller_state"])
@@ -50,28 +59,32 @@ def maintain_revenue(
     """Keep revenue per seller state and category stored while items and payments arrive apart.
 
     Joining the two streams would hold every row in state for ever and pair each item with each
-    payment. Instead each batch adds its per-order sums to a ledger in Parquet, and the report grows
-    by what those sums add to the earlier ones of the same orders.
+    payment. Instead a ledger in Parquet keeps each order's payments and its items per cell as sums,
+    divided by purchase week. A batch reads and rewrites only the weeks of its own orders, and the
+    report grows by what the batch adds to their earlier sums.
     """
-    report = run.table("revenue")
-    ledger_path = f"{run.work_dir}/ledger"
-    locate = Locator(staged).prepare_for_batches()
-    categories = staged(PRODUCTS).select("product_id", CATEGORY)
+    report, ledger = run.table("revenue"), run.table("ledger", F.col("week"))
+    locate = Locator(staged, with_points=False).increment
+    week = week_of(PURCHASED_AT).alias("week")
+
+    def entries_of(batch: DataFrame) -> DataFrame:
+        new_items, paid = batch.where("is_item"), paid_per_order(batch.where(~F.col("is_item")))
+        products = matching_rows(staged(PRODUCTS), new_items, "product_id")
+        sold = locate(new_items).join(products, "product_id").groupBy("order_id", week, *CELL)
+        weeks = matching_rows(staged(ORDERS), paid, "order_id").select("order_id", week)
+        return stack([sold.agg(F.count("*").alias("items")), paid.join(weeks, "order_id")])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if report.includes_batch(batch_id):
+        if ledger.includes_batch(batch_id):
             return
-        sold = locate(batch.where("is_item")).join(categories, "product_id")
-        entries = stack(
-            [
-                sold.groupBy("order_id", *CELL).agg(F.count("*").alias("items")),
-                paid_per_order(batch.where(~F.col("is_item"))),
-            ]
-        )
-        entries.write.parquet(f"{ledger_path}/batch={batch_id}", mode="overwrite")
-        layout = entries.withColumn("batch", F.lit(batch_id).cast("long")).schema
-        ledger = run.spark.read.schema(layout).parquet(ledger_path)
-        accumulate(report, batch_id, revenue_added(ledger, batch_id), CELL)
+        new = checkpoint(entries_of(batch))
+        weeks = partitions_of(new, ledger.partition)
+        earlier = ledger.read(weeks) if ledger.exists() else new.limit(0)
+        # The report comes first: if a stop follows, the replay still finds the ledger as it was.
+        added = revenue_added(matching_rows(earlier, new, "order_id"), new)
+        accumulate(report, batch_id, added, CELL)
+        merged = combine(new, earlier, ["order_id", "week", *CELL])
+        ledger.replace_partitions(merged, weeks, batch_id)
 
     arrivals = stack(
         [
@@ -82,13 +95,9 @@ def maintain_revenue(
     return run.maintain(report, arrivals, apply)
 
 
-def revenue_added(ledger: DataFrame, batch_id: int) -> DataFrame:
-    """What the latest batch adds: new items times all payments, old items times new payments."""
-    is_new = F.col("batch") == batch_id
-    entries = ledger.where(is_new)
-    if batch_id > 0:
-        touched = lookup_table(entries.select("order_id").distinct())
-        entries = ledger.join(touched, "order_id", "semi")
+def revenue_added(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """What new ledger entries add: new items times all payments, old items times new payments."""
+    entries, is_new = stack([earlier, new.withColumn("is_new", F.lit(True))]), F.col("is_new")
     paid = (
         entries.where(F.isnotnull("paid"))
         .groupBy("order_id")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketmile.sources.folders import Folder
 from marketmile.sources.schemas import SCHEMAS
 from marketmile.sources.scratch import scratch_folder
 from marketmile.sources.snapshots import SnapshotTable
@@ -32,6 +33,9 @@ class StreamRun:
 
     By default it takes in the files that have arrived and then ends, which suits a scheduler. With
     ``every``, such as ``"1 minute"``, it looks for new files until it is stopped.
+
+    With ``expire_after``, the table folders that this run wrote are deleted that many batches after
+    they were superseded. Those of earlier runs always stay.
     """
 
     def __init__(
@@ -40,11 +44,14 @@ class StreamRun:
         work_dir: str | None = None,
         files_per_batch: int | None = None,
         every: str | None = None,
+        expire_after: int | None = None,
     ):
         self.spark = spark
         self.work_dir = work_dir or scratch_folder(spark, "stream")
         self.files_per_batch = files_per_batch or FILES_PER_BATCH
         self.every = every
+        self.expire_after = expire_after
+        self._expiries: list[_Expiry] = []
 
     def arrivals(self, data_dir: str, table: str) -> DataFrame:
         """The Parquet files of an exported table as a stream."""
@@ -57,7 +64,10 @@ class StreamRun:
 
     def table(self, name: str, partition: Column | None = None) -> SnapshotTable:
         """One of the job's stored tables."""
-        return SnapshotTable(self.spark, f"{self.work_dir}/{name}", partition)
+        table = SnapshotTable(self.spark, f"{self.work_dir}/{name}", partition)
+        if self.expire_after is not None:
+            self._expiries.append(_Expiry(table, self.expire_after))
+        return table
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Run the stream into a Parquet table, each row exactly once, and return that table."""
@@ -77,7 +87,13 @@ class StreamRun:
         After a stop ``apply`` may see its last batch again. If no file has ever arrived, it gets
         an empty batch numbered -1, so that the table exists.
         """
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(apply))
+
+        def apply_and_expire(batch: DataFrame, batch_id: int) -> None:
+            apply(batch, batch_id)
+            for expiry in self._expiries:
+                expiry.after_batch(batch_id)
+
+        self._run(rows.writeStream.outputMode(mode).foreachBatch(apply_and_expire))
         if not table.exists():
             apply(self.spark.createDataFrame([], rows.schema), -1)
         return table.read()
@@ -93,6 +109,22 @@ class StreamRun:
             query.stop()
 
 
+class _Expiry:
+    """Deletes the folders that a table has gained and lost again since this object was made."""
+
+    def __init__(self, table: SnapshotTable, grace_batches: int):
+        self._table, self._grace_batches = table, grace_batches
+        self._inherited = table.folders()
+        self._last_used: dict[str, int] = {}
+
+    def after_batch(self, batch_id: int) -> None:
+        self._last_used |= dict.fromkeys(self._table.folders() - self._inherited, batch_id)
+        for folder, last_used in list(self._last_used.items()):
+            if batch_id - last_used > self._grace_batches:
+                Folder(self._table.spark, self._table.path).discard(folder)
+                del self._last_used[folder]
+
+
 def accumulate(
     table: SnapshotTable,
     batch_id: int,
@@ -102,22 +134,31 @@ def accumulate(
 ) -> None:
     """Fold one batch's aggregates into a small stored table, unless it holds that batch already.
 
-    Columns other than the keys are summed, or combined as ``combiners`` says. Aggregating this way
-    rather than in the stream keeps adaptive execution, and so the splitting of hot keys, on for
-    the joins before it. Spark turns that off in a stream that has state.
+    Aggregating this way rather than in the stream keeps adaptive execution, and so the splitting
+    of hot keys, on for the joins before it. Spark turns that off in a stream that has state.
     """
     if table.includes_batch(batch_id):
         return
     if table.exists():
-        combined = [
-            (combiners or {}).get(name, F.sum)(name).cast(data_type).alias(name)
-            for name, data_type in partial.dtypes
-            if name not in keys
-        ]
-        partial = partial.unionByName(table.read()).groupBy(*keys).agg(*combined)
+        partial = combine(partial, table.read(), keys, combiners)
     table.overwrite(partial, batch_id)
 
 
+def combine(
+    partial: DataFrame,
+    earlier: DataFrame,
+    keys: Sequence[str],
+    combiners: Mapping[str, Callable[[str], Column]] | None = None,
+) -> DataFrame:
+    """One row per key of both. Other columns are summed, or combined as ``combiners`` says."""
+    combined = [
+        (combiners or {}).get(name, F.sum)(name).cast(data_type).alias(name)
+        for name, data_type in partial.dtypes
+        if name not in keys
+    ]
+    return partial.unionByName(earlier).groupBy(*keys).agg(*combined)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need hold only that long."""

@@ -1,6 +1,7 @@
 """The reports against figures worked out by hand."""
 
 import math
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from marketmile.plans.reports.staged import CENTROIDS, SELLERS, read_cleaned
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import CATEGORY, SAMPLE_ZIP, SELLER_ZIP
 from marketmile.sources.stores import ParquetStore
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, executed_plans, final_plan, settings
 from tests.worked_example import DEGREE_KM
 
 
@@ -123,3 +124,10 @@ def test_large_tables_are_pruned_and_never_shuffled_by_zip(spark, sample):
     assert "hashpartitioning(customer_zip" not in plan and "hashpartitioning(seller_zip" not in plan
     assert "PushedFilters: [IsNotNull(order_status), Not(EqualTo(order_status,unavailable))" in plan
     assert not any(unused in plan for unused in ("price", "customer_city", "seller_city"))
+
+
+def test_revenue_reads_only_the_zip_of_the_samples(spark, worked_example):
+    with executed_plans(spark) as plans:
+        revenue_by_state_category(spark, worked_example).collect()
+    read = set(re.findall("ReadSchema: struct<(geolocation.*)>", "\n".join(plans)))
+    assert read == {f"{SAMPLE_ZIP}:int"}
