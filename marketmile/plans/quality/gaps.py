@@ -15,8 +15,9 @@ from marketmile.plans.cleaning.geolocation import (
     zip_positions,
     zips_in_use,
 )
-from marketmile.plans.cleaning.orders import of_kept_orders
-from marketmile.plans.cleaning.products import ENGLISH_NAME, with_english_name
+from marketmile.plans.cleaning.products import ENGLISH_NAME, WEIGHT, with_english_name
+from marketmile.plans.reports.located import paid_items
+from marketmile.plans.reports.staged import cleaned
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import CATEGORY
 
@@ -55,21 +56,26 @@ def drifted_centroids(samples: DataFrame, max_drift_km: float = MAX_DRIFT_KM) ->
 
 
 def categories_without_name(
-    products: DataFrame, translation: DataFrame, items: DataFrame, orders: DataFrame
+    products: DataFrame, translation: DataFrame, paid: DataFrame
 ) -> DataFrame:
-    """Source categories with no English name, their products and sales, and a name to suggest.
+    """Source categories with no English name, what a name would bring back, and one to suggest.
 
-    The suggestion is the name of a lookup entry that differs only in case or whitespace.
+    Only items that the reports lose for no other reason count: the ``paid`` items of products with
+    a weight. ``sales`` is their price, and ``revenue`` what the revenue reports would gain. The
+    suggestion is the name of a lookup entry that differs only in case or whitespace.
     """
     spelling = F.lower(collapse_whitespace(CATEGORY, trim=True)).alias("spelling")
     suggestions = translation.groupBy(spelling).agg(F.min(ENGLISH_NAME).alias("suggested_name"))
-    sales = of_kept_orders(items, orders).groupBy("product_id").agg(F.sum("price").alias("sales"))
+    sales = paid.groupBy("product_id").agg(
+        F.sum("price").alias("sales"), F.sum("paid").alias("revenue")
+    )
+    lost = [total(F.when(F.isnotnull(WEIGHT), sales[n])).alias(n) for n in ("sales", "revenue")]
     return (
         with_english_name(products, translation)
         .where(F.isnotnull(CATEGORY) & F.isnull(ENGLISH_NAME))
         .join(sales, "product_id", "left")
         .groupBy(CATEGORY, spelling)
-        .agg(F.count("*").alias("product_count"), total("sales").alias("sales"))
+        .agg(F.count("*").alias("product_count"), *lost)
         .join(suggestions, "spelling", "left")
         .drop("spelling")
     )
@@ -89,7 +95,5 @@ def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories to add to the lookup, with the sales that the reports lose without them."""
     raw = read_exports(spark, data_dir)
-    missing = categories_without_name(
-        raw.products, raw.category_translation, raw.order_items, raw.market_orders
-    )
-    return money_as_double(missing)
+    paid = paid_items(cleaned(raw))
+    return money_as_double(categories_without_name(raw.products, raw.category_translation, paid))

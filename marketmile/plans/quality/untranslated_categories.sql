@@ -1,12 +1,13 @@
--- uses: sold_items
+-- uses: item_routes, order_totals
 WITH missing AS (
     SELECT
         product_category_name,
         count(DISTINCT product_id) AS product_count,
-        coalesce(sum(price), 0)::DOUBLE AS sales
+        coalesce(sum(price) FILTER (product_weight_g IS NOT NULL), 0)::DOUBLE AS sales,
+        coalesce(sum(paid) FILTER (product_weight_g IS NOT NULL), 0)::DOUBLE AS revenue
     FROM products
     LEFT JOIN category_translation USING (product_category_name)
-    LEFT JOIN sold_items USING (product_id)
+    LEFT JOIN (FROM item_routes JOIN order_totals USING (order_id)) USING (product_id)
     WHERE product_category_name IS NOT NULL AND product_category_name_english IS NULL
     GROUP BY product_category_name
 )
