@@ -8,16 +8,19 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmile.catalog import jobs
-from marketmile.plans.reports.batch import CLEANINGS, run_batch, run_staging, write_reports
+from marketmile.plans.ingest.transfers import copy_tables
+from marketmile.plans.reports.batch import run_batch, run_staging, write_reports
 from marketmile.plans.reports.distance import ANCHOR_STATE
+from marketmile.plans.reports.staging import CLEANINGS
 from marketmile.session import build_session
 from marketmile.sources.csv_files import InputError, find_csv_exports
 from marketmile.sources.jdbc import JdbcStore
+from marketmile.sources.slicing import ColumnRanges
 from marketmile.sources.stores import MissingTableError, ParquetStore, TableStore
 from marketmile.streaming.runtime import StreamRun
 
@@ -30,6 +33,7 @@ _PARAMETERS_FOR_OPTION = {
     "work_dir": {"work_dir", "run"},
     "every": {"run"},
     "files_per_batch": {"run"},
+    "expire_after": {"run"},
 }
 
 _READERS = {
@@ -57,36 +61,54 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("marketmile").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(dict(options.conf))
     try:
-        options.action(spark, options).show(options.rows, truncate=40)
+        result = options.action(spark, options)
+        result.show(options.rows, truncate=40)
     except (InputError, MissingTableError) as error:
         print(f"marketmile: {error}", file=sys.stderr)
         return 1
-    return 0
+    is_refused = "published" in result.columns and not result.first().published
+    return 1 if is_refused else 0
 
 
 def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_batch(
         spark,
-        options.csv_dir,
-        _store(spark, options),
-        paths=_paths(spark, options),
-        csv_options=dict(options.csv_option),
-        cleaning=options.cleaning,
+        **_staging_arguments(spark, options),
+        limit_percent=options.limit_percent,
         distinct_units=options.distinct_units,
         anchor=options.anchor,
     )
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_staging(
-        spark,
-        options.csv_dir,
-        _store(spark, options),
-        paths=_paths(spark, options),
-        csv_options=dict(options.csv_option),
-        cleaning=options.cleaning,
-        diagnostics=ParquetStore(spark, options.diagnostics) if options.diagnostics else None,
-    )
+    return run_staging(spark, **_staging_arguments(spark, options))
+
+
+def _staging_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
+    return {
+        "csv_dir": options.csv_dir,
+        "store": _store(spark, options),
+        "paths": _paths(spark, options),
+        "single_line": options.single_line,
+        "csv_options": dict(options.csv_option),
+        "cleaning": options.cleaning,
+        "with_reviews": options.with_reviews,
+        "diagnostics": ParquetStore(spark, options.diagnostics) if options.diagnostics else None,
+    }
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    source = _store(spark, options)
+    if isinstance(source, JdbcStore):
+        source.slicings.update(options.slices)
+    return copy_tables(source, ParquetStore(spark, options.folder), options.tables)
+
+
+def _column_ranges(text: str) -> tuple[str, ColumnRanges]:
+    table, ranges = text.split("=", 1)
+    column, lower, upper, count = ranges.split(",")
+    read = datetime.fromisoformat if "-" in lower[1:] else float
+    return table, ColumnRanges(column, read(lower), read(upper), int(count))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -101,7 +123,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, extras = jobs()[options.job], dict(options.set)
     if "run" in inspect.signature(job).parameters:
-        extras["run"] = StreamRun(spark, options.work_dir, options.files_per_batch, options.every)
+        pace = options.files_per_batch, options.every, options.expire_after
+        extras["run"] = StreamRun(spark, options.work_dir, *pace)
     elif options.work_dir:
         extras["work_dir"] = options.work_dir
     if options.store:
@@ -154,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = commands.add_parser("batch", help="stage CSV exports and write the four reports")
     stage = commands.add_parser("stage", help="clean CSV exports and replace the staged tables")
     report = commands.add_parser("report", help="write the reports from the staged tables")
+    export = commands.add_parser("export", help="copy database tables into Parquet folders")
     run = commands.add_parser("run", help="run one job on Parquet exports")
     commands.add_parser("jobs", help="list the jobs")
 
@@ -165,17 +189,39 @@ def _parser() -> argparse.ArgumentParser:
             "--find-by-header", action="store_true", help="know the inputs by columns, not names"
         )
         _add_pairs(command, "--csv-option", "KEY=VALUE", "an option of Spark's CSV source")
+        command.add_argument(
+            "--single-line",
+            action="append",
+            default=[],
+            metavar="TABLE",
+            help="no value of this input spans lines, so its files can be split over tasks",
+        )
         command.add_argument("--cleaning", choices=CLEANINGS, default="standard")
-    for command in (batch, stage, report):
+        command.add_argument("--with-reviews", action="store_true", help="stage the reviews too")
+        command.add_argument("--diagnostics", help="a folder for tables on what the cleaning met")
+    for command in (batch, stage, report, export):
         command.add_argument("store", help=store_help)
     for command in (batch, report):
         command.add_argument(
             "--distinct-units", action="store_true", help="count repeated units of a product once"
         )
         command.add_argument("--anchor", default=ANCHOR_STATE, help="the fallback seller state")
-    stage.add_argument("--diagnostics", help="a folder for tables on what the cleaning met")
+    batch.add_argument(
+        "--limit-percent", type=float, help="write nothing if more of any input's rows fail"
+    )
     report.add_argument("--item-report", action=argparse.BooleanOptionalAction, default=True)
 
+    export.add_argument("folder", help="where each table's folder goes")
+    export.add_argument("tables", nargs="+")
+    export.add_argument(
+        "--slices",
+        action="append",
+        default=[],
+        type=_column_ranges,
+        metavar="TABLE=COLUMN,LOWER,UPPER,COUNT",
+        help="how to divide the reading of a table",
+    )
+
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="see the jobs command")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
     _add_pairs(run, "--set", "NAME=VALUE", "a parameter of the job, such as radius_km=20")
@@ -184,8 +230,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--work-dir", help="where the job keeps its files from run to run")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
     run.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
+    run.add_argument(
+        "--expire-after", type=int, help="batches after which a stream deletes what it superseded"
+    )
 
-    for command, action in ((batch, _batch), (stage, _stage), (report, _report), (run, _run)):
+    actions = {batch: _batch, stage: _stage, report: _report, export: _export, run: _run}
+    for command, action in actions.items():
         command.set_defaults(action=action)
         command.add_argument("--rows", type=int, default=40, help="result rows to print")
         _add_pairs(command, "--conf", "KEY=VALUE", "a Spark setting")

@@ -19,10 +19,15 @@ from marketmile.sources.stores import TableStore, publish
 STRAY_BEYOND_KM = 50.0
 
 
+def summarise_zips(samples: DataFrame) -> DataFrame:
+    """Each zip's centroid and its ``row_count``, from one pass."""
+    means = [F.avg(name).alias(name) for name in (SAMPLE_LAT, SAMPLE_LNG)]
+    return samples.groupBy(SAMPLE_ZIP).agg(*means, F.count("*").alias("row_count"))
+
+
 def mean_points(samples: DataFrame) -> DataFrame:
     """Each zip's centroid. Each mean skips its own nulls; repeats and outliers count."""
-    means = [F.avg(name).alias(name) for name in (SAMPLE_LAT, SAMPLE_LNG)]
-    return samples.groupBy(SAMPLE_ZIP).agg(*means)
+    return summarise_zips(samples).drop("row_count")
 
 
 def zip_positions(samples: DataFrame) -> DataFrame:
@@ -33,7 +38,8 @@ def zip_positions(samples: DataFrame) -> DataFrame:
 
 def count_samples(samples: DataFrame) -> DataFrame:
     """Samples per zip. The zip itself is counted, so the null group shows 0."""
-    return samples.groupBy(SAMPLE_ZIP).agg(F.count(SAMPLE_ZIP).alias("sample_count"))
+    count = F.when(F.isnotnull(SAMPLE_ZIP), F.col("row_count")).otherwise(0)
+    return summarise_zips(samples).select(SAMPLE_ZIP, count.alias("sample_count"))
 
 
 def median_points(samples: DataFrame, stray_beyond_km: float = STRAY_BEYOND_KM) -> DataFrame:

@@ -5,22 +5,13 @@ Every table is replaced as a whole, so the cure for a run that stopped is to run
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmile.concurrency import run_concurrently
 from marketmile.functions.numbers import named, total
 from marketmile.operators.reshape import stack
-from marketmile.plans.cleaning.geolocation import count_samples
-from marketmile.plans.cleaning.products import (
-    count_cleaning_steps,
-    count_missing_values,
-    translate_products,
-)
 from marketmile.plans.reports.distance import (
     ANCHOR_STATE,
     ITEM_DISTANCE_COLUMNS,
@@ -29,8 +20,8 @@ from marketmile.plans.reports.distance import (
     mean_distance_by_state,
     state_distance_sums,
 )
+from marketmile.plans.reports.gate import account_for_checks, check_exports
 from marketmile.plans.reports.located import locate_items
-from marketmile.plans.reports.repaired import repaired
 from marketmile.plans.reports.revenue import (
     REVENUE_TABLE,
     SHARE_TABLE,
@@ -38,15 +29,12 @@ from marketmile.plans.reports.revenue import (
     revenue_cross_tab,
     share_cross_tab,
 )
-from marketmile.plans.reports.staged import PRODUCTS, SOURCE_OF, cleaned
+from marketmile.plans.reports.staged import PRODUCTS, SOURCE_OF, stored
+from marketmile.plans.reports.staging import account_for_staging, report_on_cleaning, stage_tables
 from marketmile.sources.csv_files import read_csv_exports
-from marketmile.sources.exports import Exports
 from marketmile.sources.scratch import cached, checkpoint
-from marketmile.sources.stores import TableStore, scratch_store
-
-log = logging.getLogger(__name__)
+from marketmile.sources.stores import TableStore, scratch_store, write_tables
 
-CLEANINGS = {"standard": cleaned, "trimmed": partial(cleaned, trim=True), "repaired": repaired}
 REPORT_TABLES = (ITEM_DISTANCE_TABLE, STATE_DISTANCE_TABLE, REVENUE_TABLE, SHARE_TABLE)
 
 
@@ -56,19 +44,32 @@ def run_batch(
     store: TableStore,
     *,
     paths: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
     csv_options: Mapping[str, str] | None = None,
     cleaning: str = "standard",
+    with_reviews: bool = False,
+    diagnostics: TableStore | None = None,
+    limit_percent: float | None = None,
     distinct_units: bool = False,
     anchor: str = ANCHOR_STATE,
 ) -> DataFrame:
     """Stage the CSV exports, write the four reports from what was staged, and account for both.
 
-    A missing input or column stops the run before anything is written.
+    A missing input or column stops the run before anything is written. What the cleaning met is
+    logged and kept in ``diagnostics``, by default a new scratch store.
+
+    With ``limit_percent`` the inputs are checked first, in a pass of their own, and the store is
+    left alone if more than that share of any one fails. The checks are then what is returned.
     """
-    raw = read_csv_exports(spark, csv_dir, paths, **(csv_options or {}))
-    stage_tables(raw, store, cleaning)
-    write_reports(store, distinct_units=distinct_units, anchor=anchor)
-    return account_for_tables(store)
+    raw = read_csv_exports(spark, csv_dir, paths, single_line, **(csv_options or {}))
+    diagnostics = diagnostics or scratch_store(spark, "diagnostics")
+    checks = [] if limit_percent is None else check_exports(raw, limit_percent)
+    if all(check.passed for check in checks):
+        stage_tables(raw, store, cleaning, with_reviews, diagnostics)
+        write_reports(store, distinct_units=distinct_units, anchor=anchor)
+    else:
+        report_on_cleaning(raw, diagnostics)
+    return account_for_checks(checks, limit_percent, store) if checks else account_for_tables(store)
 
 
 def run_staging(
@@ -77,38 +78,16 @@ def run_staging(
     store: TableStore,
     *,
     paths: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
     csv_options: Mapping[str, str] | None = None,
     cleaning: str = "standard",
+    with_reviews: bool = False,
     diagnostics: TableStore | None = None,
 ) -> DataFrame:
-    """Stage the CSV exports without reporting, and say how many rows each table took in and kept.
-
-    What the cleaning met is logged and kept in ``diagnostics``, by default a new scratch store.
-    """
-    raw = read_csv_exports(spark, csv_dir, paths, **(csv_options or {}))
-    stage_tables(raw, store, cleaning)
-    report_on_cleaning(raw, diagnostics or scratch_store(spark, "diagnostics"))
-    return account_for_staging(raw, store)
-
-
-def stage_tables(raw: Exports, store: TableStore, cleaning: str = "standard") -> None:
-    """Clean the exports in one of the ``CLEANINGS`` ways and replace the seven staged tables."""
-    staged = CLEANINGS[cleaning](raw)
-    _write_all(store, {name: staged(name) for name in SOURCE_OF})
-
-
-def report_on_cleaning(raw: Exports, diagnostics: TableStore) -> None:
-    """Store product counts and missing values around the product filters, and samples per zip."""
-    translated = translate_products(raw.products, raw.category_translation)
-    per_step = {
-        "product_cleaning_counts": count_cleaning_steps(translated),
-        "product_missing_profile": count_missing_values(translated),
-    }
-    _write_all(diagnostics, {**per_step, "zip_sample_counts": count_samples(raw.geolocation)})
-    if log.isEnabledFor(logging.INFO):
-        for name in per_step:
-            for step in diagnostics.read(name).collect():
-                log.info("%s: %s", name, step.asDict())
+    """Stage the CSV exports without reporting, and count the rows that each took in and kept."""
+    raw = read_csv_exports(spark, csv_dir, paths, single_line, **(csv_options or {}))
+    diagnostics = diagnostics or scratch_store(spark, "diagnostics")
+    return account_for_staging(stage_tables(raw, store, cleaning, with_reviews, diagnostics), store)
 
 
 def write_reports(
@@ -123,10 +102,10 @@ def write_reports(
     The located items are joined once for all reports. ``distinct_units`` counts the units of a
     product from one seller once per order; ``item_report=False`` skips the one large table.
     """
-    located = locate_items(store.read, distinct_units, with_payments=True)
+    located = locate_items(stored(store), distinct_units, with_payments=True)
     with cached(located.select(*ITEM_DISTANCE_COLUMNS, "seller_state", "paid")) as fact:
         if item_report:
-            _write_all(store, {ITEM_DISTANCE_TABLE: fact.select(*ITEM_DISTANCE_COLUMNS)})
+            write_tables(store, {ITEM_DISTANCE_TABLE: fact.select(*ITEM_DISTANCE_COLUMNS)})
         distances = mean_distance_by_state(state_distance_sums(fact), anchor)
         cells = checkpoint(revenue_cells(fact, store.read(PRODUCTS)))
     reports = {
@@ -134,7 +113,7 @@ def write_reports(
         REVENUE_TABLE: revenue_cross_tab(cells).wide,
         SHARE_TABLE: share_cross_tab(cells).wide,
     }
-    _write_all(store, reports)
+    write_tables(store, reports)
     return (
         stack([distances, cells])
         .groupBy("seller_state")
@@ -146,42 +125,21 @@ def write_reports(
     )
 
 
-def account_for_staging(raw: Exports, store: TableStore) -> DataFrame:
-    """Per staged table, the rows of its source, and its rows and columns as read back."""
-
-    def account(name: str) -> DataFrame:
-        stored = store.read(name)
-        return stored.agg(F.count("*").alias("rows_written")).select(
-            F.lit(name).alias("table_name"),
-            raw[SOURCE_OF[name]].agg(F.count("*")).scalar().alias("rows_read"),
-            "rows_written",
-            F.lit(len(stored.columns)).alias("column_count"),
-        )
-
-    return checkpoint(stack(map(account, SOURCE_OF)))
-
-
 def account_for_tables(store: TableStore) -> DataFrame:
     """The stored rows of all eleven tables, with control totals for distance and revenue."""
 
     def account(name: str) -> DataFrame:
-        stored = store.read(name)
+        table = store.read(name)
         control = F.lit(None)
         if name == ITEM_DISTANCE_TABLE:
             control = total("distance_km")
         elif name == REVENUE_TABLE:
-            amounts = F.array(*map(named, stored.columns[1:])).cast("array<double>")
+            amounts = F.array(*map(named, table.columns[1:])).cast("array<double>")
             control = total(F.aggregate(amounts, F.lit(0.0), lambda so_far, more: so_far + more))
-        return stored.agg(
+        return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             control.cast("double").alias("total"),
         )
 
     return checkpoint(stack(map(account, (*SOURCE_OF, *REPORT_TABLES))))
-
-
-def _write_all(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
-    writes = {name: partial(store.write, name, rows) for name, rows in tables.items()}
-    run_concurrently(store.spark, writes)
-    log.info("replaced %s in %s", ", ".join(tables), store)

@@ -11,6 +11,8 @@ from marketmile.plans.cleaning.orders import kept_orders
 from marketmile.plans.cleaning.products import kept_products
 from marketmile.plans.cleaning.sellers import tidy_sellers
 from marketmile.sources.exports import Exports, read_exports
+from marketmile.sources.schemas import SCHEMAS
+from marketmile.sources.stores import TableStore
 
 # The names under which the tables are stored, which downstream readers rely on.
 CUSTOMERS = "customer_df"
@@ -20,6 +22,7 @@ SELLERS = "seller_df"
 ORDERS = "orders_df"
 PRODUCTS = "product_df"
 CENTROIDS = "geolocation_df"
+REVIEWS = "reviews_df"
 
 SOURCE_OF = {
     CUSTOMERS: "customers",
@@ -30,8 +33,10 @@ SOURCE_OF = {
     PRODUCTS: "products",
     CENTROIDS: "geolocation",
 }
+# No report needs the reviews, so they are staged only on request.
+SOURCE_WITH_REVIEWS = {**SOURCE_OF, REVIEWS: "order_reviews"}
 
-# Gives a staged table by name. A store's ``read`` is one; ``cleaned`` makes another.
+# Gives a staged table by name; see ``cleaned`` and ``stored``.
 StagedTables = Callable[[str], DataFrame]
 
 
@@ -45,12 +50,22 @@ def cleaned(raw: Exports, trim: bool = False) -> StagedTables:
     }
 
     def table(name: str) -> DataFrame:
-        source = raw[SOURCE_OF[name]]
+        source = raw[SOURCE_WITH_REVIEWS[name]]
         return cleaners[name](source) if name in cleaners else source
 
     return table
 
 
+def stored(store: TableStore) -> StagedTables:
+    """The staged tables of a store, without undeclared columns, which could clash in joins."""
+
+    def table(name: str) -> DataFrame:
+        rows, declared = store.read(name), SCHEMAS[SOURCE_WITH_REVIEWS[name]].names
+        return rows.drop(*(column for column in rows.columns if column.lower() not in declared))
+
+    return table
+
+
 def read_cleaned(spark: SparkSession, data_dir: str) -> StagedTables:
     """The staged tables straight from Parquet exports, without storing them."""
     return cleaned(read_exports(spark, data_dir))

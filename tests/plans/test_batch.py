@@ -1,15 +1,21 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from marketmile.definitions import definition
 from marketmile.plans.reports.batch import REPORT_TABLES, run_batch, run_staging, write_reports
 from marketmile.plans.reports.distance import ITEM_DISTANCE_TABLE, STATE_DISTANCE_TABLE
 from marketmile.plans.reports.revenue import REVENUE_TABLE, SHARE_TABLE
-from marketmile.plans.reports.staged import PAYMENTS, SELLERS, SOURCE_OF
+from marketmile.plans.reports.staged import ITEMS, PAYMENTS, REVIEWS, SELLERS, SOURCE_OF
+from marketmile.plans.reports.staging import stage_tables
 from marketmile.sources.csv_files import InputError, csv_path
+from marketmile.sources.exports import Exports, read_exports
 from marketmile.sources.jdbc import embedded_database
-from marketmile.sources.stores import MissingTableError, ParquetStore
+from marketmile.sources.schemas import SCHEMAS
+from marketmile.sources.stores import REPLACED_FOLDER, MissingTableError, ParquetStore
 from tests.support import assert_matches_sql, assert_rows, failing_rows, sql_rows, write_csv_exports
-from tests.worked_example import DEGREE_KM
+from tests.worked_example import DEGREE_KM, TABLES
 
 ACCOUNT = [
     ("customer_df", 3, None),
@@ -31,6 +37,17 @@ def store(spark, tmp_path):
     return ParquetStore(spark, str(tmp_path / "store"))
 
 
+def files_of(store):
+    return sorted(Path(store.root).rglob("*"))
+
+
+def item_files(folder, contents):
+    folder.mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_text(content)
+    return {"order_items": str(folder)}
+
+
 @pytest.mark.parametrize("in_database", [False, True])
 def test_batch_goes_from_csv_to_the_four_reports(spark, example_csv, store, in_database):
     store = embedded_database(spark) if in_database else store
@@ -43,6 +60,9 @@ def test_batch_goes_from_csv_to_the_four_reports(spark, example_csv, store, in_d
     assert_rows(shares, [("MG", 0.0, 0.0), ("RJ", 100.0, 0.0), ("SP", 300 / 19, 1600 / 19)])
     assert ("payment_value", "decimal(12,2)") in store.read(PAYMENTS).dtypes
     assert store.read(SELLERS).where("seller_id = 's1'").first().seller_city == ' old "town", '
+    if in_database:
+        assert spark.read.jdbc(store.url, PAYMENTS).columns == SCHEMAS["order_payments"].names
+        assert spark.read.jdbc(store.url, REVENUE_TABLE).columns == revenue.columns
 
 
 def test_batch_reports_equal_the_single_jobs(spark, sample, store, tmp_path):
@@ -75,7 +95,8 @@ def test_a_rerun_after_a_stop_leaves_just_the_right_tables(spark, example_csv, s
     with pytest.raises(Exception, match="stopped"):
         run_batch(spark, example_csv, StoppingStore(spark, store.root))
     assert_rows(run_batch(spark, example_csv, store), ACCOUNT)
-    assert {path.name for path in (tmp_path / "store").iterdir()} == {*SOURCE_OF, *REPORT_TABLES}
+    names = {path.name for path in (tmp_path / "store").iterdir()}
+    assert names == {*SOURCE_OF, *REPORT_TABLES, REPLACED_FOLDER}
 
 
 def test_each_half_runs_alone_and_without_reviews(spark, example_csv, store, tmp_path):
@@ -104,3 +125,64 @@ def test_each_half_runs_alone_and_without_reviews(spark, example_csv, store, tmp
     )
     assert_rows(later.read(SHARE_TABLE).where("seller_state = 'SP'"), [("SP", 18.75, 81.25)])
     assert not (tmp_path / "store" / ITEM_DISTANCE_TABLE).exists()
+
+
+def test_one_bad_file_among_several_leaves_the_earlier_tables(spark, example_csv, store, tmp_path):
+    run_staging(spark, example_csv, store)
+    before = files_of(store)
+    # The two faults are made up for the test.
+    good = ",".join(SCHEMAS["order_items"].names) + "\no1,1,p1,s1,,1.00,2.00\n"
+    short = good.replace(",freight_value", "").replace(",2.00", "")
+    malformed = good.replace("1.00", "one")
+
+    paths = item_files(tmp_path / "short", [good, good, short, good, good])
+    with pytest.raises(InputError, match="2.csv lacks the columns freight_value"):
+        run_batch(spark, example_csv, store, paths=paths)
+    assert files_of(store) == before
+
+    with pytest.raises(Exception, match="price is no decimal"):
+        run_batch(spark, example_csv, store, paths=item_files(tmp_path / "bad", [good, malformed]))
+    assert store.read(ITEMS).count() == 9
+
+
+def test_batch_with_undeclared_columns_reviews_and_diagnostics(spark, example_csv, store, tmp_path):
+    header = ["seller_state", *SCHEMAS["order_items"].names]
+    paths = item_files(tmp_path / "items", [",".join(header) + "\n 007 ,o1,1,p1,s1,,,\n"])
+    diagnostics = ParquetStore(spark, str(tmp_path / "diagnostics"))
+    run_batch(spark, example_csv, store, paths=paths, with_reviews=True, diagnostics=diagnostics)
+    assert_rows(store.read(ITEMS), [(" 007 ", "o1", 1, "p1", "s1", None, None, None)])
+    assert_rows(store.read(STATE_DISTANCE_TABLE), [("SP", 0.0, 1)])
+    assert store.read(REVIEWS).columns == SCHEMAS["order_reviews"].names
+    samples = [(1000, 2), (2000, 1), (3000, 3), (4000, 1), (None, 0)]
+    assert_rows(diagnostics.read("zip_sample_counts"), samples)
+
+
+def test_staging_reads_each_row_of_each_export_once(spark, worked_example, store, tmp_path):
+    raw, rows_seen = read_exports(spark, worked_example), spark.sparkContext.accumulator(0)
+    is_seen = F.udf(lambda: rows_seen.add(1) or True, "boolean").asNondeterministic()
+    diagnostics = ParquetStore(spark, str(tmp_path / "diagnostics"))
+    watched = Exports(lambda name: raw[name].where(is_seen()))
+    rows_read = stage_tables(watched, store, diagnostics=diagnostics)
+    assert rows_read == {name: len(TABLES[source]) for name, source in SOURCE_OF.items()}
+    assert rows_seen.value == sum(map(len, TABLES.values()))
+
+
+def test_a_refused_batch_gives_its_checks_and_changes_nothing(spark, example_csv, store, tmp_path):
+    # Three of the five products fail, which is the greatest share of any input.
+    assert run_batch(spark, example_csv, store, limit_percent=60).first().published
+    before, diagnostics = files_of(store), ParquetStore(spark, str(tmp_path / "diagnostics"))
+    checks = run_batch(spark, example_csv, store, limit_percent=59, diagnostics=diagnostics)
+    assert_rows(
+        checks.drop("limit_percent"),
+        [
+            ("customers", 3, 1, True, False, 3),
+            ("sellers", 3, 0, True, False, 3),
+            ("products", 5, 3, False, False, 2),
+            ("geolocation", 8, 2, True, False, 5),
+            ("market_orders", 7, 3, True, False, 4),
+            ("order_items", 9, 0, True, False, 9),
+            ("order_payments", 5, 0, True, False, 5),
+        ],
+    )
+    assert files_of(store) == before
+    assert diagnostics.read("product_missing_profile").count() == 2
