@@ -1,9 +1,12 @@
 """An exact n-gram Jaccard self-join, by prefix filters under several global orders.
 
-1. A fixed-size table of shingle counts gives the first order: frequent shingles go last.
-2. Texts that share a prefix token under it are gathered into *neighbourhoods*: each token's texts
+1. A fixed-size table of shingle counts gives the first order: frequent shingles go last. Each
+   text's prefix under it is taken with a margin, so that linked texts share many of its tokens.
+2. The exact counts of those tokens give the second order. A text can spare as many of its commonest
+   as the margin guarantees, which removes the phrases that unrelated texts have in common.
+3. Texts that share a token under both orders are gathered into *neighbourhoods*: each token's texts
    join the neighbourhood of one of them, its hub. Every linked pair meets in some neighbourhood.
-3. Neighbourhoods are packed or cut into *cells* of bounded size. There the filters of all orders
+4. Neighbourhoods are packed or cut into *cells* of bounded size. There the filters of three orders
    are intersected, and the pairs that pass are verified on the whole sets (``shingles.Cell``).
 
 Exact copies take part once, and candidate pairs never become rows. A large group of near copies is
@@ -29,6 +32,8 @@ from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.sources.scratch import checkpoint
 
 _STRIPES = 256
+# A prefix's margin is this share of the overlap that the text needs for a link.
+_MARGIN = 1 / 8
 # A text weighs its shingles and this many more, which bounds the texts of a cell as well.
 _TEXT_WEIGHT = 500
 
@@ -125,13 +130,15 @@ class _Join:
         text = or_empty("text")
         keyed = docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
         self._levels = frequency_levels(_count_shingles(keyed.select("text"), options))
-        self.members = checkpoint(self._neighbourhoods(self._shared_prefix_tokens(keyed)))
+        postings = checkpoint(self._second_prefixes(self._first_prefixes(keyed)))
+        self.members = checkpoint(self._neighbourhoods(postings))
 
         wanted = keyed.join(lookup_table(self.members.select("key").distinct()), "key", "semi")
         wanted = wanted.withColumn("fingerprint", fingerprint("text"))
         self.texts = checkpoint(wanted.dropDuplicates(["fingerprint"]))
 
-    def _shared_prefix_tokens(self, keyed: DataFrame) -> DataFrame:
+    def _first_prefixes(self, keyed: DataFrame) -> DataFrame:
+        """With a margin of m, a prefix holds the first m + 1 tokens shared with any linked text."""
         similarity, levels = self._similarity, self._levels
 
         def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,29 +147,42 @@ class _Join:
                 sizes, heads = [], []
                 for own in shingle_sets(batch["text"].take(first_copies), similarity.words, levels):
                     sizes.append(len(own))
-                    heads.append(own[: similarity.prefix_length(len(own))].copy())
+                    margin = int(len(own) * similarity.percent * _MARGIN / 100)
+                    heads.append(own[: similarity.prefix_length(len(own)) + margin].copy())
                 bounds = offsets_of([len(head) for head in heads]).astype(np.int32)
                 prefix = pa.ListArray.from_arrays(bounds, np.concatenate(heads))
                 yield pa.record_batch({"key": keys, "size": sizes, "prefix": prefix})
 
-        postings = keyed.mapInArrow(prefixes, "key long, size long, prefix array<long>").select(
+        return keyed.mapInArrow(prefixes, "key long, size long, prefix array<long>").select(
             "key", "size", F.posexplode("prefix").alias("position", "token")
         )
-        # Nearly all rare tokens have one text, and go here. Frequent ones are not brought together.
-        is_frequent = F.col("token") >= 1 << HASH_BITS
-        holders = Window.partitionBy("token", F.when(is_frequent, F.col("key")).otherwise(0))
-        is_shared = is_frequent | (F.min("key").over(holders) != F.max("key").over(holders))
-        return checkpoint(postings.withColumn("shared", is_shared).where("shared").drop("shared"))
+
+    def _second_prefixes(self, postings: DataFrame) -> DataFrame:
+        """The shared tokens of each text but for the commonest, and where its first one stood."""
+        # Tokens that are frequent by the first order stay last, and are not brought together.
+        key, is_frequent = F.col("key"), F.col("token") >= 1 << HASH_BITS
+        holders = Window.partitionBy("token", F.when(is_frequent, key).otherwise(0)).orderBy(key)
+        all_holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_shared = is_frequent | (F.min(key).over(all_holders) != F.max(key).over(all_holders))
+        is_copy = F.lag(key).over(holders).eqNullSafe(key)
+        counted = {"holders": F.count("*").over(all_holders), "stays": is_shared & ~is_copy}
+        shared = postings.withColumns(counted).where("stays")
+
+        # The margin of the smallest text that could link with this one.
+        percent = self._similarity.percent
+        spare = F.floor(F.ceil(F.col("size") * percent / 100) * percent * _MARGIN / 100)
+        own = Window.partitionBy(key)
+        commonest = own.orderBy(F.when(~is_frequent, -F.col("holders")), F.desc("token"))
+        ranked = {"place": F.row_number().over(commonest), "position": F.min("position").over(own)}
+        kept = shared.withColumns(ranked).where(F.col("place") > spare)
+        return kept.select("key", "size", "position", "token")
 
     def _neighbourhoods(self, postings: DataFrame) -> DataFrame:
         hubs = postings.groupBy("token").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
-        members = (
-            splittable_join(postings, hubs.where(F.col("hub") != F.col("last")), "token")
-            .groupBy("hub", "key", "size")
-            .agg(F.min("position").alias("position"))
-        )
+        with_hub = splittable_join(postings, hubs.where(F.col("hub") != F.col("last")), "token")
+        members = with_hub.select("hub", "key", "size", "position").distinct()
         smallest = members.groupBy("hub").agg(F.min("size").alias("smallest"))
-        # Where a pair's first common token brings it, the tokens before that are not in common.
+        # No linked text has any of the tokens that stand before a text's first shared one.
         size = F.col("size")
         can_link = self._similarity.links(size - F.col("position"), size, F.col("smallest"))
         return (
@@ -224,7 +244,7 @@ class _Join:
             pairs = [{"a": names[a], "b": names[b], "similarity": value} for a, b, value in found]
             return pa.Table.from_pylist(pairs, layout)
 
-        filled = splittable_join(cells, self.texts, "key").drop("key")
+        filled = splittable_join(self.texts, lookup_table(cells), "key").drop("key")
         return filled.groupBy("cell").applyInArrow(join_cell, "a string, b string, similarity double")
 
     def _tiles(self, weight: Column) -> Column:
