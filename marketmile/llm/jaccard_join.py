@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketmile.functions.numbers import ColumnOrName, total
-from marketmile.llm.arrays import offsets_of, text_slices
+from marketmile.llm.arrays import offsets_of
 from marketmile.llm.corpus import ROW_KEY, WORD, or_empty, read_table, row_key, rows_by_key, unpack
 from marketmile.llm.shingles import HASH_BITS, Cell, Similarity, frequency_levels, shingle_sets
 from marketmile.operators.graph import connected_components
@@ -108,7 +109,7 @@ def _with_groups(docs: DataFrame, options: JoinOptions, *more: Column) -> DataFr
         keyed = join.texts.join(known, F.col("fingerprint") == F.col("a"))
         groups = keyed.select("key", F.xxhash64("b").alias("crowd"))
         members = splittable_join(members, groups, "key", "left")
-        members = checkpoint(members.withColumn("group", F.coalesce("crowd", "group")).drop("crowd"))
+        members = checkpoint(members.withColumn("group", F.coalesce("crowd", "group")))
     links = join.links(join.all_cells(members)).select("a", "b")
     components = connected_components(links if known is None else links.union(known))
 
@@ -161,12 +162,13 @@ class _Join:
         """The shared tokens of each text but for the commonest, and where its first one stood."""
         # Tokens that are frequent by the first order stay last, and are not brought together.
         key, is_frequent = F.col("key"), F.col("token") >= 1 << HASH_BITS
-        holders = Window.partitionBy("token", F.when(is_frequent, key).otherwise(0)).orderBy(key)
+        postings = postings.withColumn("apart", F.when(is_frequent, key).otherwise(0))
+        holders = Window.partitionBy("token", "apart").orderBy(key)
         all_holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_shared = is_frequent | (F.min(key).over(all_holders) != F.max(key).over(all_holders))
         is_copy = F.lag(key).over(holders).eqNullSafe(key)
-        counted = {"holders": F.count("*").over(all_holders), "stays": is_shared & ~is_copy}
-        shared = postings.withColumns(counted).where("stays")
+        shared = postings.withColumn("stays", is_shared & ~is_copy).where("stays")
+        shared = shared.withColumn("holders", F.count("*").over(all_holders))
 
         # The margin of the smallest text that could link with this one.
         percent = self._similarity.percent
@@ -185,11 +187,9 @@ class _Join:
         # No linked text has any of the tokens that stand before a text's first shared one.
         size = F.col("size")
         can_link = self._similarity.links(size - F.col("position"), size, F.col("smallest"))
-        return (
-            splittable_join(members, smallest, "hub")
-            .where(can_link)
-            .select("hub", "key", F.col("key").alias("group"), (size + _TEXT_WEIGHT).alias("weight"))
-        )
+        members = splittable_join(members, smallest, "hub").where(can_link)
+        weight = (size + _TEXT_WEIGHT).alias("weight")
+        return members.select("hub", "key", F.col("key").alias("group"), weight)
 
     def crowd_cells(self) -> DataFrame:
         """Cells that connect most of each large group of near copies, at a linear cost.
@@ -245,7 +245,7 @@ class _Join:
             return pa.Table.from_pylist(pairs, layout)
 
         filled = splittable_join(self.texts, lookup_table(cells), "key").drop("key")
-        return filled.groupBy("cell").applyInArrow(join_cell, "a string, b string, similarity double")
+        return filled.groupBy("cell").applyInArrow(join_cell, from_arrow_schema(layout))
 
     def _tiles(self, weight: Column) -> Column:
         return F.ceil(weight / self._tile)
@@ -256,7 +256,7 @@ def _count_shingles(texts: DataFrame, options: JoinOptions) -> np.ndarray:
     counters, width = options.counters, options.similarity.words
 
     def stripes(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"stripe": numbers, "counts": list(counts.reshape(len(numbers), -1))})
+        return pa.record_batch({"stripe": numbers, "counts": np.split(counts, len(numbers))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
@@ -273,8 +273,8 @@ def _count_shingles(texts: DataFrame, options: JoinOptions) -> np.ndarray:
         yield stripes(batch["stripe"].to_numpy()[:1], counts)
 
     schema = "stripe long, counts array<long>"
-    summed = texts.mapInArrow(count, schema).groupBy("stripe").applyInArrow(add_up, schema).toArrow()
-    counts = summed.sort_by("stripe")["counts"].combine_chunks().flatten().to_numpy()
+    summed = texts.mapInArrow(count, schema).groupBy("stripe").applyInArrow(add_up, schema)
+    counts = summed.toArrow().sort_by("stripe")["counts"].combine_chunks().flatten().to_numpy()
     return counts if len(counts) else np.zeros(counters, np.int64)
 
 

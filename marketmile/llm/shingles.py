@@ -41,7 +41,7 @@ def shingle_sets(
     """The distinct shingles of each text as sorted integer tokens, with A-Z lower-cased.
 
     A text of fewer than ``width`` words is one shingle, and one without words has none. A token is
-    a hash of ``HASH_BITS`` bits. ``levels``, a table by hash, is put above them to change the order.
+    a hash of ``HASH_BITS`` bits. ``levels``, a table by hash, goes above them to change the order.
     """
     for part in text_slices(texts):
         words, counts = word_hashes(part)
@@ -133,5 +133,6 @@ class Cell:
         owners = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
         holders = np.zeros((len(distinct), len(lengths) // 64 + 1), "<u8")
         np.bitwise_or.at(holders, (tokens, owners // 64), np.uint64(1) << owners % 64)
-        met = [np.bitwise_or.reduce(holders[own]) for own in np.split(tokens, lengths.cumsum()[:-1])]
+        prefixes = np.split(tokens, lengths.cumsum()[:-1])
+        met = [np.bitwise_or.reduce(holders[prefix]) for prefix in prefixes]
         return np.unpackbits(np.array(met).view(np.uint8), 1, len(lengths), "little").view(bool)

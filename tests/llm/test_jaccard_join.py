@@ -94,7 +94,8 @@ def test_further_orders_drop_candidates_of_the_first_but_no_link():
     texts, similarity = related_texts(), Similarity()
     sets = list(shingle_sets(pa.array(texts), similarity.words))
     prefixes = [set(tokens[: similarity.prefix_length(len(tokens))]) for tokens in sets]
-    by_first_order = {(a, b) for a, b in combinations(range(len(sets)), 2) if prefixes[a] & prefixes[b]}
+    pairs = combinations(range(len(sets)), 2)
+    by_first_order = {(a, b) for a, b in pairs if prefixes[a] & prefixes[b]}
     by_all_orders = set(zip(*Cell(sets, similarity).candidates().nonzero()))
     assert {(a, b) for a, b, _ in all_links(texts)} < by_all_orders < by_first_order
     assert not any(texts[a].startswith(prose(24, 70)) for a, _ in by_all_orders)
