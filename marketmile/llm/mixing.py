@@ -69,6 +69,7 @@ def mix_sources(
     ``weights`` maps sources to weights, unnamed sources weighing 0, or is a sequence that is dealt
     out again and again over the sources in code point order, null last. No target exceeds
     ``max_passes`` times its source's size; what it would have had goes to the others by weight.
+    Each source misses its target by less than one of its own documents.
 
     The mix depends only on the rows' content and the seed. A null source is a source, a text
     without words is never taken, and repeated rows are separate documents, whatever their ids.
@@ -138,10 +139,12 @@ def _finish_times(sizes: DataFrame, targets: DataFrame, passes: int, seed: int)
         ["queue"],
         running_sums={"queued": F.col("size")},
     )
+    # A queue closes once it has met its target, so that it cannot use up what others leave over.
+    queued, finish = F.col("queued"), F.try_divide("queued", "target").alias("finish")
     return (
         splittable_join(queues, targets, "queue")
-        .where((F.col("target") > 0) & (F.col("queued") <= F.col("cap")))
-        .select("number", ROW_KEY, "size", "queue", F.try_divide("queued", "target").alias("finish"))
+        .where((queued - F.col("size") < F.col("target")) & (queued <= F.col("cap")))
+        .select("number", ROW_KEY, "size", "queue", finish)
     )
 
 

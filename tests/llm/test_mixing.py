@@ -45,8 +45,8 @@ def test_sources_come_near_their_targets(spark, many_tasks, tmp_path, rows):
     largest = max((row.size for row in usage), default=0)
     assert 0 <= 1.5 * sum(sizes.values()) - sum(row.taken for row in usage) <= largest
     for source, target in targets.items():
-        taken = sum(row.taken for row in usage if row.source == source)
-        assert abs(taken - target) <= largest + 0.01 * target
+        own = [row for row in usage if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
 
 def test_every_prefix_of_the_mix_has_the_proportions(spark, many_tasks):
