@@ -1,8 +1,8 @@
 """A graph of nearest neighbours by inner product, built by NN-descent.
 
-A neighbour of a neighbour is likely to be a neighbour (Dong, Charikar and Li, 2011). Each pass joins
-the links around every node with the vectors at their far ends, introduces those nodes to each other,
-and keeps every node's best links. The first links come from the leaves of random projection trees.
+A neighbour of a neighbour is likely to be a neighbour (Dong, Charikar and Li, 2011). Each pass
+joins the links around every node with the vectors at their far ends, introduces those nodes to each
+other, and keeps every node's best links. The leaves of random projection trees give the first ones.
 
 Nodes are rows of ``node``, ``segment`` and ``vector``; links never leave a segment. Vectors travel
 as one byte per component, which is exact enough to choose links.
@@ -59,7 +59,8 @@ def both_ways(graph: DataFrame) -> DataFrame:
 def _keep_best(offers: DataFrame, degree: int) -> DataFrame:
     by_link = offers.repartition("node").groupBy("node", "neighbour")
     links = by_link.agg(F.max("score").alias("score"), F.min("born").alias("born"))
-    return checkpoint(top_per_group(links, ["node"], [F.desc("score"), "neighbour"], degree, "place"))
+    best_first = [F.desc("score"), "neighbour"]
+    return checkpoint(top_per_group(links, ["node"], best_first, degree, "place"))
 
 
 def _first_links(coded: DataFrame, leaf_nodes: int) -> DataFrame:

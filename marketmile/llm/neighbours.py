@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmile.functions.numbers import is_finite
+from marketmile.functions.numbers import is_finite, or_zero
 from marketmile.llm.corpus import read_table
 from marketmile.llm.neighbour_graph import both_ways, descend
 from marketmile.operators.ordering import top_per_group
@@ -53,7 +53,7 @@ def build_index(
     the ids that can ever be returned: ties go to the smaller id, and one may be the query's own.
     """
     firsts = top_per_group(_usable(embeddings), ["vector"], ["id"], neighbours + 1, "place")
-    distinct = checkpoint(firsts.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    distinct = checkpoint(firsts.groupBy("vector").agg(F.collect_list("id").alias("ids")))
 
     segments, first = {}, 0
     for length, count in sorted(distinct.groupBy(F.size("vector")).count().collect()):
@@ -69,7 +69,8 @@ def build_index(
     # Links back to the nodes that chose a node make unpopular nodes reachable.
     by_link = both_ways(descend(nodes, degree)).repartition("node").groupBy("node", "neighbour")
     links = by_link.agg(F.max("own").alias("own"), F.min("place").alias("place"))
-    links = top_per_group(links, ["node"], [F.desc("own"), "place", "neighbour"], 2 * degree, "kept")
+    own_first = [F.desc("own"), "place", "neighbour"]
+    links = top_per_group(links, ["node"], own_first, 2 * degree, "kept")
     places = F.collect_list((F.col("neighbour") % _SEGMENT_STRIDE).cast("int")).alias("links")
     linked = nodes.join(links.groupBy("node").agg(places), "node", "left")
     return NeighbourIndex(checkpoint(linked), segments, neighbours)
@@ -111,6 +112,17 @@ def search(index: NeighbourIndex, queries: DataFrame, beam: int = BEAM) -> DataF
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(index: NeighbourIndex, queries: DataFrame, beam: int = BEAM) -> float | None:
+    """The share of the true neighbours that a search finds, to choose a ``beam`` by.
+
+    The truth comes from scoring every vector, so a sample of the queries is the usual input.
+    """
+    pair = ["query_id", "vec_id"]
+    found = search(index, queries, beam).select(*pair, F.lit(1).alias("found"))
+    truth = search(index, queries, beam=_SEGMENT_STRIDE)
+    return truth.join(found, pair, "left").agg(F.avg(or_zero("found"))).first()[0]
+
+
 class _Segment:
     """One segment's graph, in a task's memory."""
 
@@ -151,7 +163,7 @@ class _Segment:
             best = np.argsort(-scores)[:beam]
             nodes, scores = nodes[best], scores[best]
             steps = nodes[~followed[nodes]][:_STEPS_AT_ONCE]
-            if not len(steps):
+            if not len(steps) or len(nodes) == len(seen):
                 return nodes
             reached = self._links[steps].ravel()
             fresh = np.sort(reached[~seen[reached]])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmile.llm.neighbour_graph import descend
-from marketmile.llm.neighbours import build_index, nearest_embeddings, search
+from marketmile.llm.neighbours import build_index, measure_recall, nearest_embeddings, search
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_rows
 
@@ -34,17 +34,18 @@ def recall(found, expected):
 def test_recall_over_several_segments_with_clusters_and_uneven_lengths(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(30, 24))[random.integers(30, size=6000)]
-    vectors = (centres + 0.7 * random.normal(size=centres.shape)) * random.uniform(0.5, 2, (6000, 1))
-    vectors = vectors.astype(np.float32)
+    vectors = (random.normal(centres, 0.7) * random.uniform(0.5, 2, (6000, 1))).astype(np.float32)
     rows = with_clashing_columns(spark.createDataFrame(table(list(enumerate(vectors)))))
     index = build_index(rows, degree=16, segment_nodes=4000)
-    found = search(index, rows.where("vec_id % 20 = 0"), beam=60).collect()
+    queries = rows.where("vec_id % 20 = 0")
+    found = search(index, queries, beam=60).collect()
 
     assert len(index.segments[24]) == 2 and len(found) == 300 * 20
     pairs = [(row.query_id, row.vec_id) for row in found]
-    assert recall(pairs, exhaustive(vectors, range(0, 6000, 20))) >= 0.95
-    exact = vectors.astype(np.float64)
-    assert [row.score for row in found] == pytest.approx([exact[a] @ exact[b] for a, b in pairs], 1e-12)
+    share = recall(pairs, exhaustive(vectors, range(0, 6000, 20)))
+    assert share >= 0.95 and measure_recall(index, queries, beam=60) == pytest.approx(share)
+    products = [vectors[a].astype(float) @ vectors[b].astype(float) for a, b in pairs]
+    assert [row.score for row in found] == pytest.approx(products, 1e-12)
 
 
 def test_descent_finds_the_true_graph_from_a_poor_start(spark):
