@@ -173,9 +173,7 @@ def find_secrets(text: str, min_score: float = MIN_SCORE, values_only: bool = Fa
     An ``assign`` span runs from its keyword to the end of its value, unless ``values_only``. A
     literal that is exactly such a value is not listed a second time.
     """
-    spans = [
-        Span(kind, *found.span()) for kind, shape in _SHAPES.items() for found in shape.finditer(text)
-    ]
+    spans = [Span(kind, *hit.span()) for kind in _SHAPES for hit in _SHAPES[kind].finditer(text)]
     if "=" in text or ":" in text or "</" in text:
         keyed = [found for found in _KEYWORD_ASSIGNMENT.finditer(text) if len(found[1]) >= 8]
         spans += [Span("assign", *found.span(1 if values_only else 0)) for found in keyed]
@@ -201,7 +199,8 @@ def mask_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     masked = masked_column(values, "text")
     changes = {"text": masked}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(masked != docs["text"], F.length(masked)).otherwise(docs.n_chars)
+        is_changed = masked != F.col("text")
+        changes["n_chars"] = F.when(is_changed, F.length(masked)).otherwise(F.col("n_chars"))
     return docs.withColumns(changes)
 
 

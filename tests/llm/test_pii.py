@@ -22,14 +22,14 @@ def by_patterns(text):
     def digits(value):
         return [int(digit) for digit in re.findall("[0-9]", value)]
 
-    def luhn(value):
+    def is_card(value):
         doubled = [digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(value)))]
-        return sum(digit - 9 * (digit > 9) for digit in doubled) % 10 == 0
+        return 13 <= len(doubled) <= 19 and sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
 
     patterns = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": ("[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": ("[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     return [
@@ -54,7 +54,7 @@ def test_anchor_expansion_finds_what_the_patterns_find():
 @pytest.mark.parametrize(
     "text, kind, value",
     [
-        ("write to jo.doe [at] mail [dot] example.", "spelled_email", "jo.doe [at] mail [dot] example"),
+        ("to jo.doe [at] mail [dot] example.", "spelled_email", "jo.doe [at] mail [dot] example"),
         ("see ftp://jo:pw123@files/x", "url_login", "jo:pw123"),
         ("from 2001:DB8::8a2e:370:7334, twice", "ipv6", "2001:DB8::8a2e:370:7334"),
         ("Tel.: (030) 555-0100 today", "local_phone", "(030) 555-0100"),

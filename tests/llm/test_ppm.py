@@ -55,7 +55,8 @@ def test_scores_of_training_and_held_out_rows(spark, tmp_path):
     rows = ODD_ROWS + numbered([prose(seed, 60).title() + f" q{seed}€" for seed in range(40)])
     held_out = {n for n, _, _ in rows if n is not None and zlib.crc32(str(n).encode()) % 7 == 2}
     model = DirectModel([text for doc_id, text, _ in rows if doc_id not in held_out], 4)
-    expected = [(n, n in held_out, model.tokens.total(), *model.scores(text)) for n, text, _ in rows]
+    trained = model.tokens.total()
+    expected = [(n, n in held_out, trained, *model.scores(text)) for n, text, _ in rows]
     scores = document_scores(spark, write_corpus(tmp_path, rows))
     columns = "doc_id held_out train_tokens n_tokens n_known base_score score".split()
     assert held_out

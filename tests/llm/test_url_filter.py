@@ -9,7 +9,12 @@ from marketmile.llm.url_filter import entropy, judge_urls, train_url_model
 from tests.llm.samples import CLASHING, with_clashing_columns
 from tests.support import assert_rows
 
-RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/de/": "block"}
+RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/de/": "block",
+}
 LABELLED = "url string, blocked boolean"
 
 
@@ -62,7 +67,8 @@ def test_parts_and_the_longest_fitting_rule(spark, model):
     assert_rows([(row.url, row.host, row.path, row.rule) for row in judged], cases)
     for row in judged:
         assert [row[name] for name in CLASHING] == CLASHING
-        assert row.verdict == RULES.get(row.rule, "block" if row.block_probability > 0.5 else "allow")
+        predicted = "block" if row.block_probability > 0.5 else "allow"
+        assert row.verdict == RULES.get(row.rule, predicted)
 
 
 def test_entropy(spark):
