@@ -6,6 +6,8 @@ they were given. What a stage does with nulls and repeated rows is stated at its
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmile.llm.bpe import WORD_TOKENIZER, Bpe, tokenize_documents
@@ -15,6 +17,7 @@ from marketmile.llm.mixing import mix_sources
 from marketmile.llm.pieces import tokenizer_path
 from marketmile.llm.quality import keep_good_documents
 from marketmile.llm.secrets import mask_secrets
+from marketmile.session import build_session
 from marketmile.sources.scratch import scratch_folder
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized mix, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
