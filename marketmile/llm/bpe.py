@@ -14,7 +14,6 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmile.functions.numbers import ColumnOrName, as_column
-from marketmile.llm.arrays import offsets_of, text_slices
+from marketmile.llm.arrays import offsets_of
 from marketmile.llm.corpus import or_empty, read_table
-from marketmile.llm.pieces import PieceCache, load_tokenizer, tokenizer_path
+from marketmile.llm.pieces import encode_by_pieces, load_tokenizer, tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Scanning is quadratic in a word's length, so longer words keep their ranks in a heap instead.
@@ -127,10 +126,10 @@ class Bpe:
         spellings = [names.get(number, "") for number in range(max(names) + 1)]
         self._spellings = pa.array(_token_bytes(spellings) if self._is_byte_level else spellings)
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The 32-bit ids of each piece of text."""
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece of text."""
         words, counts, added = [], [], {}
-        for piece in pieces:
+        for piece in pieces.to_pylist():
             for number, part in enumerate(self._added_pattern.split(piece)):
                 if number % 2:
                     # An added token takes the place of a word of one symbol.
@@ -149,8 +148,7 @@ class Bpe:
 
         symbols, bounds = _without_gaps(symbols, bounds)
         ids, bounds = _without_gaps(self._merges.apply(symbols, np.diff(bounds)), bounds)
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise((4 * bounds[[0, *counts]]).tolist())]
+        return pa.ListArray.from_arrays(bounds[[0, *counts]].astype(np.int32), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Unknown and null ids are skipped.
@@ -196,9 +194,8 @@ def encode(text: ColumnOrName, bpe: Bpe) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = PieceCache(bpe.encode_pieces)
         for batch in batches:
-            yield from map(cache.encode, text_slices(batch))
+            yield from encode_by_pieces(batch, bpe.encode_pieces)
 
     return bpe_encode(or_empty(text))
 
@@ -221,9 +218,8 @@ def tokenize_documents(docs: DataFrame, bpe: Bpe) -> DataFrame:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = PieceCache(bpe.encode_pieces)
         for batch in batches:
-            for ids in map(cache.encode, text_slices(batch)):
+            for ids in encode_by_pieces(batch, bpe.encode_pieces):
                 yield pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "decoded"])
 
     trip = bpe_round_trip(or_empty("text"))

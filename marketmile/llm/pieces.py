@@ -1,26 +1,28 @@
-"""Tokenizing texts through a cache of their pieces.
+"""Tokenizing texts by their distinct pieces.
 
-A piece is a word with the white space before it. The tokenizers in use never let a token reach from
-one piece into the next, so each distinct piece needs to be encoded only once per task.
+A piece is a word with the white space before it, or the punctuation after one. The tokenizers in
+use never let a token reach from one piece into the next, so each distinct piece of a batch needs to
+be encoded only once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from marketmile.llm.arrays import byte_view, is_space
+from marketmile.llm.arrays import byte_view, is_space, text_slices
 
-CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _MAY_END_IN_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE = "It's a probe,  with\tgaps.\n\n 12 lines!\r\nÉt  end "
+_PROBE = "It's a probe,  with\tgaps.\n\n 12 lines!\r\nÉt  e.g., end "
+_PIECE_BYTES_AT_ONCE = 256 << 10
+
+PieceEncoder = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,45 +39,43 @@ def load_tokenizer(path: str) -> Tokenizer:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    pieces, _ = cut_into_pieces(pa.array([_PROBE]))
-    if ids(_PROBE) != [token for piece in pieces.to_pylist() for token in ids(piece)]:
-        raise ValueError(f"the tokens of {path} reach across white space")
+    probe = _PROBE + "".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    pieces, _ = _cut(pa.array([probe]))
+    if ids(probe) != [token for piece in pieces.to_pylist() for token in ids(piece)]:
+        raise ValueError(f"the tokens of {path} reach across the ends of words")
     return tokenizer
 
 
-def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the offsets at which each text's begin and the last's end."""
-    data, offsets = byte_view(texts)
-    spaces = np.flatnonzero(is_space(data)[2:]) + 2
-    after_word = (data[spaces - 1] > 0x20) & ~np.isin(data[spaces - 2], _MAY_END_IN_SPACE)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, np.searchsorted(cuts, offsets)
-
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text and for its end, whether a new piece is sure to begin there."""
+    ends = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(is_space(data[2:]) & (data[1:-1] > 0x20))
+    ends[spaces[~np.isin(data[spaces], _MAY_END_IN_SPACE)] + 2] = True
+    is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    ends[1:-1] |= is_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return ends
 
-class PieceCache:
-    """Encodes texts, given a function from pieces to the bytes of their 32-bit ids."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
-        self._encode_pieces = encode_pieces
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+def encode_by_pieces(texts: pa.Array, encode: PieceEncoder) -> Iterator[pa.ListArray]:
+    """The ids of the texts, a few at a time. Null is empty."""
+    slices = [_cut(part) for part in text_slices(texts)]
+    numbered = pa.chunked_array([pieces for pieces, _ in slices], pa.string()).dictionary_encode()
+    numbered = numbered.combine_chunks()
+    encoded = [encode(part) for part in text_slices(numbered.dictionary, _PIECE_BYTES_AT_ONCE)]
+    ids_of = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        pieces, firsts = cut_into_pieces(texts)
-        pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    done = 0
+    for pieces, firsts in slices:
+        ids = ids_of.take(numbered.indices[done : done + len(pieces)])
+        yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+        done += len(pieces)
 
-        missing = [piece for piece in distinct if piece not in self._known]
-        encoded = self._encode_pieces(missing)
-        self._known.update(zip(missing, encoded))
-        self._size += _BYTES_PER_ENTRY * len(missing) + sum(map(len, missing + encoded))
 
-        table = pa.array([self._known[piece] for piece in distinct], pa.binary())
-        ids, offsets = byte_view(table.take(pieces.indices))
-        return pa.ListArray.from_arrays(offsets[firsts] // 4, ids.view(np.int32))
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and the offsets at which each text's begin and the last's end."""
+    data, offsets = byte_view(texts)
+    is_cut = word_ends(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, offsets)

@@ -18,20 +18,27 @@ from __future__ import annotations
 import json
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer, pre_tokenizers
 
 from marketmile.functions.numbers import total
 from marketmile.llm import varbyte
-from marketmile.llm.arrays import text_slices
+from marketmile.llm.arrays import byte_view, offsets_of
 from marketmile.llm.corpus import or_empty, read_table
-from marketmile.llm.pieces import PieceCache, load_tokenizer, tokenizer_path
+from marketmile.llm.pieces import (
+    PieceEncoder,
+    encode_by_pieces,
+    load_tokenizer,
+    tokenizer_path,
+    word_ends,
+)
 from marketmile.operators.joins import broadcast_if_small
 from marketmile.operators.ordering import scan_slices, sort_into_slices
 from marketmile.session import shuffle_partitions
@@ -45,6 +52,7 @@ SHARD_TOKENS = 16_000_000
 RECORD_HEADER = "<?qII"
 RANKS_FILE = "ids_by_rank.json"
 _BATCH_TOKENS = 1 << 20
+_PIECES_PER_CALL = 128
 
 
 def write_token_store(
@@ -57,18 +65,18 @@ def write_token_store(
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
     staging = scratch_folder(spark, "token-ids")
-    tokenized = _tokenize(docs, tokenizer, end_id).withColumn("tie", F.monotonically_increasing_id())
-    tokenized.write.parquet(staging, compression="zstd")
-    tokenized = spark.read.parquet(staging)
+    blocks = _tokenize(docs, tokenizer, end_id).withColumn("block", F.monotonically_increasing_id())
+    blocks.write.parquet(staging, compression="zstd")
+    blocks = spark.read.parquet(staging)
 
-    tallies = tokenized.select(F.explode("tally").alias("token", "count"))
-    counts = np.zeros(_vocabulary_size(tokenizer, end_id), np.int64)
-    for token, count in tallies.groupBy("token").agg(total("count")).collect():
+    tallies = blocks.select(F.inline(F.arrays_zip("ids", "counts")))
+    counts = np.zeros(max(end_id, *tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, count in tallies.groupBy("ids").agg(total("counts")).collect():
         counts[token] = count
     ids_by_rank = np.argsort(-counts, kind="stable")
 
-    records = _records(tokenized.where(F.col("coded").isNotNull()), np.argsort(ids_by_rank))
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("record"), "tie"
+    records = _records(blocks, np.argsort(ids_by_rank).astype(np.uint32))
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("record"), "block"
     shards = max(int(counts.sum()) // shard_tokens + 1, shuffle_partitions(spark))
     in_order = records.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     in_order.select(F.col("record").cast("string")).write.text(f"{path}/shards", "none", "\n")
@@ -125,60 +133,74 @@ def _split_records(content: bytes) -> Iterator[tuple[int | None, int, memoryview
         yield doc_id if has_id else None, count, content[at - 1 - size : at - 1]
 
 
-def _vocabulary_size(tokenizer: Tokenizer, end_id: int) -> int:
-    return max(end_id, *tokenizer.get_vocab().values()) + 1
+def piece_encoder(tokenizer: Tokenizer) -> PieceEncoder:
+    """Encodes pieces of text with the ``tokenizers`` package.
+
+    A call costs more than a piece does. The tokens of a plain byte-level tokenizer spell out their
+    text, so there many pieces share a call, and are told apart again by the tokens' lengths.
+    """
+    spells_out = isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+    per_call = _PIECES_PER_CALL if spells_out and tokenizer.normalizer is None else 1
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        token_bytes[number] = len(token.encode() if number in added else token)
+
+    def encode(pieces: pa.Array) -> pa.ListArray:
+        data, offsets = byte_view(pieces)
+        begins_call = ~word_ends(data)[offsets] | (np.arange(len(offsets)) % per_call == 0)
+        texts = [data[start:end].tobytes().decode() for start, end in pairwise(offsets[begins_call])]
+        lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        if per_call == 1:
+            firsts = offsets_of([len(own) for own in lists])
+        else:
+            firsts = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
+    return encode
 
 
 def _tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
-    """A row of ``coded`` plain ids per document, and per task one row with their ``tally``."""
-    size = _vocabulary_size(tokenizer, end_id)
-    layout = pa.schema(
-        {
-            "doc_id": pa.int64(),
-            "n_tokens": pa.int64(),
-            "coded": pa.binary(),
-            "tally": pa.map_(pa.int64(), pa.int64()),
-        }
-    )
-
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        encodings = (tokenizer.encode(piece, add_special_tokens=False) for piece in pieces)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    """Blocks of documents, each ``coded`` by the ranks of its own ``ids`` and their ``counts``."""
+    encode, arrays = piece_encoder(tokenizer), ("doc_ids", "sizes", "ids", "counts")
+    layout = pa.schema(dict.fromkeys(arrays, pa.list_(pa.int64())) | {"coded": pa.binary()})
+
+    def block(doc_ids: list[int | None], lists: pa.ListArray) -> pa.RecordBatch:
+        offsets = lists.offsets.to_numpy()
+        tokens = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+        counts = np.bincount(tokens)
+        by_rank = np.argsort(-counts, kind="stable")
+        coded = varbyte.pack(np.argsort(by_rank).astype(np.uint32).take(tokens))
+        ids = by_rank[: np.count_nonzero(counts)]
+        columns = [doc_ids, np.diff(offsets) + 1, ids, counts[ids], coded]
+        return pa.record_batch([[value] for value in columns], schema=layout)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, counts = PieceCache(encode_pieces), np.zeros(size, np.int64)
         for batch in batches:
-            doc_ids = iter(batch["doc_id"].to_pylist())
-            for lists in map(cache.encode, text_slices(batch["text"])):
-                ends = lists.offsets.to_numpy()[1:]
-                all_ids = np.insert(lists.values.to_numpy(), ends, end_id)
-                counts += np.bincount(all_ids, minlength=size)
-                rows = [
-                    {"doc_id": next(doc_ids), "n_tokens": len(ids), "coded": varbyte.pack(ids)}
-                    for ids in np.split(all_ids, ends[:-1] + np.arange(1, len(ends)))
-                ]
-                yield pa.RecordBatch.from_pylist(rows, layout)
-        tally = [(token, counts[token]) for token in np.flatnonzero(counts)]
-        yield pa.RecordBatch.from_pylist([{"tally": tally}], layout)
+            doc_ids = batch["doc_id"].to_pylist()
+            for lists in encode_by_pieces(batch["text"], encode):
+                yield block(doc_ids[: len(lists)], lists)
+                doc_ids = doc_ids[len(lists) :]
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    schema = "doc_id long, n_tokens long, coded binary, tally map<long, long>"
-    return texts.mapInArrow(tokenize, schema)
+    return texts.mapInArrow(tokenize, from_arrow_schema(layout))
 
 
-def _records(tokenized: DataFrame, rank_of: np.ndarray) -> DataFrame:
-    def record(doc_id: int | None, count: int, coded: bytes) -> bytes:
-        ranked = varbyte.pack(rank_of.take(varbyte.unpack(coded, count)))
-        header = struct.pack(RECORD_HEADER, doc_id is not None, doc_id or 0, count, len(ranked))
-        return header + ranked
+def _records(blocks: DataFrame, rank_of: np.ndarray) -> DataFrame:
+    def record(doc_id: int | None, size: int, coded: bytes) -> bytes:
+        return struct.pack(RECORD_HEADER, doc_id is not None, doc_id or 0, size, len(coded)) + coded
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("doc_id", "n_tokens", "coded"))
-            records = pa.array(map(record, *columns), pa.binary())
-            yield batch.select(["doc_id", "tie"]).append_column("record", records)
-
-    return tokenized.drop("tally").mapInArrow(recode, "doc_id long, tie long, record binary")
+        for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
+            doc_ids, sizes = block["doc_ids"].values, block["sizes"].values.to_numpy()
+            own_ranks = varbyte.unpack(block["coded"].as_py(), sizes.sum())
+            ranks = rank_of[block["ids"].values.to_numpy()].take(own_ranks)
+            records = list(map(record, doc_ids.to_pylist(), sizes, varbyte.pack_runs(ranks, sizes)))
+            numbers = pa.repeat(block["block"], len(records))
+            yield pa.record_batch({"doc_id": doc_ids, "block": numbers, "record": records})
+
+    return blocks.drop("counts").mapInArrow(recode, "doc_id long, block long, record binary")
 
 
 def _shard_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,27 +7,44 @@ one to four little-endian bytes of every value. The last group of four is filled
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
-_SHIFTS = np.array([0, 2, 4, 6], np.uint8)
-# For each control byte, which of the 16 bytes of its four values are stored.
-_STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[:, :, None]).reshape(256, 16)
+from marketmile.llm.arrays import offsets_of, run_sums
+
+# For each control byte, the lengths of its four values, and masks of that many bytes.
+_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+_MASKS = (256**_LENGTHS - 1).astype("<u4")
 
 
 def pack(values: np.ndarray) -> bytes:
     """The coding of unsigned 32-bit integers."""
-    groups = np.zeros((-(-len(values) // 4), 4), "<u4")
-    groups.reshape(-1)[: len(values)] = values
-    extra_bytes = (groups > 0xFF).view(np.uint8) + (groups > 0xFFFF) + (groups > 0xFFFFFF)
-    first, second, third, fourth = extra_bytes.T
+    return pack_runs(values, np.array([len(values)]))[0]
+
+
+def pack_runs(values: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """A coding of its own for each run of values."""
+    filling = -lengths % 4
+    padded = np.insert(values.astype("<u4"), np.repeat(lengths.cumsum(), filling), 0)
+    extra_bytes = (padded > 0xFF).view(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
+    first, second, third, fourth = extra_bytes.reshape(-1, 4).T
     control = first | second << 2 | third << 4 | fourth << 6
-    stored = _STORED.take(control, axis=0).ravel()
-    return control.tobytes() + groups.view(np.uint8).ravel().compress(stored).tobytes()
+    data = padded.view(np.uint8).compress(_MASKS.take(control, axis=0).view(np.uint8).ravel() > 0)
+
+    def split(stream: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        whole = stream.tobytes()
+        return [whole[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
+
+    lengths = lengths + filling
+    parts = split(control, lengths // 4), split(data, lengths + run_sums(extra_bytes, lengths))
+    return list(map(bytes.__add__, *parts))
 
 
 def unpack(coded: bytes, count: int) -> np.ndarray:
-    """The ``count`` integers of a coding. A table says where each control byte's data belong."""
-    control, data = np.split(np.frombuffer(coded, np.uint8), [-(-count // 4)])
-    groups = np.zeros(16 * len(control), np.uint8)
-    groups[np.flatnonzero(_STORED.take(control, axis=0))] = data
-    return groups.view("<u4")[:count]
+    """The ``count`` integers of a coding. Tables say where each begins and which bytes are its."""
+    control, data = np.split(np.frombuffer(bytes(coded) + bytes(3), np.uint8), [-(-count // 4)])
+    lengths = _LENGTHS.take(control, axis=0).ravel()
+    four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+    values = four_bytes.take(lengths.cumsum() - lengths) & _MASKS.take(control, axis=0).ravel()
+    return values[:count]

@@ -33,6 +33,17 @@ def prose(seed: int, n_words: int) -> str:
     return "\n".join(" ".join(words[at : at + 12]) for at in range(0, n_words, 12))
 
 
+def awkward_texts() -> list[str]:
+    """Random runs of what tokenizers treat specially, and some very long words."""
+    chance = random.Random(0)
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b"]
+    pieces = [*"   \n'sStd.,!19aae\u0301İΣß中\U0001f600\x00", "'ll", "the", "<|endoftext|>", "<|"]
+    texts = ["".join(chance.choices(pieces * 3 + spaces, k=chance.randint(0, 30))) for _ in range(3000)]
+    texts += ["".join(map(chr, chance.choices(range(0xD800), k=20))) for _ in range(300)]
+    texts += ["a" * length for length in (1, 2, 63, 64, 65, 66, 5001)]
+    return texts + ["".join(prose(seed, 100).split()) for seed in range(20)]
+
+
 def split_words(text: str | None) -> list[str]:
     """The words of a text, as bytes split them: at ASCII white space only."""
     return [word.decode() for word in (text or "").encode().split()]

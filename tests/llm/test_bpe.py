@@ -1,7 +1,6 @@
 """Byte-pair encoding and decoding against the tokenizers package."""
 
 import json
-import random
 from hashlib import sha256
 from pathlib import Path
 
@@ -10,31 +9,19 @@ import pytest
 from tokenizers import Tokenizer
 
 from marketmile.llm.bpe import WORD_TOKENIZER, Bpe, bpe_digests, decode, encode, tokenize_documents
-from marketmile.llm.pieces import PieceCache, tokenizer_path
+from marketmile.llm.pieces import encode_by_pieces, tokenizer_path
 from marketmile.llm.token_store import BYTE_TOKENIZER
-from tests.llm.samples import ODD_ROWS, documents, prose, sample_rows, write_corpus
+from tests.llm.samples import ODD_ROWS, awkward_texts, documents, sample_rows, write_corpus
 from tests.support import assert_rows
 
 
-def awkward_texts():
-    chance = random.Random(0)
-    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b"]
-    pieces = [*"   \n'sStd.!19aae\u0301İΣß中\U0001f600\x00", "'ll", "the", "<|endoftext|>", "<|"]
-    texts = ["".join(chance.choices(pieces * 3 + spaces, k=chance.randint(0, 30))) for _ in range(3000)]
-    texts += ["".join(map(chr, chance.choices(range(0xD800), k=20))) for _ in range(300)]
-    texts += ["a" * length for length in (1, 2, 63, 64, 65, 66, 5001)]
-    return texts + ["".join(prose(seed, 100).split()) for seed in range(20)]
-
-
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_ids_and_texts_are_those_of_the_package(name):
     texts, bpe = awkward_texts(), Bpe(tokenizer_path(name))
     package = Tokenizer.from_file(tokenizer_path(name))
     expected = [package.encode(text, add_special_tokens=False).ids for text in texts]
-    cache = PieceCache(bpe.encode_pieces)
-    ids = cache.encode(pa.array(texts))
+    (ids,) = encode_by_pieces(pa.array(["skipped", *texts])[1:], bpe.encode_pieces)
     assert ids.to_pylist() == expected
-    assert cache.encode(pa.array(texts)[5:9]).to_pylist() == expected[5:9]
     assert bpe.decode(ids).to_pylist() == [package.decode(one, False) for one in expected]
 
 

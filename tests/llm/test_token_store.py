@@ -5,21 +5,24 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from marketmile.llm import varbyte
-from marketmile.llm.pieces import tokenizer_path
+from marketmile.llm.bpe import WORD_TOKENIZER
+from marketmile.llm.pieces import encode_by_pieces, tokenizer_path
 from marketmile.llm.token_store import (
     BYTE_TOKENIZER,
     RANKS_FILE,
+    piece_encoder,
     read_shard,
     read_token_store,
     token_store_digests,
     write_token_store,
 )
-from tests.llm.samples import ODD_ROWS, documents, sample_rows, write_corpus
+from tests.llm.samples import ODD_ROWS, awkward_texts, documents, sample_rows, write_corpus
 from tests.support import assert_rows
 
 
@@ -42,6 +45,13 @@ def test_coding_round_trip(count):
     assert varbyte.unpack(varbyte.pack(values), count).tolist() == values.tolist()
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name):
+    package, texts = Tokenizer.from_file(tokenizer_path(name)), awkward_texts()
+    (ids,) = encode_by_pieces(pa.array(texts), piece_encoder(package))
+    assert ids.to_pylist() == [package.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize("count", [0, 200])
 def test_digests_match_the_package(spark, sample, tmp_path, count):
     rows, expected, start = sample_rows(sample, count), [], 0
