@@ -14,7 +14,7 @@ from marketmile.llm.neighbours import nearest_embeddings
 from marketmile.llm.pii import personal_data_report
 from marketmile.llm.ppm import document_scores
 from marketmile.llm.quality import quality_report
-from marketmile.llm.secrets import secret_report
+from marketmile.llm.secret_scan import secret_report
 from marketmile.llm.token_store import token_store_digests
 from marketmile.session import build_session
 

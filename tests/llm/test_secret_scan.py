@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pytest
 
-from marketmile.llm.secrets import BASE_KINDS, find_secrets, mask_secrets, secret_report
+from marketmile.llm.secret_scan import BASE_KINDS, find_secrets, mask_secrets, secret_report
 from tests.llm.samples import ODD_ROWS, documents, numbered, prose, sample_rows, write_corpus
 from tests.support import assert_rows
 
