@@ -16,7 +16,7 @@ from marketmile.llm.jaccard_join import drop_near_duplicates
 from marketmile.llm.mixing import mix_sources
 from marketmile.llm.pieces import tokenizer_path
 from marketmile.llm.quality import keep_good_documents
-from marketmile.llm.secrets import mask_secrets
+from marketmile.llm.secret_scan import mask_secrets
 from marketmile.session import build_session
 from marketmile.sources.scratch import scratch_folder
 
