@@ -108,7 +108,7 @@ def _column_ranges(text: str) -> tuple[str, ColumnRanges]:
     table, ranges = text.split("=", 1)
     column, lower, upper, count = ranges.split(",")
     read = datetime.fromisoformat if "-" in lower[1:] else float
-    return table, ColumnRanges(column, read(lower), read(upper), int(count))
+    return table, ColumnRanges.even(column, read(lower), read(upper), int(count))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

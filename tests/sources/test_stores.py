@@ -72,9 +72,9 @@ def test_the_database_holds_exactly_the_given_columns(spark):
     "slicing, sizes",
     [
         (None, [4, 3, 3, 3, 3, 3, 3, 3]),
-        (ColumnRanges("amount", 6, 18, 3), [10, 4, 11]),
-        (ColumnRanges("at", datetime(2023, 1, 5), datetime(2023, 1, 9), 2), [7, 18]),
-        (ColumnRanges("amount", 5, 5, 1), [25]),
+        (ColumnRanges.even("amount", 6, 18, 3), [10, 4, 11]),
+        (ColumnRanges.even("at", datetime(2023, 1, 5), datetime(2023, 1, 9), 2), [7, 18]),
+        (ColumnRanges.even("amount", 5, 5, 1), [25]),
         (Conditions(['"amount" < 4', '"amount" < 6', '"amount" = 9']), [3, 2, 20]),
     ],
 )
@@ -88,6 +88,15 @@ def test_another_writers_table_is_sliced_without_loss_or_doubling(spark, slicing
     assert_rows(table.groupBy(F.spark_partition_id()).count(), enumerate(sizes))
 
 
+def test_amounts_with_a_long_tail_are_spread_over_all_connections(spark):
+    store = embedded_database(spark)
+    amount = F.exp(F.col("id") / 200).cast("decimal(12,2)").alias("amount")
+    store.write("things", spark.range(2000).select(amount))
+    slices = store.read("things").groupBy(F.spark_partition_id()).count().collect()
+    assert len(slices) == store.read_connections
+    assert max(row["count"] for row in slices) < 2000 / 3
+
+
 @pytest.mark.parametrize("bad_loads, expected", [(1, [(0,), (1,)]), (99, [(7,)])])
 def test_rows_doubled_by_a_repeated_task_never_reach_the_table(
     spark, monkeypatch, bad_loads, expected
