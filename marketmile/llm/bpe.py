@@ -32,7 +32,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 SHORT_WORD = 64
 
 _NO_PART = -1
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_REFUSED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
 class Merges:
@@ -55,7 +55,9 @@ class Merges:
         found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
         return np.where(found < 0, self._no_merge, found).astype(np.int32).reshape(left.shape)
 
-    def _merge_short(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+    def _merge_short(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         merged = np.full(len(symbols), _NO_PART, np.int32)
         widest = lengths.max(initial=0)
         # Each row is framed by two parts that merge with nothing.
@@ -178,7 +180,7 @@ def _token_bytes(tokens: list[str]) -> list[bytes]:
 
 def _refuse_unsupported(definition: dict) -> None:
     model, decoder = definition["model"], definition["decoder"]
-    found = [option for option in _UNSUPPORTED if model.get(option)]
+    found = [option for option in _REFUSED if model.get(option)]
     for option in ("single_word", "lstrip", "rstrip", "normalized"):
         found += [f"{option} {t['content']}" for t in definition["added_tokens"] if t[option]]
     if model["type"] != "BPE" or definition["pre_tokenizer"] is None:

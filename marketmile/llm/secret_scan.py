@@ -147,11 +147,11 @@ def _terms(text: str, at: int, end: int) -> Iterator[re.Match]:
 def _read_value(
     text: str, at: int, end: int, assignment: Assignment, constants: dict[str, Assignment]
 ) -> None:
-    for reference in _INTERPOLATION.finditer(text, at, end):
-        assignment.add_literal(text, at, reference.start())
-        if source := constants.get(reference[1] or reference[2]):
+    for variable in _INTERPOLATION.finditer(text, at, end):
+        assignment.add_literal(text, at, variable.start())
+        if source := constants.get(variable[1] or variable[2]):
             assignment.add_constant(source)
-        at = reference.end()
+        at = variable.end()
     assignment.add_literal(text, at, end)
 
 

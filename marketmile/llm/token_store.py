@@ -64,10 +64,10 @@ def write_token_store(
     store. Null ids come last; rows that share an id follow an order that their tokens fix.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
-    staging = scratch_folder(spark, "token-ids")
+    scratch = scratch_folder(spark, "token-ids")
     blocks = _tokenize(docs, tokenizer, end_id).withColumn("block", F.monotonically_increasing_id())
-    blocks.write.parquet(staging, compression="zstd")
-    blocks = spark.read.parquet(staging)
+    blocks.write.parquet(f"{scratch}/blocks", compression="zstd")
+    blocks = spark.read.parquet(f"{scratch}/blocks")
 
     tallies = blocks.select(F.inline(F.arrays_zip("ids", "counts")))
     counts = np.zeros(max(end_id, *tokenizer.get_vocab().values()) + 1, np.int64)
@@ -80,6 +80,7 @@ def write_token_store(
     shards = max(int(counts.sum()) // shard_tokens + 1, shuffle_partitions(spark))
     in_order = records.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     in_order.select(F.col("record").cast("string")).write.text(f"{path}/shards", "none", "\n")
+    Folder(spark, scratch).discard("blocks")
 
     _index(_shard_files(spark, path)).write.parquet(f"{path}/index")
     Folder(spark, path).create_text(RANKS_FILE, json.dumps(ids_by_rank.tolist()))
@@ -146,11 +147,13 @@ def piece_encoder(tokenizer: Tokenizer) -> PieceEncoder:
     for token, number in vocabulary.items():
         token_bytes[number] = len(token.encode() if number in added else token)
 
+    def ids_of(text: np.ndarray) -> list[int]:
+        return tokenizer.encode_batch_fast([str(text, "utf-8")], add_special_tokens=False)[0].ids
+
     def encode(pieces: pa.Array) -> pa.ListArray:
         data, offsets = byte_view(pieces)
         begins_call = ~word_ends(data)[offsets] | (np.arange(len(offsets)) % per_call == 0)
-        texts = [data[start:end].tobytes().decode() for start, end in pairwise(offsets[begins_call])]
-        lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        lists = [ids_of(data[start:end]) for start, end in pairwise(offsets[begins_call])]
         ids = np.fromiter(chain.from_iterable(lists), np.int32)
         if per_call == 1:
             firsts = offsets_of([len(own) for own in lists])

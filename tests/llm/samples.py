@@ -38,7 +38,8 @@ def awkward_texts() -> list[str]:
     chance = random.Random(0)
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b"]
     pieces = [*"   \n'sStd.,!19aae\u0301İΣß中\U0001f600\x00", "'ll", "the", "<|endoftext|>", "<|"]
-    texts = ["".join(chance.choices(pieces * 3 + spaces, k=chance.randint(0, 30))) for _ in range(3000)]
+    pieces = pieces * 3 + spaces
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(3000)]
     texts += ["".join(map(chr, chance.choices(range(0xD800), k=20))) for _ in range(300)]
     texts += ["a" * length for length in (1, 2, 63, 64, 65, 66, 5001)]
     return texts + ["".join(prose(seed, 100).split()) for seed in range(20)]
@@ -64,7 +65,7 @@ ODD_ROWS = [
     (2, "", "a"),
     (3, " \t\n\v\f\r", "b"),
     (4, "One", None),
-    (5, "no\u00a0break\u2003spaces \u0130stanbul \u039f\u0394\u039f\u03a3 \U0001f600 \x00\x1c", "é"),
+    (5, "no\u00a0break\u2003space \u0130stanbul \u039f\u0394\u039f\u03a3 \U0001f600 \x00\x1c", "é"),
     (6, prose(6, 30_000), "B"),
     (7, "x" * 20_000, "b"),
     (8, prose(8, 40), "a"),

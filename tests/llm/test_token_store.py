@@ -62,7 +62,8 @@ def test_digests_match_the_package(spark, sample, tmp_path, count):
 
 
 def test_store_of_odd_rows(spark, tmp_path):
-    store, docs, expected = tmp_path / "store", documents(spark, ODD_ROWS), encoded(ODD_ROWS, 70_000)
+    store, docs = tmp_path / "store", documents(spark, ODD_ROWS)
+    expected = encoded(ODD_ROWS, 70_000)
     write_token_store(docs, str(store), tokenizer_path(BYTE_TOKENIZER), 70_000)
     records = read_token_store(spark, str(store)).orderBy("start").collect()
     assert_rows([(row.doc_id, row.token_ids) for row in records], expected)
