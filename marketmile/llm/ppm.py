@@ -1,8 +1,8 @@
 """Scoring documents by prediction by partial matching (PPM), beside a word unigram baseline.
 
-The model is a trie of byte contexts, counted over all training texts. A byte is coded in the longest
-context that has seen it. Each longer context first codes an escape, with as many counts as it has
-distinct bytes (method C), and the bytes that it has seen are excluded from the shorter context.
+The model is a trie of byte contexts, counted over all training texts. A byte is coded in the
+longest context that has seen it. Each longer context first codes an escape, with as many counts as
+it has distinct bytes (method C), and the bytes that it has seen are excluded from the shorter one.
 
 Neither the trie nor the vocabulary has a bound, so they stay a table of integer keys. Documents are
 scored in blocks: a block asks the table's shards for the keys that it needs, and is then scored
@@ -29,7 +29,7 @@ from marketmile.operators.joins import splittable_join
 from marketmile.sources.scratch import checkpoint
 
 ORDER = 4
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 _SHARD_KEYS = 1 << 20
 
 # The key of a trie node is a 1 followed by the bytes of its path, and this bit marks its escape.
@@ -108,8 +108,8 @@ def score_documents(docs: DataFrame, model: PpmModel, block_bytes: int = BLOCK_B
     """One row per input row: its ``doc_id``, whether null or repeated, and its whole text's scores.
 
     ``score`` is the log10 probability of the text under PPM, over ``n_bytes`` coded bytes, and
-    ``bits_per_byte`` the code length. ``base_score`` is that of its ``n_tokens`` words and end under
-    add-one unigrams; ``n_known`` of them were seen in training.
+    ``bits_per_byte`` the code length. ``base_score`` is that of its ``n_tokens`` words and end
+    under add-one unigrams; ``n_known`` of them were seen in training.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     rows = checkpoint(texts.select("doc_id", row_key(texts), F.octet_length("text").alias("bytes")))
