@@ -76,6 +76,22 @@ def similar_pairs(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Data
     return join.links(join.all_cells(join.members), spanning=False).distinct()
 
 
+def count_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per input row, from the ``similar_pairs``: ``doc_id``, ``fingerprint`` and ``n_links``.
+
+    A row links with its own exact copies and with all copies of each similar text. They are counted
+    without being listed.
+    """
+    rows = checkpoint(docs.select("doc_id", fingerprint("text").alias("fingerprint")))
+    copies = rows.groupBy("fingerprint").agg(F.count("*").alias("n_links"))
+    ends = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a")).toDF("other", "fingerprint")
+    across = splittable_join(ends, copies, "fingerprint").select("other", "n_links")
+    within = copies.withColumn("n_links", F.col("n_links") - 1)
+    links = within.union(across).groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
+    counted = splittable_join(rows, links, "fingerprint", "left").fillna({"n_links": 0})
+    return counted.select("doc_id", "fingerprint", "n_links")
+
+
 def near_duplicate_groups(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, and the least id that its links reach.
 

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from hashlib import md5
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import pytest
 
 from marketmile.llm.jaccard_join import (
     JoinOptions,
+    count_links,
     drop_near_duplicates,
     near_duplicate_groups,
     near_duplicates,
@@ -84,6 +86,24 @@ def test_pairs_match_all_pairs(spark, similarity):
     assert_rows(similar_pairs(documents(spark, numbered(texts * 2)), options), expected)
 
 
+def test_links_are_counted_with_all_copies(spark):
+    rows = ODD_ROWS + numbered(related_texts() * 2)
+    ends = Counter(end for a, b, _ in all_links([row[1] for row in rows]) for end in (a, b))
+    docs = documents(spark, rows)
+    counted = count_links(docs, similar_pairs(docs)).drop("fingerprint")
+    assert_rows(counted, [(row[0], ends[number]) for number, row in enumerate(rows)])
+
+
+def test_texts_exactly_at_the_limit_link_whatever_their_sizes(spark):
+    # Each second text is the shortest beginning of the first that still links with it.
+    texts = []
+    for size in range(1, 400):
+        words = [f"{size}-{number}" for number in range(size + 4)]
+        texts += [" ".join(words), " ".join(words[: len(words) - size // 5])]
+    groups = near_duplicate_groups(documents(spark, numbered(texts))).drop("n_shingles")
+    assert_rows(groups, [(doc_id, doc_id - doc_id % 2) for doc_id, _, _ in numbered(texts)])
+
+
 @pytest.mark.parametrize("count", [0, 500])
 def test_sample_corpus(spark, sample, tmp_path, count):
     rows = sample_rows(sample, count)
