@@ -35,7 +35,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 def matching_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key is wanted. For few keys the table is not shuffled."""
-    return table.join(lookup_table(wanted.select(key).distinct()), key, "semi")
+    return splittable_join(table, lookup_table(wanted.select(key).distinct()), key, "semi")
 
 
 def splittable_join(
