@@ -6,6 +6,9 @@ two sides. Words with equally many parts are stacked, so that numpy takes each s
 
 Only the normalising and splitting of text into words is left to the ``tokenizers`` package, since
 the ids depend on the very Unicode tables that it was built with.
+
+Equal ranks merge leftmost first. No text or word is too long. Texts are encoded one by one, so no
+rows give none, and nulls in other columns pass through.
 """
 
 from __future__ import annotations

@@ -11,6 +11,9 @@
 
 Exact copies take part once, and candidate pairs never become rows. A large group of near copies is
 first connected tile by tile, so that only texts outside it are compared with all of its tiles.
+
+Texts of any length are compared whole, and a similarity exactly at the limit links. Columns other
+than the id and the text only break ties. No documents give no rows.
 """
 
 from __future__ import annotations

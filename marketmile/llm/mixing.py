@@ -5,6 +5,9 @@ is the words of its queue up to and including it, divided by the source's target
 by that time interleaves them so that every prefix of the mix has the target proportions; the mix is
 the prefix that fills the budget. Running sums are taken over evenly sized slices, so no source is
 ever in one task, and the sources may be as many as the documents.
+
+Equal finish times go by source. A document is taken whole or not at all, however long it is. Other
+columns pass through, and no documents give an empty mix.
 """
 
 from __future__ import annotations

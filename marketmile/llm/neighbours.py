@@ -3,6 +3,9 @@
 Distinct vectors are dealt at random into segments, each with a graph of its own that one task can
 hold. Every query walks every segment, so recall does not fall as the table grows. Whatever a walk
 finds is scored again in double precision on the original vectors.
+
+Columns other than the id and the vector are ignored. A query with fewer candidates than were asked
+for gets them all, so an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -3,6 +3,10 @@
 One Aho-Corasick pass over a text finds the places where personal data can be: at-signs, digits,
 URL schemes and cues such as "iban". At each of them a small parser grows a span outwards and
 validates it. Text without anchors is never looked at again.
+
+A null or empty text has no findings, and a long one is read to its end. Texts are scanned one by
+one, so repeated rows give repeated results, no rows give none, and no other column matters. Spans
+of different kinds may cover the same characters.
 """
 
 from __future__ import annotations

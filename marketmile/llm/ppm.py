@@ -7,6 +7,9 @@ it has distinct bytes (method C), and the bytes that it has seen are excluded fr
 Neither the trie nor the vocabulary has a bound, so they stay a table of integer keys. Documents are
 scored in blocks: a block asks the table's shards for the keys that it needs, and is then scored
 from the answers. A key travels once per block, however frequent it is.
+
+A null or empty text is its end alone, and a long one is scored whole. Columns other than the id and
+the text are ignored, and no documents give no rows.
 """
 
 from __future__ import annotations

@@ -4,6 +4,10 @@ A lexer reads the assignments of a text as pairs of a name and the literals and
 make up its value. Constants are followed from name to name, and each literal is scored by the most
 sensitive name that it reaches. That finds ``k = "..."; db_password = k``, where no pattern around
 the literal could. Three plain patterns add the secrets that stand in no well-formed assignment.
+
+A null or empty text has no findings, and a long one is read to its end. Texts are scanned one by
+one, so repeated rows give repeated results, no rows give none, and no other column matters. Spans
+that start together go by the order of their kinds.
 """
 
 from __future__ import annotations

@@ -11,6 +11,8 @@ byte, and are then coded by ``varbyte``. A store is a folder of:
     A Parquet table of each ``shard`` number and its ``shard_start``, the ids before it.
 ``ids_by_rank.json``
     The id of each rank. It is written last, so only a complete store can be read.
+
+A document is one record, however long. Columns other than the id and the text are not stored.
 """
 
 from __future__ import annotations

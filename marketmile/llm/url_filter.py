@@ -1,4 +1,8 @@
-"""Allow or block URLs: by hand-written rules where one fits, else by gradient-boosted trees."""
+"""Allow or block URLs: by hand-written rules where one fits, else by gradient-boosted trees.
+
+Only the URL is looked at, and all of it, however long; nulls elsewhere and other columns pass
+through. No pages give no rows, and no labels give a model that allows everything.
+"""
 
 from __future__ import annotations
 
