@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage works on all that the one before it kept, and all but the last return the columns that
-they were given. What a stage does with nulls and repeated rows is stated at its operator.
+they were given, whatever their names. Texts are read whole. Null and empty ones go in the first
+stage and repeated rows in the second; a null id or source harms no stage. No rows give none.
 """
 
 from __future__ import annotations
