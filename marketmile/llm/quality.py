@@ -7,6 +7,7 @@ rule is timed on a sample, and those that reject the most per nanosecond go firs
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from marketmile.llm.corpus import ROW, WORD, or_empty, read_table, unpack, whole
 
 WINDOW_WORDS = 8
 SAMPLE_ROWS = 1000
+_START_BITS = 31
 
 Measures = Mapping[str, Column]
 
@@ -34,29 +36,51 @@ def _surplus(pieces: Column, amount: Callable[[Column], Column] = F.size) -> Col
     return _once(pieces, lambda each: amount(each) - amount(F.array_distinct(each)))
 
 
+def _recurring(entries: Column, content: Callable[[Column], Column]) -> Column:
+    """The entries whose content another has too. Entries must sort by their content first."""
+
+    def beside_an_equal(in_order: Column) -> Column:
+        def is_repeated(entry: Column, i: Column) -> Column:
+            before, after = (content(F.get(in_order, i + step)) for step in (-1, 1))
+            return (content(entry) == before) | (content(entry) == after)
+
+        return F.filter(in_order, is_repeated)
+
+    return _once(F.sort_array(entries), beside_an_equal)
+
+
+def _suspect_starts(all_words: Column) -> Column:
+    """Where the windows start whose hash recurs, which is far quicker to find than equal words."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        later = F.slice(hashes, span + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: F.xxhash64(first, second))
+
+    hashes = F.transform(all_words, lambda word: F.xxhash64(word))
+    for power in range(WINDOW_WORDS.bit_length() - 1):
+        hashes = _once(hashes, partial(doubled, span=2**power))
+    # Each hash carries its start in its low bits, so that plain numbers are sorted.
+    whole = F.slice(hashes, 1, F.size(all_words) - WINDOW_WORDS + 1)
+    placed = F.transform(whole, lambda hashed, i: F.shiftleft(hashed, _START_BITS) + i)
+    suspects = _recurring(placed, lambda entry: F.shiftright(entry, _START_BITS))
+    return F.transform(suspects, lambda entry: entry.bitwiseAND(2**_START_BITS - 1).cast("int"))
+
+
 def _repeated_words(all_words: Column) -> Column:
     """How many words lie in a window that occurs twice or more."""
+    width = F.lit(WINDOW_WORDS)
+
+    def window(start: Column) -> Column:
+        content = F.concat_ws(" ", F.slice(all_words, start + 1, width))
+        return F.struct(content.alias("words"), start.alias("start"))
 
     def cover(starts: Column) -> Column:
         steps = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, width))
         return F.aggregate(steps, F.lit(0), lambda covered, step: covered + step)
 
-    def repeated_starts(in_order: Column) -> Column:
-        def is_repeated(window: Column, i: Column) -> Column:
-            before, after = (F.get(in_order, i + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
-
-        return F.sort_array(F.filter(in_order, is_repeated)["start"])
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        covered = _once(_once(F.sort_array(placed), repeated_starts), cover)
-        return F.when(_surplus(windows) > 0, covered).otherwise(0)
-
-    width = F.lit(WINDOW_WORDS)
-    firsts = F.sequence(F.lit(1), F.size(all_words) - width + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(all_words, first, width)))
-    return F.when(F.size(all_words) > width, _once(windows, count)).otherwise(0)
+    windows = F.transform(_suspect_starts(all_words), window)
+    starts = F.sort_array(_recurring(windows, lambda entry: entry["words"])["start"])
+    return F.when(F.size(all_words) > width, _once(starts, cover)).otherwise(0)
 
 
 def text_measures(text: Column) -> dict[str, Column]:
