@@ -2,6 +2,9 @@
 
 A document is kept unless a rule rejects it, so the order of the rules changes only the cost. Each
 rule is timed on a sample, and those that reject the most per nanosecond go first.
+
+A text of any length is measured whole, and one that is exactly at a rule's limit is kept. Other
+columns pass through, null or not, and no documents give no rows.
 """
 
 from __future__ import annotations
