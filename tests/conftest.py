@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             # Many short jobs finish sooner with more cached code and less optimising of it.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Old stages are not forgotten in the background while a test reads their metrics.
+            "spark.appStateStore.asyncTracking.enable": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }
