@@ -43,12 +43,12 @@ _SENSITIVE_WORDS = {
 # Names that end like this describe a secret without holding it.
 _DESCRIPTION = re.compile("_(file|path|dir|url|uri|name|type|id|length|count|field|label|hint)_$")
 _PLACEHOLDER = re.compile(
-    r"(.)\1*$|[<\[{].*[>\]}]$|[~.]?/[a-z]+/|(none|null|nil|true|false|undefined|required|string)$"
+    r"(.)\1{3,}$|[<\[{].*[>\]}]$|[~.]?/[a-z]+/"
+    r"|(none|null|nil|true|false|undefined|required|string)$"
     r"|.*(example|change.?me|placeholder|redacted|your[_ -]|xxxx)",
     re.IGNORECASE,
 )
-# A value longer than this is as plausible as it can get, so folding constants stops there.
-_TELLING_LENGTH = 200
+_MIXED_CHARACTERS = re.compile(r"\d|[a-z][A-Z]|\w[!#%*@^~]+\w")
 
 _NAME = r"[A-Za-z_][\w.-]*"
 _TARGET = re.compile(
@@ -73,37 +73,42 @@ _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_]\w*)\}|(?<!\w)\$([A-Za-z_]\w*)")
 
 @dataclass
 class Assignment:
-    """A name, the bounds of the literals in its value, and the earlier assignments that it uses."""
+    """A name, the bounds of the literals in its value, and the earlier assignments that it uses.
+
+    Constants that build on each other can double in length at every step, so the value is never
+    put together. Its ``length`` and whether it is ``quoted`` or ``mixed`` add up over its parts.
+    """
 
     name: str
-    value: str = ""
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list[Assignment] = field(default_factory=list)
+    length: float = 0.0
     quoted: bool = False
+    mixed: bool = False
     inherited_score: float = 0.0
 
     def add_literal(self, text: str, start: int, end: int) -> None:
-        """Append ``text[start:end]`` to the value."""
-        if end > start:
+        """Append ``text[start:end]`` to the value. A placeholder makes it no more plausible."""
+        if literal := text[start:end]:
             self.literals.append((start, end))
-            self.value = (self.value + text[start:end])[:_TELLING_LENGTH]
+            if not _PLACEHOLDER.match(literal):
+                self.length += len(literal)
+                self.mixed |= bool(_MIXED_CHARACTERS.search(literal))
 
     def add_constant(self, source: Assignment) -> None:
         """Append the value of an earlier assignment."""
         self.sources.append(source)
-        self.value = (self.value + source.value)[:_TELLING_LENGTH]
+        self.length += source.length
         self.quoted |= source.quoted
+        self.mixed |= source.mixed
 
     def score(self) -> float:
         """From 0 to 1: how sensitive the name is, times how much the value looks like a secret."""
         name = re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d]+", "_", f"_{self.name}_").lower()
         levels = [level for level, cue in _SENSITIVE_WORDS.items() if re.search(f"_({cue})_", name)]
-        if not levels or _DESCRIPTION.search(name):
-            return 0.0
-        if len(self.value) < 4 or _PLACEHOLDER.match(self.value):
+        if not levels or _DESCRIPTION.search(name) or self.length < 4:
             return 0.0
-        mixed = bool(re.search(r"\d|[a-z][A-Z]|\w[!#%*@^~]+\w", self.value))
-        plausibility = 0.35 * self.quoted + 0.4 * mixed + 0.4 * min(len(self.value) / 16, 1)
+        plausibility = 0.35 * self.quoted + 0.4 * self.mixed + 0.4 * min(self.length / 16, 1)
         return max(levels) * min(plausibility, 1.0)
 
 

@@ -69,6 +69,14 @@ def test_constants_are_followed_through_names_sums_and_templates():
     assert added("K=old1old1\nK=new2new2\nDB_PWD=${K}") == [("propagated", "new2new2")]
 
 
+@pytest.mark.parametrize("padding", [10, 5000])
+def test_a_literal_is_judged_by_all_of_its_characters(padding):
+    value = "A" * padding + "q7Zk"
+    assert added(f'salt = "{value}"') == [("literal", value)]
+    assert added(f'a = "{value}"; salt = a') == [("propagated", value)]
+    assert added(f'pwd = "{"Ab1" * padding}-changeme"') == []
+
+
 @pytest.mark.parametrize(
     "text",
     [
