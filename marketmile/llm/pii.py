@@ -77,6 +77,7 @@ def _after_cue(identifier: str) -> Parser:
 _USER_INFO = re.compile(r"[^\s/?#@]+(?=@)")
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.-])[0-9]{1,5}[a-z]?(?: [a-z'-]{2,20}){1,2}\Z")
 _LONGEST_HOUSE_AND_STREET = 48
+_iban_groups = _after_cue("[a-z]{2}[0-9]{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?")
 
 
 def _url_login(text: str, start: int, end: int, floor: int) -> Bounds | None:
@@ -91,6 +92,14 @@ def _street_address(text: str, start: int, end: int, floor: int) -> Bounds | Non
     return found and (found.start(), end)
 
 
+def _iban(text: str, start: int, end: int, floor: int) -> Bounds | None:
+    """Short words after the number look like more of its groups, so the checksum finds its end."""
+    first, last = _iban_groups(text, start, end, floor) or (end, end)
+    while last > first and not _is_iban(text[first:last]):
+        last = text.rfind(" ", first, last)
+    return (first, last) if last > first else None
+
+
 def _digits(value: str) -> list[int]:
     return [int(character) for character in value if character in digits]
 
@@ -165,12 +174,7 @@ KINDS = (
         _after_cue(r"\(?[0-9][ ().0-9-]{5,18}[0-9]"),
         _has_digits(7, 15),
     ),
-    Kind(
-        "iban",
-        ("iban", "account"),
-        _after_cue("[a-z]{2}[0-9]{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?(?<=[0-9])"),
-        _is_iban,
-    ),
+    Kind("iban", ("iban", "account"), _iban),
     Kind(
         "account",
         ("account", "acct", "routing", "passport"),

@@ -59,6 +59,8 @@ def test_anchor_expansion_finds_what_the_patterns_find():
         ("from 2001:DB8::8a2e:370:7334, twice", "ipv6", "2001:DB8::8a2e:370:7334"),
         ("Tel.: (030) 555-0100 today", "local_phone", "(030) 555-0100"),
         ("IBAN DE89 3704 0044 0532 0130 00 is mine", "iban", "DE89 3704 0044 0532 0130 00"),
+        ("IBAN BE68 5390 0754 7034 2024 was paid", "iban", "BE68 5390 0754 7034"),
+        ("iban: MT84MALT011000012345MTLCAST001S.", "iban", "MT84MALT011000012345MTLCAST001S"),
         ("Account no. 0012-3456-78.", "account", "0012-3456-78"),
         ("SSN: 123-45-6789", "ssn", "123-45-6789"),
         ("at 221b Old Mill Road, upstairs", "street_address", "221b Old Mill Road"),
