@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmile.functions.numbers import ColumnOrName, or_zero, ratio
+from marketmile.functions.numbers import ColumnOrName, named, or_zero, ratio
 from marketmile.llm.corpus import ROW, or_empty, unpack, whole_row
 from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.sources.scratch import checkpoint
@@ -24,6 +24,8 @@ MAX_TRAINING_URLS = 200_000
 _TRAINING_TASKS = 4
 # A suffix's block rate starts from the overall rate, as if this many URLs had shown that.
 _PRIOR_URLS = 20
+# A sample is drawn from twice its size and this many more URLs, so that chance leaves enough.
+_SPARE_URLS = 1000
 
 
 def url_host(url: ColumnOrName) -> Column:
@@ -112,9 +114,8 @@ def train_url_model(
     suffixes = lookup_table(_with_parts(known).groupBy("suffix").agg(*counts))
     rate = suffixes.agg(or_zero(ratio(F.sum("suffix_blocked"), F.sum("suffix_urls")))).first()[0]
 
-    chosen = known.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_training_urls)
     sample = checkpoint(
-        _with_features(_with_parts(chosen), suffixes, rate)
+        _with_features(_with_parts(sample_urls(known, max_training_urls)), suffixes, rate)
         .repartition(_TRAINING_TASKS, "url")
         .sortWithinPartitions("url", "label")
         .select("features", "label")
@@ -126,6 +127,19 @@ def train_url_model(
     return UrlModel(suffixes, rate, boosting.fit(sample))
 
 
+def sample_urls(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct rows whose ``url`` has the least hash; all of them if there are fewer.
+
+    Hashes too high to be among them go at the scan. Otherwise every URL would be shuffled, and the
+    best ``size`` of every task would meet in one.
+    """
+    hashed = F.xxhash64("url")
+    n_urls = rows.agg(F.approx_count_distinct("url")).first()[0]
+    share = (2 * size + _SPARE_URLS) / max(n_urls, 1)
+    low = rows.where(hashed / 2.0**64 + 0.5 <= share)
+    return low.distinct().orderBy(hashed, *map(named, rows.columns)).limit(size)
+
+
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Mapping[str, str], threshold: float = 0.5
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketmile.llm.url_filter import entropy, judge_urls, train_url_model
+from marketmile.llm.url_filter import entropy, judge_urls, sample_urls, train_url_model
 from tests.llm.samples import CLASHING, with_clashing_columns
 from tests.support import assert_rows
 
@@ -82,5 +82,13 @@ def test_labels_of_fewer_than_two_classes(spark, labels, verdict):
     assert judge_urls(labelled(spark, 3, 1), model, {}).first().verdict == verdict
 
 
+@pytest.mark.parametrize("size", [1, 700, 50_000])
+def test_the_sample_is_that_of_sorting_all_urls(spark, size):
+    url = F.when(F.col("id") % 3 > 0, F.format_string("http://a.b/%d", "id")).otherwise("hot")
+    rows = spark.range(30_000).select(url.alias("url"), (F.col("id") % 2).alias("label"))
+    in_order = rows.distinct().orderBy(F.xxhash64("url"), "url", "label").collect()
+    assert sample_urls(rows, size).collect() == in_order[:size]
+
+
 def test_no_pages(spark, model):
     assert judge_urls(spark.createDataFrame([], "url string"), model, RULES).collect() == []
