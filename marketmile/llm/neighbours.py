@@ -10,7 +10,7 @@ for gets them all, so an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,8 @@ NEIGHBOURS = 20
 DEGREE = 32
 BEAM = 320
 SEGMENT_NODES = 65_536
-_QUERIES_PER_BLOCK = 8192
+# A graph travels once per block and a query once per segment, so equal sizes shuffle the least.
+_QUERIES_PER_BLOCK = SEGMENT_NODES
 _STEPS_AT_ONCE = 16
 # A node's number is its segment times this, plus its place in the segment.
 _SEGMENT_STRIDE = 1 << 32
@@ -99,14 +100,9 @@ def search(index: NeighbourIndex, queries: DataFrame, beam: int = BEAM) -> DataF
     graphs = index.nodes.withColumn("block", blocks)
 
     def search_segment(block: pa.Table, nodes: pa.Table) -> pa.Table:
-        found = []
-        if len(block) and len(nodes):
-            segment = _Segment(nodes)
-            for query_id, vector in zip(block["id"].to_pylist(), _matrix(block["vector"])):
-                nearest = segment.nearest(vector, query_id, wanted, max(beam, wanted + 1))
-                found += [{"query_id": query_id, "vec_id": i, "score": s} for i, s in nearest]
-        layout = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_pylist(found, layout)
+        answers = _Segment(nodes).answers(block, wanted, beam) if len(block) and len(nodes) else ()
+        found = np.fromiter(answers, [("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
+        return pa.table({name: found[name] for name in found.dtype.names})
 
     paired = asking.groupBy("segment", "block").cogroup(graphs.groupBy("segment", "block"))
     found = paired.applyInArrow(search_segment, "query_id long, vec_id long, score double")
@@ -142,7 +138,13 @@ class _Segment:
         self._links = np.repeat(following[:, None], lengths.max() + 1, axis=1)
         self._links[np.arange(lengths.max() + 1) < lengths[:, None]] = lists.flatten().to_numpy()
 
-    def nearest(self, vector: np.ndarray, own_id: int, wanted: int, beam: int) -> list[tuple]:
+    def answers(self, queries: pa.Table, wanted: int, beam: int) -> Iterator[tuple]:
+        """``(query id, id, score)`` for the best rows found for each query."""
+        for query_id, vector in zip(queries["id"].to_pylist(), _matrix(queries["vector"])):
+            for vec_id, score in self._nearest(vector, query_id, wanted, max(beam, wanted + 1)):
+                yield query_id, vec_id, score
+
+    def _nearest(self, vector: np.ndarray, own_id: int, wanted: int, beam: int) -> list[tuple]:
         """The best ``(id, score)`` pairs that a walk finds."""
         nodes = self._walk(_single_precision(vector), beam)
         scores = (self._exact[nodes] * vector.astype(np.float64)).cumsum(axis=1)[:, -1]
