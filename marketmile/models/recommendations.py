@@ -7,16 +7,19 @@ buyer would take their square. A product scores by the likeliest step to it from
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmile.functions.numbers import or_zero, total
 from marketmile.functions.times import day_of
 from marketmile.models import TRAINING_END
 from marketmile.operators.joins import lookup_table, splittable_join
 from marketmile.operators.ordering import scan_slices, sort_into_slices, top_per_group
 from marketmile.operators.reshape import stack
+from marketmile.session import shuffle_partitions
 from marketmile.sources.exports import read_exports
 from marketmile.sources.schemas import BUYER, PURCHASED_AT
 from marketmile.sources.scratch import checkpoint
@@ -24,6 +27,10 @@ from marketmile.sources.scratch import checkpoint
 LIST_LENGTH = 10
 # A product's steps are diluted with this many more, so that a rarely bought one says little.
 PRIOR_STEPS = 10
+# These only divide the work. The lists do not depend on them.
+OFFERS_PER_TASK = 1_000_000
+_STEPS_PER_PAGE = 32
+_UNSPLIT_DEPTH = 64
 _NUMBERS_PER_ARRAY = 10_000
 
 
@@ -43,33 +50,77 @@ def recommend(purchases: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
     A buyer of n products can own at most n entries of a ranking. Its first n + ``length`` therefore
     hold all that it can add to the list, and no later entry needs to be looked at.
+
+    That is still many offers for each purchase, which Spark cannot foresee when it sizes its tasks.
+    So they are counted first, and then made and compared in as many tasks as their number needs.
     """
     purchases = checkpoint(purchases)
     histories = purchases.groupBy(BUYER).agg((F.count("*") + length).alias("depth"))
-    popularity = lookup_table(_popularity_ranks(purchases))
+    popularity = lookup_table(_popularity_ranks(purchases), hash_if_large=True)
     # From here on a product goes by its rank, which is compact and settles ties.
     ranked = checkpoint(purchases.join(popularity, "product_id").drop("product_id"))
 
     steps = _steps(ranked)
     widths = steps.groupBy("rank").agg(F.count("*").alias("width"))
-    origins = splittable_join(splittable_join(ranked, histories, BUYER), widths, "rank")
-    related = splittable_join(
-        _numbered_to(origins, F.least("depth", "width"), "place"), steps, ["rank", "place"]
-    )
+    origins = splittable_join(ranked, histories, BUYER, "left")
+    origins = splittable_join(origins, widths, "rank", "left")
+    reach = F.least(or_zero("depth"), or_zero("width")).alias("reach")
+    origins = checkpoint(origins.select(BUYER, "depth", "rank", reach))
+
+    tasks = _count_tasks(origins, length)
     offers = stack(
         [
-            related.select(BUYER, F.col("neighbour").alias("rank"), "score"),
-            _numbered_to(histories, F.col("depth"), "rank").select(BUYER, "rank"),
-            ranked.select(BUYER, "rank", F.lit(True).alias("is_owned")),
+            _related_offers(origins, steps, tasks),
+            _numbered_to(histories.repartition(tasks, BUYER, "depth"), F.col("depth"), "rank"),
+            origins.select(BUYER, "depth", "rank", F.lit(True).alias("is_owned")),
         ]
     )
+    best = _best_offers(offers, length, tasks)
+    return best.join(popularity, "rank").select(BUYER, "position", "product_id")
+
+
+def _count_tasks(origins: DataFrame, length: int) -> int:
+    """A purchase brings itself, ``reach`` related offers and up to 1 + ``length`` popular ones."""
+    offers = origins.agg(total(F.col("reach") + length + 2)).first()[0]
+    return max(shuffle_partitions(origins.sparkSession), math.ceil(offers / OFFERS_PER_TASK))
+
+
+def _related_offers(origins: DataFrame, steps: DataFrame, tasks: int) -> DataFrame:
+    """The first ``reach`` steps from each purchase, joined in pages and unpacked once spread."""
+    entries = F.sort_array(F.collect_list(F.struct("place", "neighbour", "score")))
+    pages = (
+        steps.groupBy("rank", F.ceil(F.col("place") / _STEPS_PER_PAGE).alias("page"))
+        .agg(entries.alias("entries"))
+        .select("rank", "page", "entries.neighbour", "entries.score")
+    )
+    reach = F.col("reach")
+    wanted = _numbered_to(origins.where(reach > 0), F.ceil(reach / _STEPS_PER_PAGE), "page")
+    remaining = reach - (F.col("page") - 1) * _STEPS_PER_PAGE
+    return (
+        splittable_join(wanted, pages, ["rank", "page"])
+        .withColumns({name: F.slice(name, 1, remaining) for name in ("neighbour", "score")})
+        .repartition(tasks, BUYER, "rank", "page")
+        .select(BUYER, "depth", F.inline(F.arrays_zip("neighbour", "score")).alias("rank", "score"))
+    )
+
+
+def _best_offers(offers: DataFrame, length: int, tasks: int) -> DataFrame:
+    """Each buyer's first ``length`` products that they do not own, with their ``position``.
+
+    The offers for a short history meet in one task. Those for a long one, or for no known buyer,
+    are dealt into shares by product, and only the best of each share meet.
+    """
+    is_short = F.isnotnull(BUYER) & (F.col("depth") <= _UNSPLIT_DEPTH)
     candidates = (
-        offers.groupBy(BUYER, "rank")
+        offers.withColumn("share", F.when(is_short, 0).otherwise(F.col("rank") % tasks))
+        .repartition(tasks, BUYER, "share")
+        .groupBy(BUYER, "share", "rank")
         .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    best = top_per_group(candidates, [BUYER], [F.desc("score"), "rank"], length, "position")
-    return best.join(popularity, "rank").select(BUYER, "position", "product_id")
+    best_first = [F.desc("score"), "rank"]
+    leaders = top_per_group(candidates, [BUYER, "share"], best_first, length, "position")
+    return top_per_group(leaders.repartition(tasks, BUYER), [BUYER], best_first, length, "position")
 
 
 def _popularity_ranks(purchases: DataFrame) -> DataFrame:

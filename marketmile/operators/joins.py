@@ -15,22 +15,26 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, hash_if_large: bool = False) -> DataFrame:
     """Measure a join side that is cheap to read again, and mark it for broadcast if it is small.
 
-    Above the limit it is left to a shuffle join, whose hot keys adaptive execution splits.
+    Above the limit it is left to a shuffle join, whose hot keys adaptive execution splits. With
+    ``hash_if_large`` each task of that join holds its share of these rows in memory, and a much
+    longer other side streams past them instead of being sorted.
     """
     size = rows.agg(total(_row_bytes(rows))).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    if size <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(rows)
+    return rows.hint("shuffle_hash") if hash_if_large else rows
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, hash_if_large: bool = False) -> DataFrame:
     """Compute a join side once, and broadcast it if it turns out small.
 
     Spark cannot tell in advance that an aggregate of a huge table is small, and would shuffle the
     other side before finding out.
     """
-    return broadcast_if_small(checkpoint(rows))
+    return broadcast_if_small(checkpoint(rows), hash_if_large)
 
 
 def matching_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 from marketmile.models import recommendations
 from marketmile.models.recommendations import product_recommendations, recommend
-from tests.support import settings, sql_rows
+from tests.support import assert_rows, most_rows_in_a_task, settings, sql_rows
 
 PURCHASES = """
     SELECT customer_unique_id, product_id, min(order_purchase_timestamp) < '2023-09-01'
@@ -79,3 +79,38 @@ def test_a_weak_link_is_offered_when_all_stronger_ones_are_owned(spark):
     owned |= {f"other {n}": {50} for n in range(5)}
     owned |= {"weak": {0, 99}, "asks": set(range(30))}
     assert lists_for(spark, owned)["asks"] == [99, 50]
+
+
+def test_offers_are_spread_over_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setitem(vars(recommendations), "OFFERS_PER_TASK", 1000)
+    owned = {f"buyer {n}": {n % 79, n * n % 83, n * 7 % 73} for n in range(400)}
+    owned["most"] = set(range(75))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        largest = most_rows_in_a_task(spark, lambda: lists_for(spark, owned))
+    assert largest < 3 * sum(map(len, owned.values()))
+
+
+def test_lists_are_exact_across_pages_and_shares(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_STEPS_PER_PAGE", 3)
+    monkeypatch.setattr(recommendations, "_UNSPLIT_DEPTH", 11)
+    pairs = [(a, b) for a in range(3) for b in range(3, 30) for _ in range((a + 2) * b % 5)]
+    owned = {f"pair {n}": set(pair) for n, pair in enumerate(pairs)} | {"one": {0}, "lone": {99}}
+    steps = Counter(pairs + [(b, a) for a, b in pairs])
+    all_steps = Counter(product for pair in pairs for product in pair)
+    buyers_of = Counter(product for products in owned.values() for product in products)
+
+    def best_for(products):
+        def merit(offer):
+            score = max(steps[own, offer] / (all_steps[own] + 10) for own in products)
+            return -score, -buyers_of[offer], offer
+
+        return sorted(buyers_of.keys() - products, key=merit)[:10]
+
+    assert lists_for(spark, owned) == {buyer: best_for(owned[buyer]) for buyer in owned}
+
+
+def test_an_unknown_buyer_is_offered_the_popular_products_not_yet_bought(spark):
+    rows = [(None, 1, 1), ("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 3, 1)]
+    schema = "customer_unique_id string, product_id int, bought_at int"
+    lists = recommend(spark.createDataFrame(rows, schema))
+    assert_rows(lists, [(None, 1, 3), (None, 2, 2), ("b", 1, 2), ("b", 2, 1)])

@@ -45,3 +45,12 @@ def test_lookup_is_broadcast_only_while_its_bytes_fit(spark, monkeypatch):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin" in plan(1)
         assert "BroadcastHashJoin" not in plan(500)
+
+
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (10, "ShuffledHashJoin")])
+def test_a_hashed_lookup_never_sorts_the_other_side(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        side = lookup_table(spark.range(100), hash_if_large=True)
+        plan = final_plan(spark.range(1000).join(side, "id"))
+    assert join in plan and "Sort" not in plan

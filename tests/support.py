@@ -183,6 +183,20 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most shuffled rows that any one task of an action reads."""
+    store, counts = spark._jsc.sc().statusStore(), []
+    for stage in _stages_of(spark, action):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(index).taskMetrics().get() for index in range(tasks.size()))
+        counts += [one.shuffleReadMetrics().recordsRead() for one in metrics]
+    return max(counts)
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -193,7 +207,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
     started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in started for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
