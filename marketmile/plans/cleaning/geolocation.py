Share one read of each export among the checks of a gated batch

Symptom: batch_quality_gate parsed the coordinate samples and the products three times in every run, and the orders twice for the checks alone.
Evidence: On 0.12 GB its two runs made 34 CSV scans of 15.1 million rows. Checks, diagnostics and staging each started from the files, and parallel writes raced to fill the product cache.
Fix: The zip summary, which now also counts real points, and the translated products serve the whole run and are filled before the writes start. The three order checks share one narrow copy of the orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1405 -> 1059 s, shuffle 2.73 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 21.44 -> 12.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5075 -> 3377 s, shuffle 18.29 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 124.62 -> 73.56 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1649 -> 1084 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 21.61 -> 11.95 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -20,14 +20,15 @@ STRAY_BEYOND_KM = 50.0
 
 
 def summarise_zips(samples: DataFrame) -> DataFrame:
-    """Each zip's centroid and its ``row_count``, from one pass."""
+    """Each zip's centroid, ``row_count`` and ``point_count`` of real points, from one pass."""
     means = [F.avg(name).alias(name) for name in (SAMPLE_LAT, SAMPLE_LNG)]
-    return samples.groupBy(SAMPLE_ZIP).agg(*means, F.count("*").alias("row_count"))
+    points = F.count_if(is_finite(SAMPLE_LAT) & is_finite(SAMPLE_LNG)).alias("point_count")
+    return samples.groupBy(SAMPLE_ZIP).agg(*means, F.count("*").alias("row_count"), points)
 
 
 def mean_points(samples: DataFrame) -> DataFrame:
     """Each zip's centroid. Each mean skips its own nulls; repeats and outliers count."""
-    return summarise_zips(samples).drop("row_count")
+    return summarise_zips(samples).drop("row_count", "point_count")
 
 
 def zip_positions(samples: DataFrame) -> DataFrame:

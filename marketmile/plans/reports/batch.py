@@ -30,7 +30,12 @@ from marketmile.plans.reports.revenue import (
     share_cross_tab,
 )
 from marketmile.plans.reports.staged import PRODUCTS, SOURCE_OF, stored
-from marketmile.plans.reports.staging import account_for_staging, report_on_cleaning, stage_tables
+from marketmile.plans.reports.staging import (
+    account_for_staging,
+    report_on_cleaning,
+    shared_products_and_zips,
+    stage_tables,
+)
 from marketmile.sources.csv_files import read_csv_exports
 from marketmile.sources.scratch import cached, checkpoint
 from marketmile.sources.stores import TableStore, scratch_store, write_tables
@@ -63,12 +68,13 @@ def run_batch(
     """
     raw = read_csv_exports(spark, csv_dir, paths, single_line, **(csv_options or {}))
     diagnostics = diagnostics or scratch_store(spark, "diagnostics")
-    checks = [] if limit_percent is None else check_exports(raw, limit_percent)
-    if all(check.passed for check in checks):
+    with shared_products_and_zips(raw):
+        checks = [] if limit_percent is None else check_exports(raw, limit_percent)
+        if not all(check.passed for check in checks):
+            report_on_cleaning(raw, diagnostics)
+            return account_for_checks(checks, limit_percent, store)
         stage_tables(raw, store, cleaning, with_reviews, diagnostics)
-        write_reports(store, distinct_units=distinct_units, anchor=anchor)
-    else:
-        report_on_cleaning(raw, diagnostics)
+    write_reports(store, distinct_units=distinct_units, anchor=anchor)
     return account_for_checks(checks, limit_percent, store) if checks else account_for_tables(store)
 
 

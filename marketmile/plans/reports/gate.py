@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmile.functions.numbers import is_finite
+from marketmile.concurrency import run_concurrently
+from marketmile.functions.numbers import total
 from marketmile.operators.profiling import profile_link
 from marketmile.operators.reshape import stack, stack_labelled
+from marketmile.plans.cleaning.geolocation import summarise_zips
 from marketmile.plans.cleaning.orders import is_kept
 from marketmile.plans.cleaning.products import WEIGHT, translate_products
 from marketmile.plans.reports.staged import SOURCE_OF
 from marketmile.sources.exports import Exports
-from marketmile.sources.schemas import (
-    CATEGORY,
-    CUSTOMER_ZIP,
-    SAMPLE_LAT,
-    SAMPLE_LNG,
-    SAMPLE_ZIP,
-    SELLER_ZIP,
-)
+from marketmile.sources.schemas import CATEGORY, CUSTOMER_ZIP, SAMPLE_ZIP, SELLER_ZIP
 from marketmile.sources.scratch import checkpoint
 from marketmile.sources.stores import MissingTableError, TableStore
 
@@ -51,15 +47,22 @@ def check_exports(raw: Exports, limit_percent: float) -> list[Check]:
         return link.select("child_rows", failed).toDF("checked", "failed")
 
     products = translate_products(raw.products, raw.category_translation)
-    is_point = F.isnotnull(SAMPLE_ZIP) & is_finite(SAMPLE_LAT) & is_finite(SAMPLE_LNG)
+    # Orders and samples serve three checks each, so the little that those need is read only once.
+    reads = {
+        "orders": partial(checkpoint, raw.market_orders.select("order_id", is_kept().alias("ok"))),
+        "zips": partial(checkpoint, summarise_zips(raw.geolocation)),
+    }
+    orders, zips = run_concurrently(products.sparkSession, reads).values()
+    samples = total("row_count")
+    points = total(F.when(F.isnotnull(SAMPLE_ZIP), F.col("point_count")))
     counts = {
-        "market_orders": tested(raw.market_orders, is_kept()),
+        "market_orders": tested(orders, F.col("ok")),
         "products": tested(products, F.isnotnull(CATEGORY) & F.isnotnull(WEIGHT)),
-        "geolocation": tested(raw.geolocation, is_point),
-        "customers": linked(raw.customers, CUSTOMER_ZIP, raw.geolocation, SAMPLE_ZIP),
-        "sellers": linked(raw.sellers, SELLER_ZIP, raw.geolocation, SAMPLE_ZIP),
-        "order_items": linked(raw.order_items, "order_id", raw.market_orders, "order_id"),
-        "order_payments": linked(raw.order_payments, "order_id", raw.market_orders, "order_id"),
+        "geolocation": zips.agg(samples, samples - points).toDF("checked", "failed"),
+        "customers": linked(raw.customers, CUSTOMER_ZIP, zips, SAMPLE_ZIP),
+        "sellers": linked(raw.sellers, SELLER_ZIP, zips, SAMPLE_ZIP),
+        "order_items": linked(raw.order_items, "order_id", orders, "order_id"),
+        "order_payments": linked(raw.order_payments, "order_id", orders, "order_id"),
     }
     return [
         Check(name, checked, failed, checked > 0 and 100 * failed <= limit_percent * checked)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -45,6 +47,21 @@ UNCHANGED_TABLES = (CUSTOMERS, ITEMS, PAYMENTS)
 USED_COLUMNS = ("customer_id", CUSTOMER_ZIP, "order_id", "product_id", "seller_id", "payment_value")
 
 
+@contextmanager
+def shared_products_and_zips(raw: Exports) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Cache the translated products and the zip summary, unless an enclosing block has.
+
+    Checks, staged tables, diagnostics and counts all start from these two, so Spark reuses them.
+    """
+    products = translate_products(raw.products, raw.category_translation)
+    zips = summarise_zips(raw.geolocation)
+    with ExitStack() as caches:
+        for rows in (products, zips):
+            if rows.storageLevel == StorageLevel.NONE:
+                caches.enter_context(cached(rows))
+        yield products, zips
+
+
 def stage_tables(
     raw: Exports,
     store: TableStore,
@@ -65,17 +82,17 @@ def stage_tables(
             source = source.observe(counters[name], F.count("*").alias("rows"))
         return clean(Exports(lambda table: source if table == sources[name] else raw[table]))(name)
 
-    # Staged tables, diagnostics and counts all start from these two, so Spark reuses them.
-    products = translate_products(raw.products, raw.category_translation)
-    with cached(products), cached(summarise_zips(raw.geolocation)) as zips:
-        actions = {
-            "tables": partial(write_tables, store, {name: staged(name) for name in sources}),
+    with shared_products_and_zips(raw) as (products, zips):
+        # Counting fills the caches. Writes that started beside it would each read the exports.
+        counts = {
             PRODUCTS: products.count,
             CENTROIDS: lambda: zips.agg(total("row_count")).first()[0],
         }
+        done = run_concurrently(store.spark, counts)
+        writes = {"tables": partial(write_tables, store, {name: staged(name) for name in sources})}
         if diagnostics:
-            actions["diagnostics"] = partial(report_on_cleaning, raw, diagnostics)
-        done = run_concurrently(store.spark, actions)
+            writes["diagnostics"] = partial(report_on_cleaning, raw, diagnostics)
+        run_concurrently(store.spark, writes)
     done |= {name: counter.get["rows"] for name, counter in counters.items()}
     return {name: done[name] for name in sources}
 

@@ -1,11 +1,14 @@
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketmile.definitions import definition
+from marketmile.plans.reports import batch
 from marketmile.plans.reports.batch import REPORT_TABLES, run_batch, run_staging, write_reports
 from marketmile.plans.reports.distance import ITEM_DISTANCE_TABLE, STATE_DISTANCE_TABLE
+from marketmile.plans.reports.gate import check_exports
 from marketmile.plans.reports.revenue import REVENUE_TABLE, SHARE_TABLE
 from marketmile.plans.reports.staged import ITEMS, PAYMENTS, REVIEWS, SELLERS, SOURCE_OF
 from marketmile.plans.reports.staging import stage_tables
@@ -14,7 +17,14 @@ from marketmile.sources.exports import Exports, read_exports
 from marketmile.sources.jdbc import embedded_database
 from marketmile.sources.schemas import SCHEMAS
 from marketmile.sources.stores import REPLACED_FOLDER, MissingTableError, ParquetStore
-from tests.support import assert_matches_sql, assert_rows, failing_rows, sql_rows, write_csv_exports
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    failing_rows,
+    sql_rows,
+    write_csv_exports,
+    write_exports,
+)
 from tests.worked_example import DEGREE_KM, TABLES
 
 ACCOUNT = [
@@ -186,3 +196,51 @@ def test_a_refused_batch_gives_its_checks_and_changes_nothing(spark, example_csv
     )
     assert files_of(store) == before
     assert diagnostics.read("product_missing_profile").count() == 2
+
+
+@pytest.mark.parametrize(
+    "limit_percent, read_again",
+    [(59, []), (60, ["customers", "sellers", "market_orders", "order_items", "order_payments"])],
+)
+def test_a_gated_batch_reads_an_export_again_only_to_stage_its_rows(
+    spark, worked_example, store, monkeypatch, limit_percent, read_again
+):
+    raw, caches = read_exports(spark, worked_example), spark._jsc.getPersistentRDDs().size()
+    rows_seen = {name: spark.sparkContext.accumulator(0) for name in TABLES}
+
+    def watched(name):
+        seen = rows_seen[name]
+        return raw[name].where(F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(batch, "read_csv_exports", lambda *_: Exports(watched))
+    run_batch(spark, worked_example, store, limit_percent=limit_percent)
+    passes = {name: rows_seen[name].value / len(rows) for name, rows in TABLES.items()}
+    assert passes == {name: 2 if name in read_again else 1 for name in TABLES}
+    assert spark._jsc.getPersistentRDDs().size() <= caches
+
+
+def test_checks_count_null_keys_repeats_and_unreal_points(spark, tmp_path):
+    # The faulty rows are made up for the test.
+    unreal = [(1, math.nan, 0.0), (2, 0.0, -math.inf), (3, None, 0.0), (None, 0.0, 0.0), (None,)]
+    exports = write_exports(
+        tmp_path,
+        geolocation=[(1, 0.0, 0.0), (1, 0.0, 0.0), *unreal],
+        customers=[("c1", "b", 1), ("c1", "b", 1), ("c2", "b", 3), ("c3", "b", 4), ("c4", "b")],
+        market_orders=[*[("o1", "c1", "shipped")] * 2, ("o2", "c1"), (None, "c1", "shipped")],
+        order_items=[("o1", 1), ("o1", 1), ("o2", 1), ("o3", 1), (None, 1)],
+        products=[("p1", None, 1, 1, 1, 100)],
+    )
+    assert check_exports(read_exports(spark, exports), 40) == [
+        ("market_orders", 4, 1, True),
+        ("products", 1, 1, False),
+        ("geolocation", 7, 5, False),
+        ("customers", 5, 2, True),
+        ("sellers", 0, 0, False),
+        ("order_items", 5, 2, True),
+        ("order_payments", 0, 0, False),
+    ]
+
+
+def test_empty_exports_fail_every_check(spark, empty):
+    checks = check_exports(read_exports(spark, empty), 100)
+    assert_rows(checks, [(name, 0, 0, False) for name in SOURCE_OF.values()])
