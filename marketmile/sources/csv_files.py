Stop the CSV header check at the first line of each file

Symptom: marketplace_batch_run read nearly all of a table that comes in several files one extra time, only to compare their headers.
Evidence: On 0.12 GB the header jobs read 3.1 million lines. Python kept one line per task, but the JVM went on reading the file and sending it to the worker.
Fix: A limit in the Spark plan ends each task at its first line that is not blank, and an observation collects those lines. Every file is still checked, on the executors, and no Python worker starts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1164 -> 644 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 7.18 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 3422 -> 2105 s, shuffle 12.52 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 57.29 -> 43.66 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 971 -> 630 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 6.92 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -6,11 +6,10 @@ import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import partial
-from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
@@ -52,6 +51,8 @@ _ONE_TASK_PER_FILE = {
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    # Otherwise a limit starts only as many of the tasks as it needs to find its rows.
+    "spark.sql.limit.initialNumPartitions": str(2**31 - 1),
 }
 
 
@@ -199,9 +200,12 @@ def _files_by_header(
         if key.startswith("fs.") or session.conf.isModifiable(key):
             session.conf.set(key, value)
     lines = session.read.options(**options).text(path).where(F.col("value").rlike(_NOT_BLANK))
-    lines = lines.select("_metadata.file_path", F.hex("value"))
+    lines = lines.select(F.struct("_metadata.file_path", F.hex("value")).alias("line"))
+    # The limit ends each task at its first line, and the observation keeps that of every task.
+    seen = Observation()
+    lines.observe(seen, F.collect_set("line").alias("first_lines")).limit(1).collect()
     files_with = defaultdict(list)
-    for file, line in sorted(lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()):
+    for file, line in sorted(seen.get["first_lines"]):
         files_with[line].append(unquote(file))
     if len(files_with) <= 1:
         return [(first.columns, [path])]

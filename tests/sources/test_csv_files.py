@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmile.sources.csv_files import InputError, read_csv, read_csv_as_text, write_csv
 from marketmile.sources.schemas import DOUBLE, INT, MONEY, TEXT, TIME, schema_of
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, scanned_rows, settings
 
 SELLER = schema_of(seller_id=TEXT, seller_zip_code_prefix=INT)
 
@@ -106,3 +106,31 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     everything = read_csv(spark, str(tmp_path), SELLER, keep_undeclared=True)
     assert everything.columns == [*SELLER.names, "a.b"]
     assert_rows(everything, [("1", 2, None), ("3", 4, " 007")])
+
+
+def test_checking_the_headers_reads_one_line_of_each_file(spark, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text(",".join(SELLER.names) + "\n" + "s,1\n" * 1000)
+    # Spark itself takes one more line, for the column names.
+    assert 5 <= scanned_rows(spark, lambda: read_csv(spark, str(tmp_path), SELLER)) <= 6
+
+
+def test_a_wrong_header_is_found_in_the_last_and_smallest_of_many_files(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text(",".join(SELLER.names) + "\ns,1\n")
+    (tmp_path / "last.csv").write_text("\nseller_id\n")
+    with pytest.raises(InputError, match="last.csv lacks the columns seller_zip_code_prefix"):
+        read_csv(spark, str(tmp_path), SELLER)
+
+
+def test_empty_files_bare_headers_and_copies_of_a_file(spark, tmp_path):
+    for name in ("void", "void too"):
+        (tmp_path / f"{name}.csv").write_text("")
+    with pytest.raises(InputError):
+        read_csv(spark, str(tmp_path), SELLER)
+
+    header = ",".join(SELLER.names) + "\n"
+    (tmp_path / "bare.csv").write_text(header)
+    for name in ("rows", "copy"):
+        (tmp_path / f"{name}.csv").write_text(f"\n{header},1\ns,\n")
+    assert_rows(read_csv(spark, str(tmp_path), SELLER), [(None, 1), ("s", None)] * 2)

@@ -186,6 +186,11 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
 def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """The most shuffled rows that any one task of an action reads."""
     store, counts = spark._jsc.sc().statusStore(), []
