Shuffle only what a batch of the revenue stream needs

Symptom: stream_revenue_by_state_category shuffled 3.8 times its input, and its disk use was over the limit.
Evidence: Of 386 MB on 0.10 GB, 38 MB listed keys that removed few rows, 59 MB matched and merged entries with ledger weeks that did not exist, and product ids went through three item shuffles.
Fix: A backlog that refers to over half of the orders meets orders, customers and sellers directly; smaller batches still narrow them first. Only weeks that the ledger already has are matched and merged. The category replaces the product id at the first join. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 678 -> 481 s, shuffle 4.49 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2426 -> 1612 s, shuffle 29.65 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 7.77 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 672 -> 605 MB; with hot keys, at 1 GB of input CPU 854 -> 453 s, shuffle 4.48 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.28 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 369 -> 245 MB.

@@ -59,8 +59,14 @@ class Locator:
     def __call__(self, items: DataFrame) -> DataFrame:
         return self._locate(items, *map(self._staged, (ORDERS, CUSTOMERS, SELLERS)))
 
-    def increment(self, items: DataFrame) -> DataFrame:
-        """The same for a batch of new items, which meets only the rows that it refers to."""
+    def increment(self, items: DataFrame, is_backlog: bool = False) -> DataFrame:
+        """The same for a batch of new items, which meets only the rows that it refers to.
+
+        A backlog refers to most orders. It meets the whole tables, since listing its keys would
+        shuffle more than it saves.
+        """
+        if is_backlog:
+            return self(items)
         items = checkpoint(items)
         orders = checkpoint(matching_rows(self._staged(ORDERS), items, "order_id"))
         customers = matching_rows(self._staged(CUSTOMERS), orders, "customer_id")

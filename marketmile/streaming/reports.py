@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from marketmile.plans.reports.staged import (
     StagedTables,
     read_cleaned,
 )
-from marketmile.sources.schemas import PURCHASED_AT, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP
+from marketmile.sources.schemas import CATEGORY, PURCHASED_AT, SAMPLE_LAT, SAMPLE_LNG, SAMPLE_ZIP
 from marketmile.sources.scratch import checkpoint
 from marketmile.streaming.runtime import StreamRun, accumulate, combine
 
@@ -62,16 +64,32 @@ def maintain_revenue(
     payment. Instead a ledger in Parquet keeps each order's payments and its items per cell as sums,
     divided by purchase week. A batch reads and rewrites only the weeks of its own orders, and the
     report grows by what the batch adds to their earlier sums.
+
+    Orders, customers and sellers are first narrowed to a batch's keys, unless it is a backlog that
+    refers to over half of the orders. That is an estimate, which decides only the plan.
     """
     report, ledger = run.table("revenue"), run.table("ledger", F.col("week"))
     locate = Locator(staged, with_points=False).increment
     week = week_of(PURCHASED_AT).alias("week")
 
+    @cache
+    def order_count() -> int:
+        return staged(ORDERS).count()
+
+    def is_backlog(rows: DataFrame) -> bool:
+        return 2 * rows.agg(F.approx_count_distinct("order_id")).first()[0] > order_count()
+
     def entries_of(batch: DataFrame) -> DataFrame:
-        new_items, paid = batch.where("is_item"), paid_per_order(batch.where(~F.col("is_item")))
+        new_items = checkpoint(batch.where("is_item").select("order_id", "product_id", "seller_id"))
         products = matching_rows(staged(PRODUCTS), new_items, "product_id")
-        sold = locate(new_items).join(products, "product_id").groupBy("order_id", week, *CELL)
-        weeks = matching_rows(staged(ORDERS), paid, "order_id").select("order_id", week)
+        # The category replaces the long product id before the items travel any further.
+        kept = new_items.join(products, "product_id").select("order_id", "seller_id", CATEGORY)
+        sold = locate(kept, is_backlog(new_items)).groupBy("order_id", week, *CELL)
+
+        new_payments, orders = batch.where(~F.col("is_item")), staged(ORDERS)
+        if not is_backlog(new_payments):
+            orders = matching_rows(orders, new_payments, "order_id")
+        paid, weeks = paid_per_order(new_payments), orders.select("order_id", week)
         return stack([sold.agg(F.count("*").alias("items")), paid.join(weeks, "order_id")])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -80,11 +98,14 @@ def maintain_revenue(
         new = checkpoint(entries_of(batch))
         weeks = partitions_of(new, ledger.partition)
         earlier = ledger.read(weeks) if ledger.exists() else new.limit(0)
+        # Entries of a week that the ledger lacks have nothing to look up or to merge with.
+        is_stored = ledger.partition.isin(weeks & ledger.partitions()).eqNullSafe(True)
+        of_stored_weeks, of_new_weeks = new.where(is_stored), new.where(~is_stored)
         # The report comes first: if a stop follows, the replay still finds the ledger as it was.
-        added = revenue_added(matching_rows(earlier, new, "order_id"), new)
+        added = revenue_added(matching_rows(earlier, of_stored_weeks, "order_id"), new)
         accumulate(report, batch_id, added, CELL)
-        merged = combine(new, earlier, ["order_id", "week", *CELL])
-        ledger.replace_partitions(merged, weeks, batch_id)
+        merged = combine(of_stored_weeks, earlier, ["order_id", "week", *CELL])
+        ledger.replace_partitions(stack([merged, of_new_weeks]), weeks, batch_id)
 
     arrivals = stack(
         [

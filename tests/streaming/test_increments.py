@@ -94,6 +94,44 @@ def test_the_revenue_stream_reads_only_its_own_weeks_of_the_ledger(spark, feed,
     assert weeks == {JUNE}
 
 
+def test_the_revenue_stream_merges_stored_weeks_and_adds_new_ones(spark, feed, tmp_path):
+    job, run = jobs()["stream_revenue_by_state_category"], StreamRun(spark, str(tmp_path / "work"))
+    deliver(feed, "order_items", ("jan", 1, "p1", "s1"))
+    deliver(feed, "order_payments", ("jan", 1, "card", 1, 100))
+    job(spark, str(feed), run)
+    deliver(feed, "order_items", ("jan", 2, "p1", "s1"), ("jun", 1, "p1", "s1"))
+    deliver(feed, "order_payments", ("jan", 2, "card", 1, 10), ("jun", 1, "card", 1, 7))
+    assert_rows(job(spark, str(feed), run), [("SP", "toys", 227.0)])
+    assert_rows(
+        run.table("ledger").read().select("order_id", "items", "paid"),
+        [("jan", 2, None), ("jan", None, 110.0), ("jun", 1, None), ("jun", None, 7.0)],
+    )
+
+
+@pytest.mark.parametrize("other_orders", [0, 100])
+def test_the_revenue_stream_lists_its_orders_only_if_they_are_few(spark, tmp_path, other_orders):
+    # The null keys, the missing purchase time and the repeated rows are made up for the test.
+    more = {
+        "market_orders": [("undated", "c1", "shipped"), TABLES["market_orders"][0]]
+        + [(f"other {number}", "c1", "shipped", JUNE) for number in range(other_orders)],
+        "products": TABLES["products"][:1],
+        "order_items": [("undated", 1, "p1", "s1"), (None, 1, "p1", "s1"), ("o1", 3, None, "s1")],
+        "order_payments": [("undated", 1, "card", 1, 5), (None, 1, "card", 1, 9)] * 2,
+    }
+    tables = {name: rows + more.get(name, []) for name, rows in TABLES.items()}
+    exports = write_exports(tmp_path, **tables)
+    with executed_plans(spark) as plans:
+        revenue = jobs()["stream_revenue_by_state_category"](spark, exports)
+    # The repeated product doubles its items, and the repeated order both its items and payments.
+    assert_rows(
+        revenue,
+        [("SP", "toys", 940.0), ("SP", "drinks", 30.0), ("RJ", "drinks", 400.0), ("MG", "toys", 0)],
+    )
+    narrowed_by = set(re.findall(r"Right keys.*: \[(\w+_id)#.*\n.*LeftSemi", "\n".join(plans)))
+    lists = {"order_id", "customer_id", "seller_id"} if other_orders else set()
+    assert narrowed_by == {"product_id", *lists}
+
+
 def test_order_states_read_only_the_weeks_that_their_orders_have_had(spark, feed, tmp_path):
     job = "stream_latest_order_state"
     deliver(feed, "order_updates", update(1, "stays", JANUARY), update(2, "moves", JUNE))
